@@ -1,0 +1,7 @@
+"""DuckDB statements of what the jobs return, over views named after the tables."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
