@@ -38,6 +38,7 @@ def local_session(cores: int = 8, partitions: int = 8, checkpoint_dir: str | Non
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
