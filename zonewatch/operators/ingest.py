@@ -28,7 +28,7 @@ CONTACT_OUT = ["contact_id", "user_id", "name", "phone", "relation"]
 USER_OUT = ["user_id", "full_name", "email", "phone", "role", "created_at"]
 
 
-def _decide(decided: DataFrame, new_key: str, base: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
+def number_decisions(decided: DataFrame, new_key: str, base: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
     """Number accepted rows, blank rejected ones, and return the decision table."""
     accepted = assign_ids(decided.where(F.col("reason").isNull()), [F.col("request_id").asc()], base, new_key)
     head = ["request_id", "outcome", "reason"]
@@ -58,10 +58,10 @@ def ingest_incidents(api_requests: DataFrame, zones: DataFrame, incidents: DataF
         rq.submissions(api_requests, "POST", "/api/incidents"), zones
     )
     base = incidents.agg(F.max("report_id"))
-    return _decide(decided, "report_id", base, INCIDENT_OUT, _INCIDENT_TYPES)
+    return number_decisions(decided, "report_id", base, INCIDENT_OUT, INCIDENT_TYPES)
 
 
-_INCIDENT_TYPES = {
+INCIDENT_TYPES = {
     "report_id": "bigint", "user_id": "bigint", "zone_id": "bigint", "category": "string",
     "description": "string", "is_anon": "int", "upvotes": "bigint", "status": "string",
     "created_at": "timestamp_ntz",
@@ -147,7 +147,7 @@ def ingest_alerts(api_requests: DataFrame, zones: DataFrame, incidents: DataFram
         "alert_id": "bigint", "zone_id": "bigint", "report_id": "bigint", "message": "string",
         "severity": "string", "broadcast": "timestamp_ntz",
     }
-    return _decide(decided, "alert_id", alerts.agg(F.max("alert_id")), ALERT_OUT, types)
+    return number_decisions(decided, "alert_id", alerts.agg(F.max("alert_id")), ALERT_OUT, types)
 
 
 def ingest_contacts(api_requests: DataFrame, users: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ def ingest_contacts(api_requests: DataFrame, users: DataFrame, contacts: DataFra
     )
     decided = joined.select("request_id", reason.alias("reason"), "user_id", "name", "phone", "relation")
     types = {"contact_id": "bigint", "user_id": "bigint", "name": "string", "phone": "string", "relation": "string"}
-    return _decide(decided, "contact_id", contacts.agg(F.max("contact_id")), CONTACT_OUT, types)
+    return number_decisions(decided, "contact_id", contacts.agg(F.max("contact_id")), CONTACT_OUT, types)
 
 
 # Sign-ups ------------------------------------------------------------------------
@@ -247,7 +247,7 @@ def register_users(api_requests: DataFrame, users: DataFrame) -> DataFrame:
         "user_id": "bigint", "full_name": "string", "email": "string", "phone": "string", "role": "string",
         "created_at": "timestamp_ntz",
     }
-    return _decide(decided, "user_id", users.agg(F.max("user_id")), USER_OUT, types)
+    return number_decisions(decided, "user_id", users.agg(F.max("user_id")), USER_OUT, types)
 
 
 def accepted_rows(decisions: DataFrame, columns: list[str]) -> DataFrame:

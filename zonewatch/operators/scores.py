@@ -99,10 +99,16 @@ def refresh_touched_scores(zones: DataFrame, incidents: DataFrame, batch: DataFr
     """
     touched = batch.select("zone_id").where(F.col("zone_id").isNotNull()).distinct()
     reports = distinct_reports(incidents.select("report_id", "zone_id")).join(touched, "zone_id", "left_semi")
-    counts = reports.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n")).withColumn("_t", F.lit(True))
+    counts = reports.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"))
+    return scores_from_counts(zones, counts)
+
+
+def scores_from_counts(zones: DataFrame, counts: DataFrame) -> DataFrame:
+    """Zones with a count (zone_id, n) get a fresh score and flag; all others keep stored values."""
+    marked = counts.select("zone_id", "n", F.lit(True).alias("_t"))
     fresh = scoring.score_from_count(F.col("n"))
     is_touched = F.coalesce(F.col("_t"), F.lit(False))
-    return zones.join(counts, "zone_id", "left").select(
+    return zones.join(marked, "zone_id", "left").select(
         "zone_id",
         F.when(is_touched, fresh).otherwise(F.col("safety_score")).alias("safety_score"),
         F.when(is_touched, scoring.high_risk_from_score(fresh))
