@@ -69,21 +69,20 @@ INCIDENT_TYPES = {
 
 
 def validate_incident_submissions(subs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Reasons and typed values for incident submissions (parsed as by ``rq.submissions``)."""
-    zone_raw, cat_raw, desc_raw, anon_raw = rq.field("zone_id"), rq.field("category"), rq.field("description"), rq.field("is_anon")
-    category = rq.value_text(cat_raw)
-    description = rq.value_text(desc_raw)
-    anonymous = is_anonymous(anon_raw)
-    parsed = subs.select(
+    """Reasons and typed values for incident submissions (as returned by ``rq.submissions``)."""
+    staged = rq.with_raw_fields(subs, ["zone_id", "category", "description", "is_anon"])
+    parsed = staged.select(
         "request_id",
         "received_at",
         "status",
         F.col("user_id").alias("_caller"),
-        (rq.is_falsy(zone_raw) | rq.is_falsy(cat_raw) | rq.is_falsy(desc_raw)).alias("_missing"),
-        text.leading_int(rq.value_text(zone_raw)).alias("zone_id"),
-        category.alias("category"),
-        description.alias("description"),
-        F.coalesce(anonymous, F.lit(False)).alias("_anon"),
+        (rq.is_falsy(rq.raw("zone_id")) | rq.is_falsy(rq.raw("category")) | rq.is_falsy(rq.raw("description"))).alias(
+            "_missing"
+        ),
+        text.leading_int(rq.value_text(rq.raw("zone_id"))).alias("zone_id"),
+        rq.value_text(rq.raw("category")).alias("category"),
+        rq.value_text(rq.raw("description")).alias("description"),
+        F.coalesce(is_anonymous(rq.raw("is_anon")), F.lit(False)).alias("_anon"),
     )
     known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
     joined = parsed.join(known, "zone_id", "left")
@@ -112,19 +111,22 @@ def validate_incident_submissions(subs: DataFrame, zones: DataFrame) -> DataFram
 
 def ingest_alerts(api_requests: DataFrame, zones: DataFrame, incidents: DataFrame, alerts: DataFrame) -> DataFrame:
     """Decide every logged alert submission; accepted rows get alert ids after the largest existing."""
-    subs = rq.submissions(api_requests, "POST", "/api/alerts")
-    zone_raw, msg_raw, sev_raw, rep_raw = rq.field("zone_id"), rq.field("message"), rq.field("severity"), rq.field("report_id")
-    report_given = ~rq.is_falsy(rep_raw)
-    parsed = subs.select(
+    subs = rq.with_raw_fields(
+        rq.submissions(api_requests, "POST", "/api/alerts"), ["zone_id", "message", "severity", "report_id"]
+    )
+    given = subs.withColumn("_report_given", ~rq.is_falsy(rq.raw("report_id")))
+    parsed = given.select(
         "request_id",
         "received_at",
         "status",
-        (rq.is_falsy(zone_raw) | rq.is_falsy(msg_raw) | rq.is_falsy(sev_raw)).alias("_missing"),
-        text.leading_int(rq.value_text(zone_raw)).alias("zone_id"),
-        report_given.alias("_report_given"),
-        F.when(report_given, text.leading_int(rq.value_text(rep_raw))).alias("report_id"),
-        rq.value_text(msg_raw).alias("message"),
-        rq.value_text(sev_raw).alias("severity"),
+        (rq.is_falsy(rq.raw("zone_id")) | rq.is_falsy(rq.raw("message")) | rq.is_falsy(rq.raw("severity"))).alias(
+            "_missing"
+        ),
+        text.leading_int(rq.value_text(rq.raw("zone_id"))).alias("zone_id"),
+        "_report_given",
+        F.when(F.col("_report_given"), text.leading_int(rq.value_text(rq.raw("report_id")))).alias("report_id"),
+        rq.value_text(rq.raw("message")).alias("message"),
+        rq.value_text(rq.raw("severity")).alias("severity"),
     )
     zones_known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
     reports_known = _exists_marker(distinct_reports(incidents.select("report_id")), "report_id", "report_id", "_report_known")
@@ -152,16 +154,17 @@ def ingest_alerts(api_requests: DataFrame, zones: DataFrame, incidents: DataFram
 
 def ingest_contacts(api_requests: DataFrame, users: DataFrame, contacts: DataFrame) -> DataFrame:
     """Decide every logged emergency-contact submission; values are stored as sent."""
-    subs = rq.submissions(api_requests, "POST", "/api/emergency/contacts")
-    name_raw, phone_raw, rel_raw = rq.field("name"), rq.field("phone"), rq.field("relation")
+    subs = rq.with_raw_fields(
+        rq.submissions(api_requests, "POST", "/api/emergency/contacts"), ["name", "phone", "relation"]
+    )
     parsed = subs.select(
         "request_id",
         "status",
         "user_id",
-        (rq.is_falsy(name_raw) | rq.is_falsy(phone_raw) | rq.is_falsy(rel_raw)).alias("_missing"),
-        rq.value_text(name_raw).alias("name"),
-        rq.value_text(phone_raw).alias("phone"),
-        rq.value_text(rel_raw).alias("relation"),
+        (rq.is_falsy(rq.raw("name")) | rq.is_falsy(rq.raw("phone")) | rq.is_falsy(rq.raw("relation"))).alias("_missing"),
+        rq.value_text(rq.raw("name")).alias("name"),
+        rq.value_text(rq.raw("phone")).alias("phone"),
+        rq.value_text(rq.raw("relation")).alias("relation"),
     )
     owners = _exists_marker(users, "user_id", "user_id", "_owner_known")
     joined = parsed.join(owners, "user_id", "left")
@@ -196,10 +199,15 @@ def _form_text(raw: Column) -> Column:
 def validate_registrations(api_requests: DataFrame) -> DataFrame:
     """Check and normalise logged sign-up forms, keeping the first error per field."""
     subs = rq.submissions(api_requests, "POST", "/api/auth/register").where(F.col("status") == F.lit("ok"))
-    name = text.trim_space(_form_text(rq.field("full_name")))
-    email = text.trim_space(_form_text(rq.field("email")))
-    phone = text.trim_space(_form_text(rq.field("phone")))
-    role = _form_text(rq.field("role"))
+    staged = rq.with_raw_fields(subs, ["full_name", "email", "phone", "role"]).select(
+        "request_id",
+        "received_at",
+        text.trim_space(_form_text(rq.raw("full_name"))).alias("full_name"),
+        text.trim_space(_form_text(rq.raw("email"))).alias("_email"),
+        text.trim_space(_form_text(rq.raw("phone"))).alias("phone"),
+        _form_text(rq.raw("role")).alias("role"),
+    )
+    name, email, phone, role = F.col("full_name"), F.col("_email"), F.col("phone"), F.col("role")
     errors = F.map_filter(
         F.create_map(
             F.lit("full_name"),
@@ -213,14 +221,15 @@ def validate_registrations(api_requests: DataFrame) -> DataFrame:
         ),
         lambda k, v: v.isNotNull(),
     )
-    return subs.select(
+    checked = staged.withColumn("errors", errors)
+    return checked.select(
         "request_id",
-        name.alias("full_name"),
+        "full_name",
         F.lower(email).alias("email"),
-        phone.alias("phone"),
-        role.alias("role"),
-        errors.alias("errors"),
-        (F.size(errors) == 0).alias("valid"),
+        "phone",
+        "role",
+        "errors",
+        (F.size("errors") == 0).alias("valid"),
         "received_at",
     )
 
@@ -228,10 +237,16 @@ def validate_registrations(api_requests: DataFrame) -> DataFrame:
 def register_users(api_requests: DataFrame, users: DataFrame) -> DataFrame:
     """Create accounts from valid sign-ups; an e-mail already stored or taken earlier in the batch is a duplicate."""
     forms = validate_registrations(api_requests)
-    valid = forms.where(F.col("valid"))
-    # The earliest valid request per e-mail; joined back on request_id, a
-    # unique key, so a popular e-mail does not skew the join.
-    first = valid.groupBy("email").agg(F.min("request_id").alias("request_id")).withColumn("_first", F.lit(True))
+    # The earliest valid request per e-mail, joined back on request_id (a
+    # unique key, so a popular e-mail does not skew the join). Validity is
+    # folded into the aggregate rather than filtered first, so the parsed
+    # form is not re-derived inside a pushed-down filter.
+    first = (
+        forms.groupBy("email")
+        .agg(F.min(F.when(F.col("valid"), F.col("request_id"))).alias("request_id"))
+        .where(F.col("request_id").isNotNull())
+        .withColumn("_first", F.lit(True))
+    )
     taken = users.select("email").where(F.col("email").isNotNull()).distinct().withColumn("_taken", F.lit(True))
     decided = (
         forms.join(first.select("request_id", "_first"), "request_id", "left")

@@ -140,8 +140,8 @@ def _assign(window_us: int):
 
 def auth_requests(api_requests: DataFrame) -> DataFrame:
     """Distinct sign-in and sign-up requests (paths under /api/auth/)."""
-    return distinct_requests(api_requests).where(F.col("path").startswith("/api/auth/")).select(
-        "request_id", "ip", "received_at"
+    return distinct_requests(
+        api_requests.where(F.col("path").startswith("/api/auth/")).select("request_id", "ip", "received_at")
     )
 
 

@@ -143,8 +143,8 @@ def calculate_routes(api_requests: DataFrame, zones: DataFrame, routes: DataFram
     missing_field, invalid_value or not_found. Accepted rows get new
     route_ids in request_id order; earlier routes are never replaced.
     """
-    subs = rq.submissions(api_requests, "POST", "/api/routes/calculate")
-    s_raw, e_raw = rq.field("start_zone"), rq.field("end_zone")
+    subs = rq.with_raw_fields(rq.submissions(api_requests, "POST", "/api/routes/calculate"), ["start_zone", "end_zone"])
+    s_raw, e_raw = rq.raw("start_zone"), rq.raw("end_zone")
     s_id, e_id = rq.value_text(s_raw), rq.value_text(e_raw)
     parsed = subs.select(
         "request_id",

@@ -138,8 +138,10 @@ def _upper_in(value: Column, domain: tuple[str, ...]) -> Column:
 
 def logged_searches(api_requests: DataFrame) -> DataFrame:
     """Distinct GET searches with their normalised filters, page and limit."""
-    reqs = distinct_requests(api_requests).where(
-        (F.col("method") == F.lit("GET")) & (path_only(F.col("path")) == F.lit("/api/search/incidents"))
+    reqs = distinct_requests(
+        api_requests.where(
+            (F.col("method") == F.lit("GET")) & (path_only(F.col("path")) == F.lit("/api/search/incidents"))
+        ).select("request_id", "path")
     )
     p = F.col("path")
     kw = text.trim_space(query_param(p, "keyword"))
@@ -207,8 +209,12 @@ def answer_search_log(api_requests: DataFrame, incidents: DataFrame, keyword_chu
     answered = _join_cube(plain, plain_cube, keyword=False)
 
     with_kw = searches.where(F.col("f_keyword").isNotNull())
-    keywords = with_kw.select(F.col("f_keyword").alias("kw")).distinct().withColumn(
-        "pattern", text.like_pattern(F.col("kw"))
+    keywords = (
+        with_kw.select(F.col("f_keyword").alias("kw"))
+        .distinct()
+        .withColumn("pattern", text.like_pattern(F.col("kw")))
+        .withColumn("needle", F.upper(F.col("kw")))
+        .withColumn("wild", F.col("kw").contains("%") | F.col("kw").contains("_"))
     )
     chunks = keyword_chunks
     if chunks is None:
@@ -218,7 +224,12 @@ def answer_search_log(api_requests: DataFrame, incidents: DataFrame, keyword_chu
     upper_desc = reports.select("report_id", *_DIMS, F.upper(F.col("description")).alias("_ud"))
     for chunk in range(chunks):
         part = keywords.where(F.pmod(F.xxhash64("kw"), F.lit(chunks)) == F.lit(chunk))
-        hit = upper_desc.join(F.broadcast(part), F.like(F.col("_ud"), F.col("pattern"))).select("kw", *_DIMS)
+        # A keyword without wildcards is a plain substring test; LIKE, whose
+        # pattern differs from row to row here, is kept for the rest.
+        match = F.when(F.col("wild"), F.like(F.col("_ud"), F.col("pattern"))).otherwise(
+            F.col("_ud").contains(F.col("needle"))
+        )
+        hit = upper_desc.join(F.broadcast(part), match).select("kw", *_DIMS)
         matched = hit if matched is None else matched.unionByName(hit)
     kw_cube = _cube_counts(matched, ["kw"])
     answered_kw = _join_cube(with_kw, kw_cube, keyword=True)

@@ -45,8 +45,10 @@ def login_lookups(api_requests: DataFrame, users: DataFrame) -> DataFrame:
     Several accounts with the same stored e-mail resolve to the lowest
     user_id. Passwords are never read.
     """
-    attempts = rq.submissions(api_requests, "POST", "/api/auth/login").where(F.col("status") == F.lit("ok"))
-    raw = rq.field("email")
+    attempts = rq.with_raw_fields(
+        rq.submissions(api_requests, "POST", "/api/auth/login").where(F.col("status") == F.lit("ok")), ["email"]
+    )
+    raw = rq.raw("email")
     email = F.when(rq.is_string(raw), F.lower(text.trim_space(rq.value_text(raw))))
     tried = attempts.select("request_id", email.alias("email"))
     accounts = (

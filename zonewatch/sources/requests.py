@@ -35,24 +35,22 @@ def path_segment_id(path: Column, prefix: str, suffix: str = "") -> Column:
 
 
 def requests_to(api_requests: DataFrame, method: str, path: str) -> DataFrame:
-    """Distinct requests with this method and exactly this path (query string ignored)."""
-    return distinct_requests(api_requests).where(
-        (F.col("method") == F.lit(method)) & (path_only(F.col("path")) == F.lit(path))
+    """Distinct requests with this method and exactly this path (query string ignored).
+
+    The filter runs before deduplication: copies are exact, so only matching
+    requests, not the whole log, are shuffled.
+    """
+    return distinct_requests(
+        api_requests.where((F.col("method") == F.lit(method)) & (path_only(F.col("path")) == F.lit(path)))
     )
 
 
 def query_param(path: Column, name: str) -> Column:
     """First value of a query-string parameter, URL-decoded (+ is a space); '' when absent."""
-    query = F.when(F.instr(path, "?") > 0, F.substring_index(path, "?", -1)).otherwise(F.lit(""))
-    hit = F.filter(F.split(query, "&"), lambda p: F.substring_index(p, "=", 1) == F.lit(name))
-    first = F.element_at(hit, 1)
-    value = F.when(
-        F.size(hit) > 0,
-        F.when(
-            F.instr(first, "=") > 0, F.substring(first, F.instr(first, "=") + 1, F.lit(1 << 30))
-        ).otherwise(F.lit("")),
-    )
-    return F.coalesce(F.try_url_decode(value), value, F.lit(""))
+    query = F.concat(F.lit("&"), F.substring_index(path, "?", -1))
+    has_query = F.instr(path, "?") > 0
+    value = F.when(has_query, F.regexp_extract(query, "&" + name + "=([^&]*)", 1)).otherwise(F.lit(""))
+    return F.coalesce(F.try_url_decode(value), value)
 
 
 def _json_text(value: Column) -> Column:
@@ -62,7 +60,10 @@ def _json_text(value: Column) -> Column:
 
 
 def _keep_last(entries: Column) -> Column:
-    """Of entries sharing a key keep the last one, so the map never holds a key twice."""
+    """Of entries sharing a key keep the last one, so the map never holds a key twice.
+
+    ``entries`` must be a column reference: it is read once per element.
+    """
     return F.filter(
         entries,
         lambda e, i: ~F.exists(
@@ -72,27 +73,18 @@ def _keep_last(entries: Column) -> Column:
     )
 
 
-def _json_fields(body: Column) -> Column:
-    parsed = F.from_json(body, "map<string, variant>")
-    entries = F.map_entries(parsed)
-    texts = F.transform(
-        _keep_last(entries), lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("value"))
-    )
-    return F.map_from_entries(texts)
+def _decode(x: Column) -> Column:
+    return F.coalesce(F.try_url_decode(x), x)
 
 
-def _form_fields(body: Column) -> Column:
+def _form_entries(body: Column) -> Column:
     pairs = F.filter(F.split(body, "&"), lambda p: p != F.lit(""))
-
-    def decode(x: Column) -> Column:
-        return F.coalesce(F.try_url_decode(x), x)
-
-    entries = F.transform(
+    return F.transform(
         pairs,
         lambda p: F.struct(
-            decode(F.substring_index(p, "=", 1)).alias("key"),
+            _decode(F.substring_index(p, "=", 1)).alias("key"),
             _json_text(
-                decode(
+                _decode(
                     F.when(
                         F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, F.lit(1 << 30))
                     ).otherwise(F.lit(""))
@@ -100,61 +92,79 @@ def _form_fields(body: Column) -> Column:
             ).alias("value"),
         ),
     )
-    return F.map_from_entries(_keep_last(entries))
 
 
-def body_status(body: Column, content_type: Column) -> Column:
-    ctype = F.lower(F.coalesce(content_type, F.lit("")))
-    trimmed = F.trim(body)
-    is_json = ctype.startswith("application/json")
-    one_object = (
-        F.from_json(body, "map<string, variant>").isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
-    return (
-        F.when(F.octet_length(body) > F.lit(MAX_BODY_BYTES), F.lit("too_large"))
-        .when(is_json & ~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
-        .otherwise(F.lit("ok"))
-    )
+_EMPTY_ENTRIES = "array<struct<key:string,value:string>>"
 
 
-def body_fields(body: Column, content_type: Column) -> Column:
-    """Field map of a body whose status is ok; other content types give an empty map."""
-    ctype = F.lower(F.coalesce(content_type, F.lit("")))
-    empty = F.create_map().cast("map<string,string>")
-    return (
-        F.when(body.isNull(), empty)
-        .when(ctype.startswith("application/json"), _json_fields(body))
-        .when(ctype.startswith("application/x-www-form-urlencoded"), _form_fields(body))
+def with_fields(requests: DataFrame) -> DataFrame:
+    """Add ``status`` and ``fields`` to requests that carry ``body`` and ``content_type``.
+
+    status is ``too_large`` above 10,240 UTF-8 bytes, ``malformed`` when a
+    JSON request's body is not one JSON object, else ``ok``. fields maps
+    each top-level field to its value as compact JSON text (a repeated field
+    keeps its last value); form-encoded values become JSON strings; a NULL
+    body or another content type gives an empty map; NULL unless ok.
+
+    Each stage is its own column, so the body is parsed once per row.
+    """
+    ctype = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
+    staged = requests.withColumn("_is_json", ctype.startswith("application/json")).withColumn(
+        "_is_form", ctype.startswith("application/x-www-form-urlencoded")
+    )
+    staged = staged.withColumn(
+        "_parsed", F.when(F.col("_is_json"), F.from_json(F.col("body"), "map<string, variant>"))
+    )
+    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
+    one_object = F.col("_parsed").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    staged = staged.withColumn(
+        "status",
+        F.when(F.octet_length(F.col("body")) > F.lit(MAX_BODY_BYTES), F.lit("too_large"))
+        .when(F.col("_is_json") & ~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
+        .otherwise(F.lit("ok")),
+    )
+    empty = F.array().cast(_EMPTY_ENTRIES)
+    entries = (
+        F.when(F.col("status") != F.lit("ok"), F.lit(None).cast(_EMPTY_ENTRIES))
+        .when(F.col("body").isNull(), empty)
+        .when(
+            F.col("_is_json"),
+            F.transform(
+                F.map_entries(F.col("_parsed")),
+                lambda e: F.struct(e["key"].alias("key"), F.to_json(e["value"]).alias("value")),
+            ),
+        )
+        .when(F.col("_is_form"), _form_entries(F.col("body")))
         .otherwise(empty)
     )
+    staged = staged.withColumn("_entries", entries)
+    return staged.withColumn("fields", F.map_from_entries(_keep_last(F.col("_entries")))).drop(
+        "_is_json", "_is_form", "_parsed", "_entries"
+    )
 
 
 def parse_submissions(api_requests: DataFrame) -> DataFrame:
-    """One row per distinct POST or PUT request: endpoint, body status and field map.
-
-    status is ``too_large`` above 10,240 UTF-8 bytes, ``malformed`` when a
-    JSON request's body is not one JSON object, else ``ok``. fields is NULL
-    unless status is ``ok``.
-    """
-    reqs = distinct_requests(api_requests).where(F.col("method").isin("POST", "PUT"))
-    status = body_status(F.col("body"), F.col("content_type"))
-    return reqs.select(
-        "request_id",
-        endpoint(F.col("path")).alias("endpoint"),
-        status.alias("status"),
-        F.when(status == F.lit("ok"), body_fields(F.col("body"), F.col("content_type"))).alias("fields"),
+    """One row per distinct POST or PUT request: endpoint, body status and field map."""
+    reqs = distinct_requests(api_requests.where(F.col("method").isin("POST", "PUT")))
+    return with_fields(reqs).select(
+        "request_id", endpoint(F.col("path")).alias("endpoint"), "status", "fields"
     )
 
 
 def submissions(api_requests: DataFrame, method: str, path: str) -> DataFrame:
     """Distinct requests to one write endpoint with their parse status and field map."""
-    reqs = requests_to(api_requests, method, path)
-    status = body_status(F.col("body"), F.col("content_type"))
-    return reqs.withColumn("status", status).withColumn(
-        "fields", F.when(F.col("status") == F.lit("ok"), body_fields(F.col("body"), F.col("content_type")))
-    )
+    return with_fields(requests_to(api_requests, method, path))
+
+
+def with_raw_fields(subs: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``_raw_<name>``: each field's JSON text (NULL when absent), looked up once."""
+    for name in names:
+        subs = subs.withColumn(f"_raw_{name}", F.element_at(F.col("fields"), F.lit(name)))
+    return subs
+
+
+def raw(name: str) -> Column:
+    return F.col(f"_raw_{name}")
 
 
 # Reading fields ----------------------------------------------------------------

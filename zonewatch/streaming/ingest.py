@@ -19,16 +19,10 @@ from zonewatch.sources import requests as rq
 
 def incident_submissions(api_requests: DataFrame) -> DataFrame:
     """Streaming incident submissions with parse status and field map, each request_id once."""
-    subs = (
-        api_requests.where(
-            (F.col("method") == F.lit("POST")) & (rq.path_only(F.col("path")) == F.lit("/api/incidents"))
-        )
-        .dropDuplicates(["request_id"])
-    )
-    status = rq.body_status(F.col("body"), F.col("content_type"))
-    return subs.withColumn("status", status).withColumn(
-        "fields", F.when(F.col("status") == F.lit("ok"), rq.body_fields(F.col("body"), F.col("content_type")))
-    )
+    subs = api_requests.where(
+        (F.col("method") == F.lit("POST")) & (rq.path_only(F.col("path")) == F.lit("/api/incidents"))
+    ).dropDuplicates(["request_id"])
+    return rq.with_fields(subs)
 
 
 def start(
