@@ -9,6 +9,7 @@ as wildcards and a backslash taken literally.
 
 from __future__ import annotations
 
+import importlib.util
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -192,6 +193,120 @@ def _join_cube(searches: DataFrame, cube: DataFrame, keyword: bool) -> DataFrame
     return searches.alias("s").join(cube.alias("c"), cond, "left").select("s.*", F.col("c.n").alias("n"))
 
 
+def _plain_hits_by_scan(upper_desc: DataFrame, needles: list[str]) -> DataFrame:
+    """(needle, category, zone_id, status) for every description containing a needle.
+
+    Each description is scanned once for all needles with an Aho-Corasick
+    automaton built per task from the bounded needle list.
+    """
+    schema = "needle string, category string, zone_id long, status string"
+
+    def scan(batches):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for needle in needles:
+            automaton.add_word(needle, needle)
+        automaton.make_automaton()
+        for pdf in batches:
+            rows, found = [], []
+            for j, desc in enumerate(pdf["_ud"]):
+                if desc is None:
+                    continue
+                for needle in {hit for _, hit in automaton.iter(desc)}:
+                    rows.append(j)
+                    found.append(needle)
+            out = pdf.iloc[rows][_DIMS].reset_index(drop=True)
+            out.insert(0, "needle", found)
+            yield out
+
+    return upper_desc.mapInPandas(scan, schema)
+
+
+def _have_scanner() -> bool:
+    """Whether the Aho-Corasick scanner is installed; without it plain keywords use a JVM join."""
+    return importlib.util.find_spec("ahocorasick") is not None
+
+
+def keyword_matches(upper_desc: DataFrame, keywords: DataFrame, chunks: int | None = None) -> DataFrame:
+    """(kw, category, zone_id, status) for each report whose upper-cased description matches a keyword.
+
+    ``keywords`` has kw, needle (kw upper-cased) and wild (kw holds % or _).
+    Keywords are handled in chunks of at most ``KEYWORDS_PER_BROADCAST``,
+    so the list shipped to each task has a checked size. Plain keywords are
+    found by one scan per description; wildcard keywords use LIKE.
+    """
+    counts = keywords.agg(
+        F.count_if(~F.col("wild")).alias("plain"), F.count_if(F.col("wild")).alias("wild")
+    ).collect()[0]
+    parts = []
+    plain = keywords.where(~F.col("wild"))
+    n_plain = chunks or max(1, -(-counts["plain"] // KEYWORDS_PER_BROADCAST))
+    if counts["plain"]:
+        scan = _have_scanner()
+        for chunk in range(n_plain):
+            part = plain.where(F.pmod(F.xxhash64("needle"), F.lit(n_plain)) == F.lit(chunk))
+            if scan:
+                needles = sorted({r["needle"] for r in part.select("needle").distinct().collect()})
+                if not needles:
+                    continue
+                hits = _plain_hits_by_scan(upper_desc, needles)
+                parts.append(hits.join(F.broadcast(part.select("needle", "kw")), "needle").drop("needle"))
+            else:
+                cond = F.col("_ud").contains(F.col("needle"))
+                parts.append(upper_desc.join(F.broadcast(part.select("kw", "needle")), cond).select("kw", *_DIMS))
+    if counts["wild"]:
+        wild = keywords.where(F.col("wild")).withColumn("pattern", text.like_pattern(F.col("kw")))
+        n_wild = max(1, -(-counts["wild"] // KEYWORDS_PER_BROADCAST))
+        for chunk in range(n_wild):
+            part = wild.where(F.pmod(F.xxhash64("kw"), F.lit(n_wild)) == F.lit(chunk))
+            cond = F.like(F.col("_ud"), F.col("pattern"))
+            parts.append(upper_desc.join(F.broadcast(part.select("kw", "pattern")), cond).select("kw", *_DIMS))
+    if not parts:
+        return upper_desc.sparkSession.createDataFrame([], "kw string, category string, zone_id long, status string")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+REQUESTED_KEYS_PER_BROADCAST = 200_000
+
+
+def _count_requested(searches: DataFrame, matched: DataFrame) -> DataFrame:
+    """Count keyword matches only for the filter combinations that searches ask for.
+
+    A keyword may match a large share of all reports, so expanding every
+    match into all eight filter combinations would multiply the largest
+    table in the job. Instead each match meets the distinct requested keys
+    of its keyword (an equi-join on the keyword, with the other filters as
+    conditions) and only those are counted. The requested keys are
+    broadcast when their count is within a bound; beyond it the join
+    shuffles, and adaptive execution splits skewed keywords.
+    """
+    keys = searches.select(F.col("f_keyword").alias("r_kw"), "f_category", "f_zone", "f_status").distinct()
+    n_keys = keys.count()
+    side = F.broadcast(keys) if n_keys <= REQUESTED_KEYS_PER_BROADCAST else keys
+    cond = (
+        (F.col("kw") == F.col("r_kw"))
+        & (F.col("f_category").isNull() | (F.col("category") == F.col("f_category")))
+        & (F.col("f_zone").isNull() | (F.col("zone_id") == F.col("f_zone")))
+        & (F.col("f_status").isNull() | (F.col("status") == F.col("f_status")))
+    )
+    counts = (
+        matched.join(side, cond)
+        .groupBy("r_kw", "f_category", "f_zone", "f_status")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    on = (
+        (F.col("s.f_keyword") == F.col("c.r_kw"))
+        & F.col("s.f_category").eqNullSafe(F.col("c.f_category"))
+        & F.col("s.f_zone").eqNullSafe(F.col("c.f_zone"))
+        & F.col("s.f_status").eqNullSafe(F.col("c.f_status"))
+    )
+    return searches.alias("s").join(counts.alias("c"), on, "left").select("s.*", F.col("c.n").alias("n"))
+
+
 def answer_search_log(api_requests: DataFrame, incidents: DataFrame, keyword_chunks: int | None = None) -> DataFrame:
     """Match total and page count of every logged incident search, answered in bulk.
 
@@ -212,27 +327,12 @@ def answer_search_log(api_requests: DataFrame, incidents: DataFrame, keyword_chu
     keywords = (
         with_kw.select(F.col("f_keyword").alias("kw"))
         .distinct()
-        .withColumn("pattern", text.like_pattern(F.col("kw")))
         .withColumn("needle", F.upper(F.col("kw")))
         .withColumn("wild", F.col("kw").contains("%") | F.col("kw").contains("_"))
     )
-    chunks = keyword_chunks
-    if chunks is None:
-        # The number of distinct keywords bounds each broadcast below.
-        chunks = max(1, -(-keywords.count() // KEYWORDS_PER_BROADCAST))
-    matched = None
-    upper_desc = reports.select("report_id", *_DIMS, F.upper(F.col("description")).alias("_ud"))
-    for chunk in range(chunks):
-        part = keywords.where(F.pmod(F.xxhash64("kw"), F.lit(chunks)) == F.lit(chunk))
-        # A keyword without wildcards is a plain substring test; LIKE, whose
-        # pattern differs from row to row here, is kept for the rest.
-        match = F.when(F.col("wild"), F.like(F.col("_ud"), F.col("pattern"))).otherwise(
-            F.col("_ud").contains(F.col("needle"))
-        )
-        hit = upper_desc.join(F.broadcast(part), match).select("kw", *_DIMS)
-        matched = hit if matched is None else matched.unionByName(hit)
-    kw_cube = _cube_counts(matched, ["kw"])
-    answered_kw = _join_cube(with_kw, kw_cube, keyword=True)
+    upper_desc = reports.select(*_DIMS, F.upper(F.col("description")).alias("_ud"))
+    matched = keyword_matches(upper_desc, keywords, keyword_chunks).select("kw", *_DIMS)
+    answered_kw = _count_requested(with_kw, matched)
 
     out = answered.unionByName(answered_kw)
     total = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
