@@ -98,3 +98,21 @@ def test_streamed_ingest_numbers_without_gaps(spark, data_dir, scratch):
     ids = sorted(r["report_id"] for r in got.where(F.col("report_id").isNotNull()).collect())
     base = t.incidents.agg(F.max("report_id")).collect()[0][0]
     assert ids == list(range(base + 1, base + 1 + len(ids)))
+
+
+def test_request_quota_stream_over_batches_and_restart(spark, data_dir, scratch):
+    from zonewatch.operators.quota import request_quota
+
+    root = f"{data_dir}/sf0.001"
+    t = Tables(spark, root)
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    files = split_into_files(t.api_requests, source, "api_requests", 4)
+    hidden = f"{scratch}/later"
+    os.makedirs(hidden)
+    os.rename(files[-1], f"{hidden}/last.parquet")
+    out = f"{scratch}/q"
+    streams.stream_request_quota(spark, root, out=out, source=source, max_files_per_trigger=1).collect()
+    os.rename(f"{hidden}/last.parquet", files[-1])
+    final = streams.stream_request_quota(spark, root, out=out, source=source, max_files_per_trigger=1)
+    assert _sorted(final) == _sorted(request_quota(t.api_requests))

@@ -222,20 +222,16 @@ def auth_requests(api_requests: DataFrame) -> DataFrame:
     )
 
 
-def request_quota(
-    api_requests: DataFrame,
-    window: dt.timedelta = WINDOW,
-    limit: int = LIMIT,
-    chunk: dt.timedelta = CHUNK,
-) -> DataFrame:
-    """request_id, ip, window_start, position and limited for every sign-in and sign-up request."""
+def place(reqs: DataFrame, window: dt.timedelta = WINDOW, chunk: dt.timedelta = CHUNK) -> DataFrame:
+    """Window start and position of requests (request_id, ip, t in microseconds), per address.
+
+    Returns request_id, ip, start_us and position. Requests are taken in
+    order of (t, request_id) within each address.
+    """
     if chunk < window:
         raise ValueError("chunk must be at least one window long")
     window_us, chunk_us = _micros(window), _micros(chunk)
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    reqs = auth_requests(api_requests).select(
-        "request_id", "ip", F.timestamp_diff("MICROSECOND", epoch, F.col("received_at")).alias("t")
-    ).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)).cast("bigint"))
+    reqs = reqs.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_us)).cast("bigint"))
     by_group = ["ip", "chunk"]
     summaries = (
         reqs.repartition(*by_group)
@@ -256,16 +252,34 @@ def request_quota(
         "ip", "chunk", "t", "request_id", F.lit(None).cast("long").alias("s_in"),
         F.lit(None).cast("long").alias("n_in"), F.lit(1).alias("kind"),
     )
-    placed = (
+    return (
         heads.unionByName(rows)
         .repartition(*by_group)
         .sortWithinPartitions(*by_group, "kind", "t", "request_id")
         .mapInPandas(_assign(window_us, chunk_us), _RESULT_SCHEMA)
     )
-    return placed.select(
+
+
+def micros_since_epoch(ts) -> "F.Column":
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
+def from_micros(us) -> "F.Column":
+    return F.timestamp_add("MICROSECOND", us, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def request_quota(
+    api_requests: DataFrame,
+    window: dt.timedelta = WINDOW,
+    limit: int = LIMIT,
+    chunk: dt.timedelta = CHUNK,
+) -> DataFrame:
+    """request_id, ip, window_start, position and limited for every sign-in and sign-up request."""
+    reqs = auth_requests(api_requests).select("request_id", "ip", micros_since_epoch(F.col("received_at")).alias("t"))
+    return place(reqs, window, chunk).select(
         "request_id",
         "ip",
-        F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("window_start"),
+        from_micros(F.col("start_us")).alias("window_start"),
         "position",
         (F.col("position") > F.lit(limit)).alias("limited"),
     )

@@ -10,11 +10,13 @@ with the same ``out`` resumes from the checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from zonewatch.session import scratch_location
 from zonewatch.sources.tables import Tables
-from zonewatch.streaming import alert_feed, daily_counts, ingest, zone_scores
+from zonewatch.streaming import alert_feed, daily_counts, ingest, request_quota, zone_scores
 from zonewatch.streaming.sources import run_available, stream_table
 
 
@@ -62,3 +64,18 @@ def stream_ingest_incidents(
     stream = stream_table(spark, source or root, "api_requests", max_files_per_trigger=max_files_per_trigger)
     run_available(ingest.start(spark, stream, t.zones, t.incidents, out, f"{out}/checkpoint"))
     return ingest.decisions(spark, out)
+
+
+def stream_request_quota(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    source: str | None = None,
+    max_files_per_trigger: int | None = None,
+    lateness: dt.timedelta = dt.timedelta(minutes=5),
+) -> DataFrame:
+    """The sign-in and sign-up quota kept over the request log read as a stream."""
+    out = out or scratch_location(spark, "stream_request_quota")
+    stream = stream_table(spark, source or root, "api_requests", max_files_per_trigger=max_files_per_trigger)
+    run_available(request_quota.start(spark, stream, out, f"{out}/checkpoint", lateness))
+    return request_quota.result(spark, out)
