@@ -126,20 +126,9 @@ def recalculate_all_scores(spark: SparkSession, root: str, out: str | None = Non
     return result
 
 
-def _calculation_requests(api_requests: DataFrame) -> DataFrame:
-    """Logged rescoring requests with the zone named by the leading integer of the last path part."""
-    prefix = "/api/safety/calculate/"
-    reqs = api_requests.where(
-        (F.col("method") == F.lit("POST")) & rq.path_only(F.col("path")).startswith(prefix)
-    ).select("request_id", F.substring(rq.path_only(F.col("path")), len(prefix) + 1, 1 << 30).alias("target"))
-    return reqs.select("request_id", "target", F.regexp_extract("target", r"^\s*([+-]?[0-9]+)", 1).alias("_d")).select(
-        "request_id", "target", F.when(F.col("_d") != "", F.col("_d").try_cast("bigint")).alias("zone_id")
-    ).dropDuplicates(["request_id"])
-
-
 def recalculate_zone_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    reqs = _calculation_requests(t.api_requests)
+    reqs = rq.rescoring_requests(t.api_requests)
     result, next_zones = scores.recalculate_zone_scores(t.zones, t.incidents, reqs.where(F.col("zone_id").isNotNull()))
     known = t.zones.select("zone_id").withColumn("_known", F.lit(True))
     rejected = reqs.join(known, "zone_id", "left").where(F.col("_known").isNull()).select(

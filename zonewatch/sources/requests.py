@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewatch.functions.text import leading_int
 from zonewatch.sources.tables import distinct_requests
 
 # Bodies above this many UTF-8 bytes are refused.
@@ -45,6 +46,21 @@ def requests_to(api_requests: DataFrame, method: str, path: str) -> DataFrame:
     )
 
 
+def rescoring_requests(api_requests: DataFrame) -> DataFrame:
+    """Distinct logged rescoring requests: request_id, the path's last part and the zone it names.
+
+    The zone is the leading integer of the part after /api/safety/calculate/,
+    NULL when there is none.
+    """
+    prefix = "/api/safety/calculate/"
+    reqs = distinct_requests(
+        api_requests.where((F.col("method") == F.lit("POST")) & path_only(F.col("path")).startswith(prefix)).select(
+            "request_id", F.substring(path_only(F.col("path")), len(prefix) + 1, 1 << 30).alias("target")
+        )
+    )
+    return reqs.select("request_id", "target", leading_int(F.col("target")).alias("zone_id"))
+
+
 def query_param(path: Column, name: str) -> Column:
     """First value of a query-string parameter, URL-decoded (+ is a space); '' when absent."""
     query = F.concat(F.lit("&"), F.substring_index(path, "?", -1))
