@@ -1,8 +1,9 @@
 """Report and alert feeds with zone names and masked reporters, plus publishable cards.
 
 The reporter's name needs a join to users only for named reports. Anonymous
-reports, most of which have a NULL user_id, go around that join, so they do
-not pile up in the one shuffle partition that NULL keys hash to.
+reports, most of which have a NULL user_id, are scattered by their own key
+in that join, so they do not pile up in the one shuffle partition that NULL
+keys hash to.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import ages, text
+from zonewatch.functions.joins import left_join_where
 from zonewatch.sources.tables import distinct_reports
 
 ANONYMOUS = "Anonymous User"
@@ -33,23 +35,18 @@ def with_reporter_name(reports: DataFrame, users: DataFrame, out: str = "reporte
     """Add the masked reporter name and drop user_id.
 
     'Anonymous User' when is_anon = 1; otherwise the user's full_name; else
-    'Unknown'. Only rows that can carry a name take part in the join.
+    'Unknown'. Only rows that can carry a name match a user; the others,
+    mostly anonymous reports with a NULL user_id, are scattered by report_id
+    in the same single join.
     """
     needs_name = F.col("user_id").isNotNull() & ~F.col("is_anon").eqNullSafe(F.lit(1))
-    named = (
-        reports.where(needs_name)
-        .join(users.select("user_id", F.col("full_name").alias("_name")), "user_id", "left")
-        .withColumn(out, F.coalesce(F.col("_name"), F.lit(UNKNOWN)))
-        .drop("_name", "user_id")
+    names = users.select(F.col("user_id").alias("_uid"), F.col("full_name").alias("_name"))
+    joined = left_join_where(reports, names, "user_id", "_uid", needs_name, F.col("report_id"))
+    name = (
+        F.when(F.col("is_anon") == F.lit(1), F.lit(ANONYMOUS))
+        .otherwise(F.coalesce(F.col("_name"), F.lit(UNKNOWN)))
     )
-    unnamed = (
-        reports.where(~needs_name)
-        .withColumn(
-            out, F.when(F.col("is_anon") == F.lit(1), F.lit(ANONYMOUS)).otherwise(F.lit(UNKNOWN))
-        )
-        .drop("user_id")
-    )
-    return named.unionByName(unnamed)
+    return joined.withColumn(out, name).drop("_uid", "_name", "user_id")
 
 
 def _with_zone(reports: DataFrame, zones: DataFrame, *cols: str) -> DataFrame:
