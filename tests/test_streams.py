@@ -27,6 +27,7 @@ def split_into_files(df, folder: str, name: str, parts: int) -> list[str]:
         part = [p for p in os.listdir(staging) if p.endswith(".parquet")][0]
         target = f"{folder}/{name}-{k:03d}.parquet"
         os.rename(f"{staging}/{part}", target)
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
         paths.append(target)
     return paths
 
@@ -116,3 +117,57 @@ def test_request_quota_stream_over_batches_and_restart(spark, data_dir, scratch)
     os.rename(f"{hidden}/last.parquet", files[-1])
     final = streams.stream_request_quota(spark, root, out=out, source=source, max_files_per_trigger=1)
     assert _sorted(final) == _sorted(request_quota(t.api_requests))
+
+
+def _write_one(spark, df, folder, name, arrival: int):
+    """Write one file whose modification time (``arrival`` seconds) fixes the stream's reading order."""
+    staging = f"{folder}/_staging_{name}"
+    df.coalesce(1).write.parquet(staging)
+    part = [p for p in os.listdir(staging) if p.endswith(".parquet")][0]
+    target = f"{folder}/{name}.parquet"
+    os.rename(f"{staging}/{part}", target)
+    os.utime(target, (1_700_000_000 + arrival, 1_700_000_000 + arrival))
+
+
+def test_daily_counts_drop_only_reports_past_the_bound(spark, scratch):
+    import datetime as dt
+
+    from zonewatch.sources.tables import SCHEMAS
+
+    def rep(rid, day):
+        return (rid, None, 1, "THEFT", "x", 0, 0, "PENDING", dt.datetime(2025, 3, day, 12))
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    files = [
+        [rep(1, 20), rep(2, 20), rep(2, 20)],
+        [rep(6, 21)],
+        # Day 5 arrives sixteen days behind the latest report seen: past a 7-day
+        # bound. Day 16 is five days behind: within it.
+        [rep(3, 5), rep(4, 16), rep(5, 21)],
+    ]
+    for k, rows in enumerate(files):
+        _write_one(spark, spark.createDataFrame(rows, SCHEMAS["incidents"]), source, f"incidents-{k:03d}", k)
+    got = streams.stream_daily_counts(spark, scratch, out=f"{scratch}/d", source=source, max_files_per_trigger=1)
+    counts = {r["day"].day: r["incident_count"] for r in got.collect()}
+    # Spark drops late rows against the previous micro-batch's watermark, so
+    # the bound is in force from the third file on.
+    assert counts == {20: 2, 16: 1, 21: 2}
+
+
+def test_late_request_joins_the_open_window(spark, scratch):
+    import datetime as dt
+
+    from zonewatch.sources.tables import SCHEMAS
+
+    def req(rid, minute, ip="198.51.100.4"):
+        return (rid, dt.datetime(2025, 1, 1, 10, 0) + dt.timedelta(minutes=minute), ip, None, "POST", "/api/auth/login", None, None)
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    _write_one(spark, spark.createDataFrame([req(1, 0), req(2, 40), req(3, 41)], SCHEMAS["api_requests"]), source, "api_requests-000", 1)
+    # Request 4 is 30 minutes behind the latest time seen: decided on arrival, in the open window.
+    _write_one(spark, spark.createDataFrame([req(4, 11), req(5, 70)], SCHEMAS["api_requests"]), source, "api_requests-001", 2)
+    got = streams.stream_request_quota(spark, scratch, out=f"{scratch}/q", source=source, max_files_per_trigger=1)
+    out = {r["request_id"]: (r["window_start"].minute, r["position"]) for r in got.collect()}
+    assert out == {1: (0, 1), 2: (40, 1), 3: (40, 2), 4: (40, 3), 5: (10, 1)}

@@ -428,3 +428,33 @@ def test_constraints_and_orphans(spark):
     }
     orphans = {tuple(r) for r in quality.find_orphans(tables).collect()}
     assert orphans == {("incidents", 4, "zone_id", 99)}
+
+
+def test_load_collapses_only_exact_copies_and_rejects_wrong_types(spark, scratch):
+    from pyspark.errors import AnalysisException, PySparkException
+
+    from zonewatch.sources.tables import STORED_TABLES, load_tables
+
+    src = f"{scratch}/src"
+    rows = {
+        "zones": [zone(1), zone(1), zone(1, score=10.0)],
+        "users": [user(1), user(1)],
+        "incidents": [report(1, 1), report(1, 1), report(2, 1)],
+        "contacts": [(1, 1, "A", "0170", "Family")],
+        "alerts": [],
+        "routes": [(1, 1, 1, 50.0, T0)],
+    }
+    for name in STORED_TABLES:
+        table(spark, name, rows[name]).write.parquet(f"{src}/{name}.parquet")
+    report_rows = {r["table_name"]: r for r in load_tables(spark, src, f"{scratch}/out").collect()}
+    assert (report_rows["zones"]["input_rows"], report_rows["zones"]["output_rows"], report_rows["zones"]["distinct_keys"]) == (3, 2, 1)
+    assert (report_rows["incidents"]["input_rows"], report_rows["incidents"]["output_rows"]) == (3, 2)
+    again = {r["table_name"]: r for r in load_tables(spark, f"{scratch}/out", f"{scratch}/out2").collect()}
+    assert all(r["input_rows"] == r["output_rows"] for r in again.values())
+
+    bad = f"{scratch}/bad"
+    for name in STORED_TABLES:
+        table(spark, name, rows[name]).write.parquet(f"{bad}/{name}.parquet")
+    spark.createDataFrame([("x", "Zone", "north", 1.0, 2.0, 0)], "zone_id string, area_name string, latitude string, longitude double, safety_score double, is_high_risk int").write.mode("overwrite").parquet(f"{bad}/zones.parquet")
+    with pytest.raises((AnalysisException, PySparkException, Exception)):
+        load_tables(spark, bad, f"{scratch}/out3").collect()

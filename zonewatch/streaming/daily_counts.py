@@ -4,7 +4,11 @@ created_at carries no time zone; it is turned into the instant it names in
 UTC, so one-day windows are UTC calendar days whatever the session's zone.
 Copies of a report share report_id and created_at, so deduplicating on both
 under the watermark counts each report once while letting old state go.
-Reports later than the bound behind the latest time seen are dropped.
+Reports later than the bound behind the latest time seen may be dropped:
+Spark filters late rows against the watermark of the previous micro-batch,
+so a late row is dropped from the micro-batch after the bound has moved past
+it and may still count before that. Either way a day's count lies between
+the exact count less its late reports and the exact count.
 """
 
 from __future__ import annotations
