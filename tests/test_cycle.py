@@ -13,26 +13,30 @@ def test_cycle_steps_are_consistent(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     t = Tables(spark, root)
     day = latest_day(t.api_requests)
-    report = {(r["step"], r["table"]): r["rows"] for r in daily_batch_cycle(spark, root, day=day, out=scratch).collect()}
-    def read(step, name, table):
-        return spark.read.parquet(f"{scratch}/{step:02d}_{name}/{table}.parquet")
+    report = {(r["step"], r["output"]): r["rows"] for r in daily_batch_cycle(spark, root, day=day, out=scratch).collect()}
 
-    decisions = read(1, "incidents", "decisions")
+    def read(step, name, output):
+        return spark.read.parquet(f"{scratch}/{step}_{name}/{output}")
+
+    decisions = read(1, "ingest", "incident_decisions")
     accepted = decisions.where(F.col("outcome") == "accepted").count()
-    final = read(8, "erasure", "incidents")
+    assert report[(1, "incidents_added")] == accepted
+    final = read(2, "changes", "incidents")
     before = t.incidents.select("report_id").distinct().count()
     assert final.select("report_id").distinct().count() == before + accepted
-    assert report[(1, "decisions")] == decisions.count()
-    users = read(8, "erasure", "users")
+
+    users = read(2, "changes", "users")
+    registered = read(1, "ingest", "users_added")
+    erased = t.users.unionByName(registered).select("user_id").join(users.select("user_id"), "user_id", "left_anti")
+    for child in (read(2, "changes", "contacts"), final):
+        assert child.join(erased, "user_id", "left_semi").count() == 0
     tables = {
-        "users": users, "zones": read(10, "zones", "zones"), "incidents": final,
-        "contacts": read(8, "erasure", "contacts"), "alerts": read(2, "alerts", "alerts"), "routes": read(9, "routes", "routes"),
+        "users": users, "zones": read(3, "zones", "zones"), "incidents": final,
+        "contacts": read(2, "changes", "contacts"), "alerts": t.alerts, "routes": t.routes,
     }
-    erased = read(6, "roles", "users").select("user_id").join(users.select("user_id"), "user_id", "left_anti")
-    for child in ("contacts", "incidents"):
-        assert tables[child].join(erased, "user_id", "left_semi").count() == 0
-    assert quality.find_orphans(tables).where(F.col("child_table") == "contacts").join(
-        erased.select(F.col("user_id").alias("fk_value")), "fk_value", "left_semi"
-    ).count() == 0
-    feed = read(11, "feeds", "incident_feed")
+    orphans = quality.find_orphans(tables).where(F.col("child_table") == "contacts")
+    assert orphans.join(erased.select(F.col("user_id").alias("fk_value")), "fk_value", "left_semi").count() == 0
+
+    feed = read(4, "feeds", "incident_feed")
     assert feed.where((F.col("is_anon") == 1) & (F.col("reporter_name") != "Anonymous User")).count() == 0
+    assert report[(4, "incident_summary")] == 1

@@ -1,25 +1,24 @@
 """The nightly cycle: ingest one day's submissions and changes, rescore zones, refresh feeds and dashboards.
 
-Steps run in a fixed order. Each step writes the table versions it produces
-under ``out/<nn>_<step>/`` and the next step reads those written copies, so
-every step starts from a committed version and the lineage stays short:
-
-1. incidents: accept the day's incident submissions.
-2. alerts: accept the day's alert submissions (reports from step 1 count).
-3. contacts: accept the day's emergency contacts.
-4. users: create accounts from the day's valid sign-ups.
-5. upvotes: apply the day's votes to the reports.
-6. roles: apply the day's role changes.
-7. contact deletions: remove contacts their owners deleted.
-8. erasure: erase requested accounts, keeping their reports without author.
-9. routes: rate the day's trip calculations.
-10. zones: rescore the zones the day's reports touched, then the zones
-    named in the day's recalculation requests.
-11. feeds and dashboards: the public feed, alert feed, user and administrator
-    dashboards and the report summary, from the final versions.
-
-The result has one row per written table: step number, step, table and
-row count.
+The steps run in a fixed order, and each reads the versions the step before
+produced:
+
+1. Ingest: decide the day's incident, alert, contact, sign-up and trip
+   submissions. Decisions are written, and accepted rows are written as new
+   files beside the stored table, so an append never copies the table.
+2. Changes: votes, role changes, contact deletions and account erasure are
+   small change tables. Each stored table they touch is rewritten once,
+   with all its changes applied in one pass: incidents (votes, then
+   erasure), users (roles, then erasure) and contacts (deletions, then
+   erasure).
+3. Zones: rescore the zones the day's reports touched, then the zones named
+   in the day's recalculation requests, and write zones once.
+4. Feeds and dashboards: the public feed, alert feed, user and
+   administrator dashboards and the report summary, from the final
+   versions.
+
+Everything lands under ``out``. The result has one row per written output:
+step number, step, output name and row count.
 """
 
 from __future__ import annotations
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from zonewatch.operators import analytics, changes, feeds, ingest, routes, scores
 from zonewatch.session import scratch_location
 from zonewatch.sources.requests import rescoring_requests
-from zonewatch.sources.tables import Tables
+from zonewatch.sources.tables import SCHEMAS, Tables, table_path
 
 
 def latest_day(api_requests: DataFrame) -> dt.date:
@@ -40,6 +39,38 @@ def latest_day(api_requests: DataFrame) -> dt.date:
     return api_requests.agg(F.max(F.to_date("received_at"))).collect()[0][0]
 
 
+class _Outputs:
+    """Writes the cycle's outputs and remembers them for the report."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark = spark
+        self.out = out
+        self.written: list[tuple[int, str, str, str]] = []
+
+    def save(self, step: int, name: str, output: str, df: DataFrame) -> DataFrame:
+        path = f"{self.out}/{step}_{name}/{output}"
+        df.write.mode("errorifexists").parquet(path)
+        self.written.append((step, name, output, path))
+        return self.spark.read.parquet(path)
+
+    def report(self) -> DataFrame:
+        parts = [
+            self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(step).alias("step"), F.lit(name).alias("name"), F.lit(output).alias("output"), "rows"
+            )
+            for step, name, output, path in self.written
+        ]
+        result = parts[0]
+        for part in parts[1:]:
+            result = result.unionByName(part)
+        return result
+
+
+def _with_appended(spark: SparkSession, root: str, table: str, added_path: str) -> DataFrame:
+    """A table version made of the stored file plus the files of newly appended rows."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(root, table), added_path)
+
+
 def daily_batch_cycle(
     spark: SparkSession, root: str, day: dt.date | None = None, out: str | None = None
 ) -> DataFrame:
@@ -47,69 +78,48 @@ def daily_batch_cycle(
     out = out or scratch_location(spark, "daily_batch_cycle")
     day = day or latest_day(t.api_requests)
     log = t.api_requests.where(F.to_date("received_at") == F.lit(day))
-    written: list[tuple[int, str, str]] = []
-
-    def save(step: int, name: str, table: str, df: DataFrame) -> DataFrame:
-        path = f"{out}/{step:02d}_{name}/{table}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        written.append((step, name, path))
-        return spark.read.parquet(path)
-
-    current = {name: getattr(t, name) for name in ("zones", "users", "incidents", "contacts", "alerts", "routes")}
+    o = _Outputs(spark, out)
 
-    decisions = save(1, "incidents", "decisions", ingest.ingest_incidents(log, current["zones"], current["incidents"]))
+    # 1. Ingest. Alerts may name reports accepted moments before.
+    decisions = o.save(1, "ingest", "incident_decisions", ingest.ingest_incidents(log, t.zones, t.incidents))
+    o.save(1, "ingest", "incidents_added", ingest.accepted_rows(decisions, ingest.INCIDENT_OUT))
+    incidents = _with_appended(spark, root, "incidents", f"{out}/1_ingest/incidents_added")
     new_reports = ingest.accepted_rows(decisions, ingest.INCIDENT_OUT)
-    current["incidents"] = save(1, "incidents", "incidents", current["incidents"].unionByName(new_reports))
-
-    decisions = save(2, "alerts", "decisions", ingest.ingest_alerts(log, current["zones"], current["incidents"], current["alerts"]))
-    current["alerts"] = save(2, "alerts", "alerts", current["alerts"].unionByName(ingest.accepted_rows(decisions, ingest.ALERT_OUT)))
-
-    decisions = save(3, "contacts", "decisions", ingest.ingest_contacts(log, current["users"], current["contacts"]))
-    current["contacts"] = save(
-        3, "contacts", "contacts", current["contacts"].unionByName(ingest.accepted_rows(decisions, ingest.CONTACT_OUT))
-    )
-
-    decisions = save(4, "users", "decisions", ingest.register_users(log, current["users"]))
-    current["users"] = save(4, "users", "users", current["users"].unionByName(ingest.accepted_rows(decisions, ingest.USER_OUT)))
 
-    _, next_incidents, _ = changes.apply_upvotes(current["incidents"], log)
-    current["incidents"] = save(5, "upvotes", "incidents", next_incidents)
+    decisions = o.save(1, "ingest", "alert_decisions", ingest.ingest_alerts(log, t.zones, incidents, t.alerts))
+    o.save(1, "ingest", "alerts_added", ingest.accepted_rows(decisions, ingest.ALERT_OUT))
+    alerts = _with_appended(spark, root, "alerts", f"{out}/1_ingest/alerts_added")
 
-    _, next_users, _ = changes.apply_role_changes(current["users"], log)
-    current["users"] = save(6, "roles", "users", next_users)
+    decisions = o.save(1, "ingest", "contact_decisions", ingest.ingest_contacts(log, t.users, t.contacts))
+    o.save(1, "ingest", "contacts_added", ingest.accepted_rows(decisions, ingest.CONTACT_OUT))
+    contacts = _with_appended(spark, root, "contacts", f"{out}/1_ingest/contacts_added")
 
-    current["contacts"] = save(7, "contact_deletions", "contacts", changes.delete_contacts(current["contacts"], log))
+    decisions = o.save(1, "ingest", "user_decisions", ingest.register_users(log, t.users))
+    o.save(1, "ingest", "users_added", ingest.accepted_rows(decisions, ingest.USER_OUT))
+    users = _with_appended(spark, root, "users", f"{out}/1_ingest/users_added")
 
-    _, next_users, next_contacts, next_incidents = changes.erase_users(
-        current["users"], current["contacts"], current["incidents"], log
-    )
-    current["users"] = save(8, "erasure", "users", next_users)
-    current["contacts"] = save(8, "erasure", "contacts", next_contacts)
-    current["incidents"] = save(8, "erasure", "incidents", next_incidents)
+    decisions = o.save(1, "ingest", "route_decisions", routes.calculate_routes(log, t.zones, t.routes))
+    o.save(1, "ingest", "routes_added", ingest.accepted_rows(decisions, routes.ROUTE_COLUMNS))
 
-    route_decisions = save(9, "routes", "decisions", routes.calculate_routes(log, current["zones"], current["routes"]))
-    current["routes"] = save(
-        9, "routes", "routes", current["routes"].unionByName(ingest.accepted_rows(route_decisions, routes.ROUTE_COLUMNS))
-    )
+    # 2. Changes: one rewrite per touched table.
+    _, voted, _ = changes.apply_upvotes(incidents, log)
+    _, with_roles, _ = changes.apply_role_changes(users, log)
+    kept_contacts = changes.delete_contacts(contacts, log)
+    _, next_users, next_contacts, next_incidents = changes.erase_users(with_roles, kept_contacts, voted, log)
+    incidents = o.save(2, "changes", "incidents", next_incidents)
+    users = o.save(2, "changes", "users", next_users)
+    o.save(2, "changes", "contacts", next_contacts)
 
-    touched = scores.refresh_touched_scores(current["zones"], current["incidents"], new_reports)
-    rescored = save(10, "zones", "touched", scores.apply_zone_values(current["zones"], touched))
+    # 3. Zones.
+    touched = scores.refresh_touched_scores(t.zones, incidents, new_reports)
     requested = rescoring_requests(log).where(F.col("zone_id").isNotNull())
-    _, next_zones = scores.recalculate_zone_scores(rescored, current["incidents"], requested)
-    current["zones"] = save(10, "zones", "zones", next_zones)
-
-    inc, zs, us = current["incidents"], current["zones"], current["users"]
-    save(11, "feeds", "incident_feed", feeds.incident_feed(inc, zs, us))
-    save(11, "feeds", "alert_feed", feeds.alert_feed(current["alerts"], zs))
-    save(11, "feeds", "user_dashboard", analytics.user_dashboard(us, inc))
-    save(11, "feeds", "admin_dashboard", analytics.admin_dashboard(us, inc))
-    save(11, "feeds", "incident_summary", analytics.incident_summary(inc))
-
-    report = None
-    for step, name, path in written:
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(step).alias("step"), F.lit(name).alias("name"),
-            F.lit(path.rsplit("/", 1)[-1].removesuffix(".parquet")).alias("table"), "rows",
-        )
-        report = part if report is None else report.unionByName(part)
-    return report
+    _, next_zones = scores.recalculate_zone_scores(scores.apply_zone_values(t.zones, touched), incidents, requested)
+    zones = o.save(3, "zones", "zones", next_zones)
+
+    # 4. Feeds and dashboards.
+    o.save(4, "feeds", "incident_feed", feeds.incident_feed(incidents, zones, users))
+    o.save(4, "feeds", "alert_feed", feeds.alert_feed(alerts, zones))
+    o.save(4, "feeds", "user_dashboard", analytics.user_dashboard(users, incidents))
+    o.save(4, "feeds", "admin_dashboard", analytics.admin_dashboard(users, incidents))
+    o.save(4, "feeds", "incident_summary", analytics.incident_summary(incidents))
+    return o.report()
