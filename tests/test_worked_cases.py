@@ -458,3 +458,35 @@ def test_load_collapses_only_exact_copies_and_rejects_wrong_types(spark, scratch
     spark.createDataFrame([("x", "Zone", "north", 1.0, 2.0, 0)], "zone_id string, area_name string, latitude string, longitude double, safety_score double, is_high_risk int").write.mode("overwrite").parquet(f"{bad}/zones.parquet")
     with pytest.raises((AnalysisException, PySparkException, Exception)):
         load_tables(spark, bad, f"{scratch}/out3").collect()
+
+
+def test_route_documents_round_trip(spark, data_dir, scratch):
+    import json
+
+    from zonewatch.plans import jobs
+
+    root = f"{data_dir}/odd"
+    docs = jobs.export_route_json(spark, root, out=scratch)
+    lines = [json.loads(r["value"]) for r in spark.read.text(f"{scratch}/routes_json").collect()]
+    listed = {r["route_id"]: r for r in routes.list_routes(spark.read.parquet(f"{root}/routes.parquet"), spark.read.parquet(f"{root}/zones.parquet")).collect()}
+    assert len(lines) == len(listed) == docs.count()
+    for doc in lines:
+        row = listed[doc["route_id"]]
+        assert set(doc) == {"route_id", "safety_rate", "last_calc", "start_zone", "end_zone"}
+        assert doc["start_zone"] == {"id": row["start_zone"], "name": row["start_name"], "is_high_risk": row["start_high_risk"]}
+        assert doc["safety_rate"] == row["safety_rate"]
+        if row["last_calc"] is None:
+            assert doc["last_calc"] is None
+        else:
+            assert doc["last_calc"] == row["last_calc"].strftime("%Y-%m-%dT%H:%M:%S.%f")
+
+
+def test_json_documents_keep_nulls(spark, scratch):
+    import json
+
+    from zonewatch.sources.export import write_json_documents
+
+    df = spark.createDataFrame([(1, None, (2, None))], "id long, name string, inner struct<a:long,b:string>")
+    write_json_documents(df, f"{scratch}/docs")
+    doc = json.loads(spark.read.text(f"{scratch}/docs").collect()[0]["value"])
+    assert doc == {"id": 1, "name": None, "inner": {"a": 2, "b": None}}

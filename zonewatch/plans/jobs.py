@@ -18,6 +18,7 @@ from zonewatch.operators import analytics, changes, feeds, ingest, quality, rout
 from zonewatch.operators.quota import request_quota as quota_job
 from zonewatch.session import scratch_location
 from zonewatch.sources import requests as rq
+from zonewatch.sources.export import write_json_column
 from zonewatch.sources.tables import STORED_TABLES, Tables, load_tables as load_job
 
 # Standard parameters of the jobs.
@@ -300,7 +301,7 @@ def export_route_json(spark: SparkSession, root: str, out: str | None = None) ->
     t = _t(spark, root)
     docs = routes.export_route_documents(t.routes, t.zones)
     out = out or scratch_location(spark, "export_route_json")
-    docs.select("json").write.mode("errorifexists").text(f"{out}/routes_json")
+    write_json_column(docs, "json", f"{out}/routes_json")
     return docs
 
 
