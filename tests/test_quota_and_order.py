@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -85,3 +86,17 @@ def test_new_ids_continue_without_gaps(spark):
     empty_base = spark.createDataFrame([(None,)], "m long")
     got2 = sorted(r["new_id"] for r in assign_ids(batch, [F.col("request_id")], empty_base, "new_id").collect())
     assert got2 == [1, 2, 3, 4, 5]
+
+
+def test_salted_join_equals_a_plain_join_on_skewed_keys(spark):
+    from zonewatch.functions.joins import salted_join
+
+    # One key holds a third of the rows; one fact key has no dimension row.
+    fact_rows = [(i, 7 if i % 3 == 0 else (i % 50) + 100, f"r{i}") for i in range(1, 900)] + [(2000, None, "x")]
+    fact = spark.createDataFrame(fact_rows, "id long, k long, v string")
+    dim = spark.createDataFrame([(7, "hot")] + [(k, f"z{k}") for k in range(100, 149)], "k long, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        expected = fact.join(dim, "k", how)
+        plain = Counter(tuple(r) for r in expected.collect())
+        salted = Counter(tuple(r) for r in salted_join(fact, dim, "k", F.col("id"), how).select(*expected.columns).collect())
+        assert plain == salted, how

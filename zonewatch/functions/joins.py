@@ -22,3 +22,55 @@ def left_join_where(
     flagged = right.withColumn("_rflag", F.lit(1))
     cond = (keyed["_jkey"] == flagged[right_key]) & (keyed["_jflag"] == flagged["_rflag"])
     return keyed.join(flagged, cond, "left").drop("_jflag", "_jkey", "_rflag")
+
+
+# The heaviest keys that are split, and into how many parts each.
+HOT_KEYS = 256
+SALTS = 16
+
+
+def hot_keys(probe: DataFrame, key: str, top: int = HOT_KEYS) -> DataFrame:
+    """The ``top`` keys with the most rows in ``probe``: a bounded table of (key, _hot).
+
+    Counting reads one column and combines map-side; the top-k keeps at
+    most ``top`` rows, so the result can be broadcast whatever the data size.
+    """
+    counts = probe.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(top).select(key, F.lit(True).alias("_hot"))
+
+
+def salted_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    spread: Column,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Join a large table to a dimension on ``key``, splitting the heaviest keys.
+
+    One key may hold a large share of the fact rows, and a plain shuffle
+    join sends all of them to one task. Rows of the heaviest keys get a salt
+    from ``spread`` (a unique column of the fact, such as its own key), and
+    the dimension rows of those keys are repeated once per salt, so each
+    hot key is shared by ``salts`` tasks. Other keys keep salt 0. Every fact
+    row still meets each dimension row of its key exactly once, so inner,
+    left, semi and anti joins keep their results. ``probe`` (by default the
+    fact) is what hot keys are counted on.
+    """
+    hot = F.broadcast(hot_keys(probe if probe is not None else fact, key))
+    salted_fact = (
+        fact.join(hot, key, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    salted_dim = (
+        dim.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot")
+    )
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import ages, text
-from zonewatch.functions.joins import left_join_where
+from zonewatch.functions.joins import left_join_where, salted_join
 from zonewatch.sources.tables import distinct_reports
 
 ANONYMOUS = "Anonymous User"
@@ -49,13 +49,21 @@ def with_reporter_name(reports: DataFrame, users: DataFrame, out: str = "reporte
     return joined.withColumn(out, name).drop("_uid", "_name", "user_id")
 
 
-def _with_zone(reports: DataFrame, zones: DataFrame, *cols: str) -> DataFrame:
-    return reports.join(zones.select("zone_id", *cols), "zone_id")
+def _with_zone(reports: DataFrame, zones: DataFrame, *cols: str, probe: DataFrame | None = None) -> DataFrame:
+    """Reports in known zones with zone columns; the busiest zones are split across tasks.
+
+    ``probe`` is a cheap one-column read (the stored zone_id) to count busy
+    zones on, so the deduplicated reports are not derived twice.
+    """
+    return salted_join(reports, zones.select("zone_id", *cols), "zone_id", F.col("report_id"), probe=probe)
 
 
 def incident_feed(incidents: DataFrame, zones: DataFrame, users: DataFrame) -> DataFrame:
     """Reports in known zones with zone name and score and a masked reporter, newest first."""
-    reports = _with_zone(distinct_reports(incidents.select(*INCIDENT_COLUMNS)), zones, "area_name", "safety_score")
+    reports = _with_zone(
+        distinct_reports(incidents.select(*INCIDENT_COLUMNS)), zones, "area_name", "safety_score",
+        probe=incidents.select("zone_id"),
+    )
     return with_reporter_name(reports, users).select(
         "report_id", "zone_id", "area_name", "safety_score", "category", "description",
         "is_anon", "upvotes", "status", "created_at", "reporter_name",
@@ -70,7 +78,7 @@ def user_incidents(incidents: DataFrame, zones: DataFrame, users: DataFrame) ->
     reports = distinct_reports(incidents.select(*INCIDENT_COLUMNS)).where(F.col("user_id").isNotNull())
     owned = reports.join(users.select("user_id"), "user_id", "left_semi")
     return (
-        _with_zone(owned, zones, "area_name")
+        _with_zone(owned, zones, "area_name", probe=incidents.select("zone_id"))
         .select(
             "user_id", "report_id", "zone_id", "area_name", "category", "description", "is_anon",
             "upvotes", "status", "created_at", F.lit(UNKNOWN).alias("reporter_name"),
@@ -85,7 +93,7 @@ def anonymous_incidents(incidents: DataFrame, zones: DataFrame) -> DataFrame:
         incidents.select("report_id", "zone_id", "category", "description", "is_anon", "upvotes", "status", "created_at")
     ).where(F.col("is_anon") == F.lit(1))
     return (
-        _with_zone(reports, zones, "area_name")
+        _with_zone(reports, zones, "area_name", probe=incidents.select("zone_id"))
         .select(
             "report_id", "zone_id", "area_name", "category", "description", "upvotes", "status",
             "created_at", F.lit(ANONYMOUS).alias("reporter_name"),
@@ -99,21 +107,16 @@ def named_report_log(incidents: DataFrame, users: DataFrame, zones: DataFrame) -
     reports = distinct_reports(
         incidents.select("report_id", "user_id", "zone_id", "category", "is_anon", "created_at")
     ).where((F.col("is_anon") == F.lit(0)) & F.col("user_id").isNotNull())
-    return (
-        reports.join(users.select("user_id", "full_name"), "user_id")
-        .join(zones.select("zone_id", "area_name"), "zone_id")
-        .select("report_id", "full_name", "category", "area_name", "created_at")
+    named = salted_join(
+        reports, users.select("user_id", "full_name"), "user_id", F.col("report_id"), probe=incidents.select("user_id")
     )
+    return _with_zone(named, zones, "area_name", probe=incidents.select("zone_id")).select("report_id", "full_name", "category", "area_name", "created_at")
 
 
 def alert_feed(alerts: DataFrame, zones: DataFrame) -> DataFrame:
     """Alerts in known zones with the zone's name, newest broadcast first."""
-    return (
-        alerts.select(*ALERT_COLUMNS)
-        .join(zones.select("zone_id", "area_name"), "zone_id")
-        .select(*ALERT_COLUMNS, "area_name")
-        .orderBy(*newest_first("broadcast", "alert_id"))
-    )
+    joined = salted_join(alerts.select(*ALERT_COLUMNS), zones.select("zone_id", "area_name"), "zone_id", F.col("alert_id"))
+    return joined.select(*ALERT_COLUMNS, "area_name").orderBy(*newest_first("broadcast", "alert_id"))
 
 
 def zone_alerts(alerts: DataFrame, zones: DataFrame, zone_ids: list[int]) -> DataFrame:

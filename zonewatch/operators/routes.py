@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import scoring, text
+from zonewatch.functions.joins import salted_join
 from zonewatch.functions.ordering import assign_ids
 from zonewatch.sources import requests as rq
 
@@ -32,11 +33,16 @@ def mean_rate(start_score: Column, end_score: Column) -> Column:
     return (F.coalesce(start_score, F.lit(0.0)) + F.coalesce(end_score, F.lit(0.0))) / F.lit(2.0)
 
 
+def _with_ends(routes: DataFrame, zones: DataFrame, *cols: str) -> DataFrame:
+    """Routes whose two zones exist, joined to both ends (busy zones split across tasks)."""
+    with_start = salted_join(routes, _end(zones, "start", *cols), "start_zone", F.col("route_id"))
+    return salted_join(with_start, _end(zones, "end", *cols), "end_zone", F.col("route_id"))
+
+
 def list_routes(routes: DataFrame, zones: DataFrame) -> DataFrame:
     """Stored routes whose two zones exist, with both ends, safest first."""
     return (
-        routes.join(_end(zones, "start", "area_name", "is_high_risk"), "start_zone")
-        .join(_end(zones, "end", "area_name", "is_high_risk"), "end_zone")
+        _with_ends(routes, zones, "area_name", "is_high_risk")
         .select(
             "route_id", "safety_rate", "last_calc", "start_zone", "start_name", "start_high_risk",
             "end_zone", "end_name", "end_high_risk",
@@ -76,12 +82,12 @@ def recommend_routes(trips: DataFrame, routes: DataFrame, zones: DataFrame) -> D
     stored = routes.groupBy("start_zone", "end_zone").agg(
         F.min_by(F.struct("route_id", "safety_rate"), F.col("route_id")).alias("_best")
     )
-    t = (
-        trips.select("request_id", "start_zone", "end_zone")
-        .join(stored, ["start_zone", "end_zone"], "left")
-        .join(_end(zones, "start", "area_name", "safety_score", "is_high_risk").withColumn("_sk", F.lit(True)), "start_zone", "left")
-        .join(_end(zones, "end", "area_name", "safety_score", "is_high_risk").withColumn("_ek", F.lit(True)), "end_zone", "left")
-    )
+    t = trips.select("request_id", "start_zone", "end_zone").join(stored, ["start_zone", "end_zone"], "left")
+    # Central zones are the ends of many trips; their rows are split across tasks.
+    start = _end(zones, "start", "area_name", "safety_score", "is_high_risk").withColumn("_sk", F.lit(True))
+    end = _end(zones, "end", "area_name", "safety_score", "is_high_risk").withColumn("_ek", F.lit(True))
+    t = salted_join(t, start, "start_zone", F.col("request_id"), "left")
+    t = salted_join(t, end, "end_zone", F.col("request_id"), "left")
     both_known = F.coalesce(F.col("_sk"), F.lit(False)) & F.coalesce(F.col("_ek"), F.lit(False))
     ends_present = F.col("start_zone").isNotNull() & F.col("end_zone").isNotNull()
     outcome = (
@@ -125,8 +131,7 @@ def stale_route_rates(routes: DataFrame, zones: DataFrame) -> DataFrame:
     """Stored routes (both zones known) whose rate differs from the mean of the zones' current scores."""
     current = mean_rate(F.col("start_score"), F.col("end_score"))
     return (
-        routes.join(_end(zones, "start", "safety_score"), "start_zone")
-        .join(_end(zones, "end", "safety_score"), "end_zone")
+        _with_ends(routes, zones, "safety_score")
         .withColumn("current_rate", current)
         .where(F.col("safety_rate") != F.col("current_rate"))
         .select(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
+from zonewatch.functions.joins import salted_join
 from zonewatch.functions.ordering import with_position
 from zonewatch.operators.feeds import INCIDENT_COLUMNS, with_reporter_name
 from zonewatch.sources.requests import path_only, query_param
@@ -90,7 +91,10 @@ def search_order(sort: str | None) -> list[Column]:
 
 def search_results(incidents: DataFrame, zones: DataFrame, users: DataFrame, request: SearchRequest) -> DataFrame:
     """All matches in known zones, joined to the zone name, reporter masked as ``reporter``."""
-    matches = search_incidents(incidents, request).join(zones.select("zone_id", "area_name"), "zone_id")
+    matches = salted_join(
+        search_incidents(incidents, request), zones.select("zone_id", "area_name"), "zone_id", F.col("report_id"),
+        probe=incidents.select("zone_id"),
+    )
     return with_reporter_name(matches, users, out="reporter")
 
 
