@@ -45,6 +45,4 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_feed_reads_the_reports_once(spark, data_dir):
     plan = _plan(spark, data_dir, "incident_feed")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "incidents.parquet" in line]
-    # One full read; the busy-zone count reads the zone_id column alone.
-    assert sum("description" in line for line in scans) == 1
-    assert all("ReadSchema: struct<zone_id:bigint>" in line for line in scans if "description" not in line)
+    assert len(scans) == 1 and "description" in scans[0]

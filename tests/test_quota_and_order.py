@@ -88,9 +88,13 @@ def test_new_ids_continue_without_gaps(spark):
     assert got2 == [1, 2, 3, 4, 5]
 
 
-def test_salted_join_equals_a_plain_join_on_skewed_keys(spark):
+def test_salted_join_equals_a_plain_join_on_skewed_keys(spark, monkeypatch):
+    from zonewatch.functions import joins
     from zonewatch.functions.joins import salted_join
 
+    # Force the split path: the dimension here is small enough to broadcast.
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+
     # One key holds a third of the rows; one fact key has no dimension row.
     fact_rows = [(i, 7 if i % 3 == 0 else (i % 50) + 100, f"r{i}") for i in range(1, 900)] + [(2000, None, "x")]
     fact = spark.createDataFrame(fact_rows, "id long, k long, v string")
@@ -100,3 +104,8 @@ def test_salted_join_equals_a_plain_join_on_skewed_keys(spark):
         plain = Counter(tuple(r) for r in expected.collect())
         salted = Counter(tuple(r) for r in salted_join(fact, dim, "k", F.col("id"), how).select(*expected.columns).collect())
         assert plain == salted, how
+    monkeypatch.undo()
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        expected = fact.join(dim, "k", how)
+        broadcast = salted_join(fact, dim, "k", F.col("id"), how).select(*expected.columns)
+        assert Counter(tuple(r) for r in expected.collect()) == Counter(tuple(r) for r in broadcast.collect()), how

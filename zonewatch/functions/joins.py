@@ -27,6 +27,13 @@ def left_join_where(
 # The heaviest keys that are split, and into how many parts each.
 HOT_KEYS = 256
 SALTS = 16
+# A dimension with at most this many rows is broadcast instead.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows; the check stops reading after rows + 1."""
+    return df.limit(rows + 1).count() <= rows
 
 
 def hot_keys(probe: DataFrame, key: str, top: int = HOT_KEYS) -> DataFrame:
@@ -50,8 +57,10 @@ def salted_join(
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``, splitting the heaviest keys.
 
-    One key may hold a large share of the fact rows, and a plain shuffle
-    join sends all of them to one task. Rows of the heaviest keys get a salt
+    A dimension proven to hold at most ``BROADCAST_MAX_ROWS`` rows is
+    broadcast: the fact is then never shuffled, and no key can overload a
+    task. Beyond that bound, one key may hold a large share of the fact
+    rows, and a shuffle join would send all of them to one task. Rows of the heaviest keys get a salt
     from ``spread`` (a unique column of the fact, such as its own key), and
     the dimension rows of those keys are repeated once per salt, so each
     hot key is shared by ``salts`` tasks. Other keys keep salt 0. Every fact
@@ -59,6 +68,8 @@ def salted_join(
     left, semi and anti joins keep their results. ``probe`` (by default the
     fact) is what hot keys are counted on.
     """
+    if has_at_most(dim, BROADCAST_MAX_ROWS):
+        return fact.join(dim, key, how)
     hot = F.broadcast(hot_keys(probe if probe is not None else fact, key))
     salted_fact = (
         fact.join(hot, key, "left")

@@ -113,7 +113,7 @@ def find_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent, for all seven references."""
     out = None
     for child, column, parent, parent_key in REFERENCES:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()).distinct()
+        parents = tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
         children = tables[child].where(F.col(column).isNotNull())
         # A parent referred to by a large share of the children is split across tasks.
         orphans = (
