@@ -54,6 +54,7 @@ def salted_join(
     how: str = "inner",
     probe: DataFrame | None = None,
     salts: int = SALTS,
+    small: bool | None = None,
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``, splitting the heaviest keys.
 
@@ -66,9 +67,10 @@ def salted_join(
     hot key is shared by ``salts`` tasks. Other keys keep salt 0. Every fact
     row still meets each dimension row of its key exactly once, so inner,
     left, semi and anti joins keep their results. ``probe`` (by default the
-    fact) is what hot keys are counted on.
+    fact) is what hot keys are counted on. ``small`` passes a row bound
+    already proven for the same dimension, so it is not checked again.
     """
-    if has_at_most(dim, BROADCAST_MAX_ROWS):
+    if small if small is not None else has_at_most(dim, BROADCAST_MAX_ROWS):
         return fact.join(dim, key, how)
     hot = F.broadcast(hot_keys(probe if probe is not None else fact, key))
     salted_fact = (

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
-from zonewatch.functions.joins import salted_join
+from zonewatch.functions.joins import BROADCAST_MAX_ROWS, has_at_most, salted_join
 from zonewatch.sources.tables import KEYS, distinct_reports
 
 # Columns that may not be NULL, per table.
@@ -112,12 +112,13 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 def find_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent, for all seven references."""
     out = None
+    small = {parent: has_at_most(tables[parent], BROADCAST_MAX_ROWS) for parent in {r[2] for r in REFERENCES}}
     for child, column, parent, parent_key in REFERENCES:
         parents = tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
         children = tables[child].where(F.col(column).isNotNull())
         # A parent referred to by a large share of the children is split across tasks.
         orphans = (
-            salted_join(children, parents, column, F.col(KEYS[child]), "left_anti")
+            salted_join(children, parents, column, F.col(KEYS[child]), "left_anti", small=small[parent])
             .select(
                 F.lit(child).alias("child_table"),
                 F.col(KEYS[child]).alias("child_key"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import scoring, text
-from zonewatch.functions.joins import salted_join
+from zonewatch.functions.joins import BROADCAST_MAX_ROWS, has_at_most, salted_join
 from zonewatch.functions.ordering import assign_ids
 from zonewatch.sources import requests as rq
 
@@ -35,8 +35,9 @@ def mean_rate(start_score: Column, end_score: Column) -> Column:
 
 def _with_ends(routes: DataFrame, zones: DataFrame, *cols: str) -> DataFrame:
     """Routes whose two zones exist, joined to both ends (busy zones split across tasks)."""
-    with_start = salted_join(routes, _end(zones, "start", *cols), "start_zone", F.col("route_id"))
-    return salted_join(with_start, _end(zones, "end", *cols), "end_zone", F.col("route_id"))
+    small = has_at_most(zones, BROADCAST_MAX_ROWS)
+    with_start = salted_join(routes, _end(zones, "start", *cols), "start_zone", F.col("route_id"), small=small)
+    return salted_join(with_start, _end(zones, "end", *cols), "end_zone", F.col("route_id"), small=small)
 
 
 def list_routes(routes: DataFrame, zones: DataFrame) -> DataFrame:
@@ -86,8 +87,9 @@ def recommend_routes(trips: DataFrame, routes: DataFrame, zones: DataFrame) -> D
     # Central zones are the ends of many trips; their rows are split across tasks.
     start = _end(zones, "start", "area_name", "safety_score", "is_high_risk").withColumn("_sk", F.lit(True))
     end = _end(zones, "end", "area_name", "safety_score", "is_high_risk").withColumn("_ek", F.lit(True))
-    t = salted_join(t, start, "start_zone", F.col("request_id"), "left")
-    t = salted_join(t, end, "end_zone", F.col("request_id"), "left")
+    small = has_at_most(zones, BROADCAST_MAX_ROWS)
+    t = salted_join(t, start, "start_zone", F.col("request_id"), "left", small=small)
+    t = salted_join(t, end, "end_zone", F.col("request_id"), "left", small=small)
     both_known = F.coalesce(F.col("_sk"), F.lit(False)) & F.coalesce(F.col("_ek"), F.lit(False))
     ends_present = F.col("start_zone").isNotNull() & F.col("end_zone").isNotNull()
     outcome = (
