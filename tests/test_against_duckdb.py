@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
-from zonewatch.plans import jobs, oracle, streams
+from zonewatch.plans import jobs, statements, streams
 
-STATEMENTS = oracle.reference_sql()
+STATEMENTS = statements.duckdb_statements()
 
 
 def _job(name: str):

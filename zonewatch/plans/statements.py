@@ -26,7 +26,7 @@ def statement_names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     out = {name: statement(name) for name in statement_names()}
     for stream, batch in STREAM_EQUALS.items():
         if batch in out:
