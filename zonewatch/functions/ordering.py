@@ -4,7 +4,7 @@ A window with an ORDER BY and no PARTITION BY runs in a single task. These
 helpers instead range-partition the rows on the ordering, number or sum
 within each range, and add the totals of all earlier ranges. The per-range
 totals table has one row per range, a bounded size, so it is broadcast.
-The range assignment is checkpointed, so every row keeps one range however
+The range assignment is written once, so every row keeps one range however
 often it is read.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewatch.session import shared_root
+from zonewatch.session import materialize
 
 _PART = "_range_part"
 _LOCAL = "_range_local"
@@ -26,13 +26,12 @@ def _ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
     Range bounds come from sampling, and a second evaluation may sample
     other bounds. The numbering within ranges and the per-range totals must
     agree on every row's range, so the tagged rows are checkpointed to the
-    shared checkpoint folder and both read that one copy.
+    shared folder and both read that one copy.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared_root(spark)
     tagged = df.repartitionByRange(max(1, n), *order).withColumn(_PART, F.spark_partition_id())
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged, "ranges")
 
 
 def prefix_sum_before(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewatch.functions import text
 from zonewatch.functions.ordering import assign_ids
-from zonewatch.session import shared_root
+from zonewatch.session import materialize
 from zonewatch.sources import requests as rq
 from zonewatch.sources.tables import distinct_reports
 
@@ -32,12 +32,11 @@ USER_OUT = ["user_id", "full_name", "email", "phone", "role", "created_at"]
 def number_decisions(decided: DataFrame, new_key: str, base: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
     """Number accepted rows, blank rejected ones, and return the decision table.
 
-    The decided rows are checkpointed to the shared checkpoint folder first:
-    numbering samples and reads them more than once, and each read would
-    otherwise parse every body again.
+    The decided rows are written once to the shared folder first: numbering
+    reads them more than once, and each read would otherwise parse every
+    body again.
     """
-    shared_root(decided.sparkSession)
-    decided = decided.checkpoint(eager=True)
+    decided = materialize(decided, "decided")
     accepted = assign_ids(decided.where(F.col("reason").isNull()), [F.col("request_id").asc()], base, new_key)
     head = ["request_id", "outcome", "reason"]
     acc = accepted.select(

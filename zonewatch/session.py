@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +29,26 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/zonewatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Checkpoint ``df`` to the shared checkpoint folder and return the checkpointed copy.
+
+    This cuts the lineage: later reads see exactly the rows checkpointed,
+    even where computing them again would sample or order differently, and
+    the work behind them is not redone. The rows are kept in memory or on
+    local disk while the checkpoint is written, so they are computed once.
+    ``name`` labels the job in logs.
+    """
+    spark = df.sparkSession
+    shared_root(spark)
+    spark.sparkContext.setJobDescription(f"materialize {name}")
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+        spark.sparkContext.setJobDescription(None)
+
+
 def local_session(cores: int = 8, partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are written for."""
     builder = (
