@@ -16,10 +16,13 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; temporary arrays take about thirty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 IS_WORD = np.ones(256, np.uint8)
 IS_WORD[[9, 10, 11, 12, 13, 32]] = 0
+#: Bytes with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _ODD_1, _ODD_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -122,13 +125,39 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive words, at every word that begins one."""
     if len(hashes) < size or not size:
         return hashes[:0]
-    total = np.zeros(len(hashes) - size + 1, np.uint64)
-    for k in range(size):
-        total *= _ODD_1
-        total += hashes[k : k + len(total)]
+    count, done, length, block = len(hashes) - size + 1, 0, 1, hashes
+    total = np.zeros(count, np.uint64)
+    while length <= size:  # a run is put together from runs whose lengths are powers of two
+        factor = np.uint64(pow(int(_ODD_1), length, 1 << 64))
+        if size & length:
+            total = total * factor + block[done : done + count]
+            done += length
+        if 2 * length <= size:
+            block = block[:-length] * factor + block[length:]
+        length *= 2
     return mix(total ^ np.uint64(size))
 
 
+def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of each run of ``size`` consecutive values."""
+    length = 1
+    while 2 * length <= size:
+        values = np.minimum(values[:-length], values[length:])
+        length *= 2
+    return np.minimum(values[: len(values) - (size - length)], values[size - length :]) if size > length else values
+
+
+def join_words(text: Text, words: Words, keep: np.ndarray) -> list[bytes]:
+    """Each document's kept words, joined by one space."""
+    chosen = np.flatnonzero(keep)
+    lengths = words.ends[chosen] - words.starts[chosen] + 1
+    joined = np.append(text.data, np.uint8(32))[gather_ranges(words.starts[chosen], lengths)]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    joined[ends[1:] - 1] = 32
+    raw, edges = joined.tobytes(), ends[np.searchsorted(chosen, words.bounds)].tolist()
+    return [raw[a : max(a, b - 1)] for a, b in zip(edges[:-1], edges[1:])]
+
+
 def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start + 1, ... of each range, one range after another."""
     ends = np.cumsum(lengths)

@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonewatch.llm.arrays import RangeTable, Text, find_words, gather_ranges, hash_ranges, slices
+from zonewatch.llm.arrays import LOWER, RangeTable, Text, find_words, gather_ranges, hash_ranges, slices
 from zonewatch.llm.storage import stored
 
-#: Sources with a queue of their own, largest first; all others share one more queue.
+#: Sources with a queue of their own, those with most rows first; all others share one more queue.
 MOST_QUEUES = 255
 #: Token ids that a worker's cache holds before it begins anew.
 CACHED_IDS = 1 << 23
@@ -40,8 +40,6 @@ _KINDS[[9, 10, 11, 12, 13, 32]] = 0
 _KINDS[ord("'")] = 3
 for _a in ("a", "A"):
     _KINDS[ord(_a) : ord(_a) + 26] = 1
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2) -> DataFrame:
@@ -59,34 +57,38 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
     model = Path(tokenizer_path).read_text()
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
+    largest = columns.groupBy("source").count().orderBy(F.desc("count"), "source").limit(MOST_QUEUES).collect()
+    queue = F.lit(len(largest))
+    if largest:
+        numbers = F.create_map(*[F.lit(x) for i, r in enumerate(largest) for x in (r.source, i)])
+        queue = F.coalesce(F.element_at(numbers, F.col("source")), queue)
+    columns = columns.withColumn("queue", queue)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before, part = Encoder.of(model), {}, TaskContext.get().partitionId()
         for batch, text in slices(batches):
             ids = encoder.encode(text, end_id)
             places = []
-            for source, n in zip(batch.column("source").to_pylist(), map(len, ids)):
-                places.append(before.get(source, 0))
-                before[source] = places[-1] + n // 4
+            for own, n in zip(batch.column("queue").to_pylist(), map(len, ids)):
+                places.append(before.get(own, 0))
+                before[own] = places[-1] + n // 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"), pa.array([part] * len(ids), pa.int64()), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "source", "part", "before", "ids"],
+                [*(batch.column(c) for c in ("doc_id", "source", "queue")), pa.array([part] * len(ids), pa.int64()), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "source", "queue", "part", "before", "ids"],
             )
 
-    encoded = stored(columns.mapInArrow(encode, f"doc_id {kind}, source string, part long, before long, ids binary"), "tokens")
+    encoded = stored(columns.mapInArrow(encode, f"doc_id {kind}, source string, queue int, part long, before long, ids binary"), "tokens")
     return _cut(encoded, length, kind)
 
 
 def _cut(encoded: DataFrame, length: int, kind: str) -> DataFrame:
-    sizes = encoded.groupBy("source", "part").agg(F.sum(F.length("ids") / 4).cast("long").alias("n"))
-    largest = sizes.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MOST_QUEUES).collect()
-    rest = sizes.agg(F.sum("n")).first()[0] or 0
-    ends = np.cumsum([r.n for r in largest]).tolist()
-    ends = [*ends, rest] if not ends or ends[-1] < rest else ends
-    number = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for i, r in enumerate(largest) for x in (r.source, i)]), F.col("source")), F.lit(len(largest))) if largest else F.lit(0)
-    order = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    begins = sizes.withColumn("queue", number).withColumn("first", F.coalesce(F.sum("n").over(order), F.lit(0)))
-    placed = encoded.join(begins.drop("n"), ["source", "part"]).select(
+    # One row for each queue and task that encoded: a table bounded by the number of tasks.
+    order = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored(encoded.groupBy("queue", "part").agg(F.sum(F.length("ids") / 4).cast("long").alias("n")), "queue-sizes")
+    totals = {r.queue: r.n for r in sizes.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
+    ends = np.cumsum([totals.get(q, 0) for q in range(max(totals, default=0) + 1)]).tolist()
+    begins = sizes.select("queue", "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"))
+    placed = encoded.join(F.broadcast(begins), ["queue", "part"]).select(
         "doc_id", "source", "queue", (F.col("first") + F.col("before")).alias("at"), "ids"
     )
 
@@ -170,7 +172,7 @@ class Encoder:
         kinds = _KINDS[data]
         breaks = np.zeros(len(data), np.uint8)
         breaks[1:] = (kinds[1:] + kinds[:-1] == 3) & (kinds[1:] != 3) & (kinds[:-1] != 3)
-        lower = _LOWER[data]
+        lower = LOWER[data]
         found = find_words(Text(lower, bounds), breaks)
         starts, ends, firsts = found
         whole = {}
