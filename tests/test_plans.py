@@ -45,4 +45,6 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 def test_feed_reads_the_reports_once(spark, data_dir):
     plan = _plan(spark, data_dir, "incident_feed")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "incidents.parquet" in line]
-    assert len(scans) == 1 and "description" in scans[0]
+    assert len([s for s in scans if "description" in s]) == 1
+    # Finding busy zones reads their column alone.
+    assert all(s.endswith("ReadSchema: struct<zone_id:bigint>") for s in scans if "description" not in s)

@@ -88,12 +88,8 @@ def test_new_ids_continue_without_gaps(spark):
     assert got2 == [1, 2, 3, 4, 5]
 
 
-def test_salted_join_equals_a_plain_join_on_skewed_keys(spark, monkeypatch):
-    from zonewatch.functions import joins
-    from zonewatch.functions.joins import salted_join
-
-    # Force the split path: the dimension here is small enough to broadcast.
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+def test_salted_join_equals_a_plain_join_on_skewed_keys(spark):
+    from zonewatch.functions.joins import hot_keys, salted_join
 
     # One key holds a third of the rows; one fact key has no dimension row.
     fact_rows = [(i, 7 if i % 3 == 0 else (i % 50) + 100, f"r{i}") for i in range(1, 900)] + [(2000, None, "x")]
@@ -104,8 +100,23 @@ def test_salted_join_equals_a_plain_join_on_skewed_keys(spark, monkeypatch):
         plain = Counter(tuple(r) for r in expected.collect())
         salted = Counter(tuple(r) for r in salted_join(fact, dim, "k", F.col("id"), how).select(*expected.columns).collect())
         assert plain == salted, how
-    monkeypatch.undo()
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        expected = fact.join(dim, "k", how)
-        broadcast = salted_join(fact, dim, "k", F.col("id"), how).select(*expected.columns)
-        assert Counter(tuple(r) for r in expected.collect()) == Counter(tuple(r) for r in broadcast.collect()), how
+    assert {r["k"]: r["_parts"] for r in hot_keys(fact, "k").collect()}[7] > 8
+
+
+def test_a_hot_zone_is_split_when_the_dimension_is_too_large_to_broadcast(spark):
+    from zonewatch.functions.joins import salted_join
+
+    fact = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"))
+    dim = spark.range(3000).select(F.col("id").alias("k"), F.lit("zone").alias("name"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    settings = {threshold: "-1", "spark.sql.adaptive.enabled": "false"}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = salted_join(fact, dim, "k", F.col("id")).withColumn("task", F.spark_partition_id())
+        tasks = joined.where("k = 7").groupBy("task").count().collect()
+    finally:
+        spark.conf.set(threshold, before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 1001 and len(tasks) > 4

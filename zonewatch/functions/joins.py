@@ -24,66 +24,36 @@ def left_join_where(
     return keyed.join(flagged, cond, "left").drop("_jflag", "_jkey", "_rflag")
 
 
-# The heaviest keys that are split, and into how many parts each.
-HOT_KEYS = 256
-SALTS = 16
-# A dimension with at most this many rows is broadcast instead.
-BROADCAST_MAX_ROWS = 1_000_000
+def hot_keys(probe: DataFrame, key: str) -> DataFrame:
+    """Keys that hold more than their share of a quarter task's rows, and into how many parts to split them.
 
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows; the check stops reading after rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def hot_keys(probe: DataFrame, key: str, top: int = HOT_KEYS) -> DataFrame:
-    """The ``top`` keys with the most rows in ``probe``: a bounded table of (key, _hot).
-
-    Counting reads one column and combines map-side; the top-k keeps at
-    most ``top`` rows, so the result can be broadcast whatever the data size.
+    At most four keys for each shuffle partition can hold that much, so the
+    result can be broadcast whatever the data size. Counting reads one column
+    and combines before the shuffle.
     """
+    quarters = 4 * int(probe.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = probe.select(key).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(top).select(key, F.lit(True).alias("_hot"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
+    share = F.col("_rows") * F.lit(quarters) / F.col("_total")
+    return counts.crossJoin(F.broadcast(total)).where(share > 1).select(key, F.ceil(share).cast("int").alias("_parts"))
 
 
 def salted_join(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    spread: Column,
-    how: str = "inner",
-    probe: DataFrame | None = None,
-    salts: int = SALTS,
-    small: bool | None = None,
+    fact: DataFrame, dim: DataFrame, key: str, spread: Column, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join a large table to a dimension on ``key``, splitting the heaviest keys.
 
-    A dimension proven to hold at most ``BROADCAST_MAX_ROWS`` rows is
-    broadcast: the fact is then never shuffled, and no key can overload a
-    task. Beyond that bound, one key may hold a large share of the fact
-    rows, and a shuffle join would send all of them to one task. Rows of the heaviest keys get a salt
-    from ``spread`` (a unique column of the fact, such as its own key), and
-    the dimension rows of those keys are repeated once per salt, so each
-    hot key is shared by ``salts`` tasks. Other keys keep salt 0. Every fact
-    row still meets each dimension row of its key exactly once, so inner,
-    left, semi and anti joins keep their results. ``probe`` (by default the
-    fact) is what hot keys are counted on. ``small`` passes a row bound
-    already proven for the same dimension, so it is not checked again.
+    One key may hold a large share of the fact rows, and a shuffle join would
+    send all of them to one task. So a heavy key's fact rows are dealt into
+    parts by ``spread`` (a unique column of the fact, such as its own key),
+    and its dimension rows are repeated for each part. Other keys have one
+    part. Every fact row still meets each dimension row of its key exactly
+    once, so inner, left, semi and anti joins keep their results. Whether the
+    dimension is broadcast is left to the planner. ``probe`` (by default the
+    fact) is what heavy keys are counted on.
     """
-    if small if small is not None else has_at_most(dim, BROADCAST_MAX_ROWS):
-        return fact.join(dim, key, how)
     hot = F.broadcast(hot_keys(probe if probe is not None else fact, key))
-    salted_fact = (
-        fact.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(salts))).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    salted_dim = (
-        dim.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot")
-    )
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    dealt = fact.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread), parts).cast("int")).drop("_parts")
+    repeated = dim.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")

@@ -22,10 +22,14 @@ _LEADING_INT_RE = re.compile(r"^\s*([+-]?[0-9]+)")
 _TRIM = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+$"
 
 
+MAX_INTEGER = (1 << 63) - 1
+
+
 def leading_int(text: Column) -> Column:
-    """The leading integer of a text (``"12x"`` is 12), else NULL."""
+    """The leading integer of a text (``"12x"`` is 12), else NULL; one beyond 64 bits becomes the nearest that fits."""
     digits = F.regexp_extract(text, LEADING_INT, 1)
-    return F.when(digits != F.lit(""), digits.try_cast("bigint"))
+    nearest = F.when(digits.startswith("-"), F.lit(-MAX_INTEGER)).otherwise(F.lit(MAX_INTEGER))
+    return F.when(digits != F.lit(""), F.coalesce(digits.try_cast("bigint"), nearest))
 
 
 def leading_int_py(text: str | None) -> int | None:
@@ -33,7 +37,7 @@ def leading_int_py(text: str | None) -> int | None:
     if text is None:
         return None
     m = _LEADING_INT_RE.match(str(text))
-    return int(m.group(1)) if m else None
+    return max(-MAX_INTEGER, min(MAX_INTEGER, int(m.group(1)))) if m else None
 
 
 def trim_space(text: Column) -> Column:

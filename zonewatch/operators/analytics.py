@@ -114,9 +114,7 @@ def user_dashboard(users: DataFrame, incidents: DataFrame, placeholder_score: in
     Anonymous reports (NULL user_id) are dropped before grouping, so they
     never form one oversized group. safety_score is a fixed placeholder.
     """
-    reports = distinct_reports(incidents.select("report_id", "user_id", "status")).where(
-        F.col("user_id").isNotNull()
-    )
+    reports = distinct_reports(incidents.select("report_id", "user_id", "status").where(F.col("user_id").isNotNull()))
     counts = reports.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_status_is("PENDING")).alias("p"),
@@ -170,7 +168,7 @@ def above_average_zones(zones: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def repeat_reporters(users: DataFrame, incidents: DataFrame, more_than: int = 1) -> DataFrame:
     """Users with strictly more than ``more_than`` distinct reports under their user_id."""
-    reports = distinct_reports(incidents.select("report_id", "user_id")).where(F.col("user_id").isNotNull())
+    reports = distinct_reports(incidents.select("report_id", "user_id").where(F.col("user_id").isNotNull()))
     frequent = (
         reports.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > F.lit(more_than))
     )

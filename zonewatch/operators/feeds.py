@@ -75,7 +75,7 @@ def user_incidents(incidents: DataFrame, zones: DataFrame, users: DataFrame) ->
 
     reporter_name is a fixed placeholder, as on the user's own page.
     """
-    reports = distinct_reports(incidents.select(*INCIDENT_COLUMNS)).where(F.col("user_id").isNotNull())
+    reports = distinct_reports(incidents.select(*INCIDENT_COLUMNS).where(F.col("user_id").isNotNull()))
     owned = reports.join(users.select("user_id"), "user_id", "left_semi")
     return (
         _with_zone(owned, zones, "area_name", probe=incidents.select("zone_id"))
@@ -91,7 +91,8 @@ def anonymous_incidents(incidents: DataFrame, zones: DataFrame) -> DataFrame:
     """Anonymous reports in known zones, with no trace of the reporter."""
     reports = distinct_reports(
         incidents.select("report_id", "zone_id", "category", "description", "is_anon", "upvotes", "status", "created_at")
-    ).where(F.col("is_anon") == F.lit(1))
+        .where(F.col("is_anon") == F.lit(1))
+    )
     return (
         _with_zone(reports, zones, "area_name", probe=incidents.select("zone_id"))
         .select(
@@ -106,7 +107,8 @@ def named_report_log(incidents: DataFrame, users: DataFrame, zones: DataFrame) -
     """Named reports whose user and zone both exist, with the reporter's and zone's names."""
     reports = distinct_reports(
         incidents.select("report_id", "user_id", "zone_id", "category", "is_anon", "created_at")
-    ).where((F.col("is_anon") == F.lit(0)) & F.col("user_id").isNotNull())
+        .where((F.col("is_anon") == F.lit(0)) & F.col("user_id").isNotNull())
+    )
     named = salted_join(
         reports, users.select("user_id", "full_name"), "user_id", F.col("report_id"), probe=incidents.select("user_id")
     )

@@ -62,7 +62,7 @@ def recalculate_zone_scores(zones: DataFrame, incidents: DataFrame, zone_ids: Da
     wanted = zone_ids.select("zone_id").where(F.col("zone_id").isNotNull()).distinct()
     chosen = zones.select("zone_id", "area_name").join(wanted, "zone_id", "left_semi")
     # Count only reports of the requested zones: the semi join runs before the aggregate.
-    reports = distinct_reports(incidents.select("report_id", "zone_id")).join(wanted, "zone_id", "left_semi")
+    reports = distinct_reports(incidents.select("report_id", "zone_id").join(wanted, "zone_id", "left_semi"))
     counts = reports.groupBy("zone_id").agg(F.count(F.lit(1)).alias("incident_count"))
     score = scoring.score_from_count(F.col("incident_count"))
     flag = scoring.high_risk_from_score(score)
@@ -98,7 +98,7 @@ def refresh_touched_scores(zones: DataFrame, incidents: DataFrame, batch: DataFr
     other zone keeps its stored values, NULL or seeded ones included.
     """
     touched = batch.select("zone_id").where(F.col("zone_id").isNotNull()).distinct()
-    reports = distinct_reports(incidents.select("report_id", "zone_id")).join(touched, "zone_id", "left_semi")
+    reports = distinct_reports(incidents.select("report_id", "zone_id").join(touched, "zone_id", "left_semi"))
     counts = reports.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"))
     return scores_from_counts(zones, counts)
 

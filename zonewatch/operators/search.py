@@ -27,6 +27,8 @@ MAX_LIMIT = 100
 # Pages ending beyond this position are numbered by range partitioning
 # instead of a single top-k heap.
 TOP_K_MAX_ROWS = 100_000
+# Page numbers are 32-bit; later pages count as this one.
+MAX_PAGE = (1 << 31) - 1
 # Distinct keywords broadcast at once when a whole search log is answered.
 KEYWORDS_PER_BROADCAST = 5_000
 
@@ -59,7 +61,7 @@ class SearchRequest:
     def page_and_limit(self) -> tuple[int, int]:
         page = text.leading_int_py(self.page) or 1
         limit = text.leading_int_py(self.limit) or DEFAULT_LIMIT
-        return max(1, page), min(MAX_LIMIT, max(1, limit))
+        return min(MAX_PAGE, max(1, page)), min(MAX_LIMIT, max(1, limit))
 
 
 def search_incidents(incidents: DataFrame, request: SearchRequest) -> DataFrame:
@@ -158,7 +160,7 @@ def logged_searches(api_requests: DataFrame) -> DataFrame:
         text.leading_int(query_param(p, "zone_id")).alias("f_zone"),
         _upper_in(query_param(p, "status"), text.STATUSES).alias("f_status"),
         F.when(kw != F.lit(""), kw).alias("f_keyword"),
-        F.greatest(F.lit(1), page).cast("int").alias("page"),
+        F.least(F.lit(MAX_PAGE), F.greatest(F.lit(1), page)).cast("int").alias("page"),
         F.least(F.lit(MAX_LIMIT), F.greatest(F.lit(1), limit)).cast("int").alias("limit"),
     )
 

@@ -294,7 +294,7 @@ def stale_route_rates(spark: SparkSession, root: str) -> DataFrame:
 def calculate_routes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     decisions = routes.calculate_routes(t.api_requests, t.zones, t.routes)
-    return _ingest(spark, decisions, t.routes, routes.ROUTE_COLUMNS, "routes", out)
+    return _ingest(spark, decisions, routes.ROUTE_COLUMNS, "routes", out)
 
 
 def export_route_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -330,12 +330,15 @@ def parse_submissions(spark: SparkSession, root: str) -> DataFrame:
     return rq.parse_submissions(_t(spark, root).api_requests)
 
 
-def _ingest(spark: SparkSession, decisions: DataFrame, table: DataFrame, columns: list[str], name: str, out: str | None) -> DataFrame:
-    """Write decisions once, then the appended table and the quarantine from that written copy."""
+def _ingest(spark: SparkSession, decisions: DataFrame, columns: list[str], name: str, out: str | None) -> DataFrame:
+    """Write decisions once, then from that copy the rows to append to the table and the quarantine.
+
+    Only accepted rows are written, as ``new_<table>``; the stored table stays as it is.
+    """
     out = out or scratch_location(spark, f"ingest_{name}")
     _write(decisions, out, "decisions")
     written = spark.read.parquet(f"{out}/decisions.parquet")
-    _write(table.unionByName(ingest.accepted_rows(written, columns)), out, name)
+    _write(ingest.accepted_rows(written, columns), out, f"new_{name}")
     _write(ingest.rejected_rows(written), out, "quarantine")
     return written
 
@@ -344,11 +347,10 @@ def ingest_incidents(spark: SparkSession, root: str, out: str | None = None) ->
     t = _t(spark, root)
     decisions = ingest.ingest_incidents(t.api_requests, t.zones, t.incidents)
     out = out or scratch_location(spark, "ingest_incidents")
-    written = _ingest(spark, decisions, t.incidents, ingest.INCIDENT_OUT, "incidents", out)
+    written = _ingest(spark, decisions, ingest.INCIDENT_OUT, "incidents", out)
     # Rescore only the zones the accepted reports touched.
-    all_reports = spark.read.parquet(f"{out}/incidents.parquet")
-    accepted = ingest.accepted_rows(written, ingest.INCIDENT_OUT)
-    touched = scores.refresh_touched_scores(t.zones, all_reports, accepted)
+    accepted = spark.read.parquet(f"{out}/new_incidents.parquet")
+    touched = scores.refresh_touched_scores(t.zones, t.incidents.unionByName(accepted), accepted)
     _write(scores.apply_zone_values(t.zones, touched), out, "zones")
     return written
 
@@ -356,13 +358,13 @@ def ingest_incidents(spark: SparkSession, root: str, out: str | None = None) ->
 def ingest_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     decisions = ingest.ingest_alerts(t.api_requests, t.zones, t.incidents, t.alerts)
-    return _ingest(spark, decisions, t.alerts, ingest.ALERT_OUT, "alerts", out)
+    return _ingest(spark, decisions, ingest.ALERT_OUT, "alerts", out)
 
 
 def ingest_contacts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     decisions = ingest.ingest_contacts(t.api_requests, t.users, t.contacts)
-    return _ingest(spark, decisions, t.contacts, ingest.CONTACT_OUT, "contacts", out)
+    return _ingest(spark, decisions, ingest.CONTACT_OUT, "contacts", out)
 
 
 def validate_registrations(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +374,7 @@ def validate_registrations(spark: SparkSession, root: str) -> DataFrame:
 def register_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     decisions = ingest.register_users(t.api_requests, t.users)
-    return _ingest(spark, decisions, t.users, ingest.USER_OUT, "users", out)
+    return _ingest(spark, decisions, ingest.USER_OUT, "users", out)
 
 
 def apply_upvotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

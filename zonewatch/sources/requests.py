@@ -63,7 +63,7 @@ def rescoring_requests(api_requests: DataFrame) -> DataFrame:
 
 def query_param(path: Column, name: str) -> Column:
     """First value of a query-string parameter, URL-decoded (+ is a space); '' when absent."""
-    query = F.concat(F.lit("&"), F.substring_index(path, "?", -1))
+    query = F.concat(F.lit("&"), F.substring(path, F.instr(path, "?") + F.lit(1), F.length(path)))
     has_query = F.instr(path, "?") > 0
     value = F.when(has_query, F.regexp_extract(query, "&" + name + "=([^&]*)", 1)).otherwise(F.lit(""))
     return F.coalesce(F.try_url_decode(value), value)
@@ -128,11 +128,15 @@ def with_fields(requests: DataFrame) -> DataFrame:
     staged = requests.withColumn("_is_json", ctype.startswith("application/json")).withColumn(
         "_is_form", ctype.startswith("application/x-www-form-urlencoded")
     )
-    staged = staged.withColumn(
-        "_parsed", F.when(F.col("_is_json"), F.from_json(F.col("body"), "map<string, variant>"))
-    )
-    trimmed = F.regexp_replace(F.col("body"), r"^\s+|\s+$", "")
-    one_object = F.col("_parsed").isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    # The parser stops after the first value, so the body is put into a list, before an object that it can't
+    # contain: only if the list then has these two is the body one JSON object.
+    end = F.md5("body")
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(',{"'), end, F.lit('":0}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    staged = staged.withColumn("_listed", F.when(F.col("_is_json"), F.from_json(listed, "array<map<string, variant>>", strict)))
+    whole = (F.size("_listed") == F.lit(2)) & F.map_contains_key(F.get("_listed", F.lit(1)), end)
+    staged = staged.withColumn("_parsed", F.when(whole, F.get("_listed", F.lit(0))))
+    one_object = F.col("_parsed").isNotNull()
     staged = staged.withColumn(
         "status",
         F.when(F.octet_length(F.col("body")) > F.lit(MAX_BODY_BYTES), F.lit("too_large"))
@@ -155,7 +159,7 @@ def with_fields(requests: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("_entries", entries)
     return staged.withColumn("fields", F.map_from_entries(_keep_last(F.col("_entries")))).drop(
-        "_is_json", "_is_form", "_parsed", "_entries"
+        "_is_json", "_is_form", "_listed", "_parsed", "_entries"
     )
 
 

@@ -128,6 +128,10 @@ def load_tables(spark: SparkSession, source_root: str, target_root: str, fmt: st
     """
     reports = []
     for name in STORED_TABLES:
+        present = spark.read.format(fmt).load(table_path(source_root, name, fmt)).columns
+        declared = [c.split(" ", 1)[0] for c in SCHEMAS[name].split(", ")]
+        if missing := [c for c in declared if c not in present]:
+            raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
         raw = read_table(spark, source_root, name, fmt)
         raw.dropDuplicates().write.mode("errorifexists").parquet(table_path(target_root, name))
         written = read_table(spark, target_root, name)

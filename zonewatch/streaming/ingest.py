@@ -33,7 +33,12 @@ def start(
     out_dir: str,
     checkpoint_dir: str,
 ):
-    """Start continuous ingest; decisions land in ``out_dir/decisions/batch_id=<id>``."""
+    """Start continuous ingest.
+
+    Each batch writes its decisions, the accepted reports to append to the
+    incidents, and the rejected requests, to ``batch_id=<id>`` under
+    ``decisions``, ``incidents`` and ``quarantine`` in ``out_dir``.
+    """
     ledger = f"{out_dir}/ledger"
     # The ledger opens with the largest existing report id.
     incidents.agg(F.coalesce(F.max("report_id"), F.lit(0)).cast("bigint").alias("last_id")).write.mode(
@@ -42,20 +47,23 @@ def start(
     decided = ingest.validate_incident_submissions(incident_submissions(api_requests), zones)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            earlier = spark.read.parquet(ledger).where(F.col("batch_id") < F.lit(batch_id))
-            base = earlier.agg(F.max_by("last_id", "batch_id").alias("last_id"))
-            decisions = ingest.number_decisions(batch, "report_id", base, ingest.INCIDENT_OUT, ingest.INCIDENT_TYPES)
-            target = f"{out_dir}/decisions/batch_id={batch_id}"
-            decisions.write.mode("overwrite").parquet(target)
-            written = spark.read.parquet(target)
-            last = written.agg(F.max("report_id").alias("m")).crossJoin(base).select(
-                F.coalesce(F.col("m"), F.col("last_id")).cast("bigint").alias("last_id")
-            )
-            last.write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        # Each output is a folder of its own for the batch, so a replayed batch replaces what it wrote.
+        def write(rows: DataFrame, name: str) -> DataFrame:
+            target = f"{out_dir}/{name}/batch_id={batch_id}"
+            rows.write.mode("overwrite").parquet(target)
+            return spark.read.parquet(target)
+
+        validated = write(batch, "validated")
+        base = spark.read.parquet(f"{ledger}/batch_id={batch_id - 1}").select("last_id")
+        written = write(
+            ingest.number_decisions(validated, "report_id", base, ingest.INCIDENT_OUT, ingest.INCIDENT_TYPES), "decisions"
+        )
+        write(ingest.accepted_rows(written, ingest.INCIDENT_OUT), "incidents")
+        write(ingest.rejected_rows(written), "quarantine")
+        last = written.agg(F.max("report_id").alias("m")).crossJoin(base).select(
+            F.coalesce(F.col("m"), F.col("last_id")).cast("bigint").alias("last_id")
+        )
+        write(last, "ledger")
 
     return (
         decided.writeStream.option("checkpointLocation", checkpoint_dir)

@@ -17,17 +17,13 @@ def stream_table(
 ) -> DataFrame:
     """Read the files of one table in ``folder`` as a stream, with the table's declared schema.
 
-    ``files`` is a file-name glob, by default ``<name>*.parquet``; new files
-    matching it are picked up as they arrive.
+    ``files`` is a glob of files, or of folders of files, in ``folder``, by
+    default ``<name>*.parquet``; new ones are picked up as they arrive.
     """
-    reader = (
-        spark.readStream.schema(SCHEMAS[name])
-        .format("parquet")
-        .option("pathGlobFilter", files or f"{name}*.parquet")
-    )
+    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{files or f'{name}*.parquet'}")
 
 
 def run_available(query: StreamingQuery) -> None:

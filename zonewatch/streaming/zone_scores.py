@@ -2,7 +2,7 @@
 
 Counts are all-time: a late report always counts, and a report delivered
 twice counts once (the stream deduplicates on report_id). Each micro-batch
-writes the absolute count of every zone it changed under its own batch id,
+writes the absolute count, score and flag of every zone it changed under its own batch id,
 overwriting that batch's folder, so a replayed batch changes nothing; the
 current value of a zone is the one from its latest batch.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonewatch.functions import scoring
 from zonewatch.operators.scores import scores_from_counts
 
 
@@ -30,7 +31,10 @@ def start(incidents: DataFrame, counts_dir: str, checkpoint_dir: str):
     """Start the upkeep query; absolute counts land in ``counts_dir/batch_id=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+        score = scoring.score_from_count(F.col("n"))
+        batch.select(
+            "zone_id", "n", score.alias("safety_score"), scoring.high_risk_from_score(score).alias("is_high_risk")
+        ).write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
     return (
         zone_count_updates(incidents)
