@@ -94,3 +94,26 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
     accepted = decided.where(F.col("outcome") == "accepted").count()
     appended, refused = (spark.read.parquet(f"{scratch}/ingest/{n}") for n in ("incidents", "quarantine"))
     assert appended.count() == accepted > 0 and refused.count() == decided.count() - accepted
+
+
+def test_hidden_danger_zones_equal_all_pairs(spark):
+    from math import asin, cos, radians, sin, sqrt
+
+    from zonewatch.operators.zones import hidden_danger_zones
+
+    spots = [(23.7 + i % 40 * 0.002, 90.4 + i // 40 * 0.003, i % 5 == 0) for i in range(400)]
+    spots += [(10.0, 179.999, True), (10.0, -179.999, False), (89.9999, 5.0, True), (89.9999, -170.0, False), (0.0, 90.4, True), (0.0, 90.4, False)]
+    rows = [(i, f"z{i}", lat, lon, 50.0, int(flag) if flag or i % 2 else None) for i, (lat, lon, flag) in enumerate(spots)]
+    zones = spark.createDataFrame(rows, SCHEMAS["zones"])
+
+    def metres(a, b):
+        (p, q), (r, s) = ((radians(x[0]), radians(x[1])) for x in (a, b))
+        return 2 * 6_371_000 * asin(sqrt(sin((r - p) / 2) ** 2 + cos(p) * cos(r) * sin((s - q) / 2) ** 2))
+
+    want = {}
+    for i, spot in enumerate(spots):
+        near = [d for d in (metres(spot, o) for o in spots if o[2] and o[0]) if d <= 600]
+        if near and spot[0] and not spot[2]:
+            want[i] = (len(near), pytest.approx(min(near), abs=1e-6))
+    got = {r["zone_id"]: (r["danger_circles"], r["nearest_m"]) for r in hidden_danger_zones(zones).collect()}
+    assert len(got) > 100 and got == want

@@ -8,7 +8,7 @@ zone holding a large share of all reports costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonewatch.functions import scoring
@@ -146,3 +146,25 @@ def zone_danger_ranking(zones: DataFrame, incidents: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("safety_score").asc(), F.col("total_incidents").desc(), F.col("zone_id").asc())
     )
+
+
+def zone_score_history(zones: DataFrame, incidents: DataFrame) -> DataFrame:
+    """How each zone's score fell: a row for each zone and day with reports, from all reports up to that day.
+
+    Reports without a time count as older than any day. Reports are counted by
+    zone and day before they meet the zones, so a window holds a zone's days,
+    not its reports.
+    """
+    reports = distinct_reports(incidents.select("report_id", "zone_id", "created_at").where(F.col("zone_id").isNotNull()))
+    daily = reports.groupBy("zone_id", F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("new_reports"))
+    days = Window.partitionBy("zone_id").orderBy(F.col("day").asc_nulls_first())
+    score = scoring.score_from_count(F.col("total_reports"))
+    flag = scoring.high_risk_from_score(score)
+    history = (
+        daily.join(zones.select("zone_id"), "zone_id", "left_semi")
+        .withColumn("total_reports", F.sum("new_reports").over(days))
+        .where(F.col("day").isNotNull())
+        .select("zone_id", "day", "new_reports", "total_reports", score.alias("safety_score"), flag.alias("is_high_risk"))
+    )
+    before = F.coalesce(F.lag("is_high_risk").over(days), F.lit(0))
+    return history.withColumn("turned_high_risk", (F.col("is_high_risk") == 1) & (before == 0))

@@ -15,6 +15,8 @@ from zonewatch.functions.text import like_pattern_py
 from zonewatch.operators.scores import ZONE_COLUMNS
 
 SEED_IF_AT_MOST = 5
+EARTH_RADIUS_M = 6_371_000.0
+DANGER_RADIUS_M = 600.0
 
 
 def high_risk_zones(zones: DataFrame) -> DataFrame:
@@ -169,3 +171,44 @@ def seed_zones(zones: DataFrame, seed: DataFrame, seed_if_at_most: int = SEED_IF
         )
     )
     return zones.select(*ZONE_COLUMNS).unionByName(added)
+
+
+def hidden_danger_zones(zones: DataFrame, radius_m: float = DANGER_RADIUS_M) -> DataFrame:
+    """Zones that aren't flagged but lie within ``radius_m`` metres of a flagged one, with how many and the nearest.
+
+    Positions are points in space, dealt into cubes as wide as the radius, so
+    a zone only meets flagged positions in its own and adjacent cubes. That
+    also holds at the poles and across the 180th meridian. Zones without a
+    latitude or longitude, or with one that is exactly 0, take no part.
+    """
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    cubes = {c: F.floor(v * F.lit(EARTH_RADIUS_M / radius_m)) for c, v in axes.items()}
+    placed = zones.where((F.col("latitude") != 0) & (F.col("longitude") != 0)).withColumns(cubes)
+    flagged = F.coalesce(F.col("is_high_risk") == F.lit(1), F.lit(False))
+    circles = placed.where(flagged).groupBy("latitude", "longitude", *axes).agg(F.count(F.lit(1)).alias("circles"))
+    for axis in axes:
+        circles = circles.withColumn(axis, F.explode(F.array(*[F.col(axis) + F.lit(step) for step in (-1, 0, 1)])))
+    circles = circles.withColumnsRenamed({"latitude": "lat", "longitude": "lon"})
+    half = F.sin((F.radians("lat") - lat) / 2) ** 2 + F.cos(lat) * F.cos(F.radians("lat")) * F.sin((F.radians("lon") - lon) / 2) ** 2
+    distance = F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+    near = placed.where(~flagged).join(circles, list(axes)).withColumn("metres", distance).where(F.col("metres") <= F.lit(radius_m))
+    found = near.groupBy("zone_id").agg(F.sum("circles").alias("danger_circles"), F.min("metres").alias("nearest_m"))
+    return zones.select("zone_id", "area_name", "safety_score").join(found, "zone_id")
+
+
+def zone_alert_counts(zones: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Alerts of every zone by severity, and whether they disagree with its stored flag."""
+    known = {"low": "LOW", "medium": "MEDIUM", "high": "HIGH", "critical": "CRITICAL"}
+    severity = F.col("severity")
+    counts = alerts.where(severity.isNotNull()).groupBy("zone_id").agg(
+        *[F.count_if(severity == F.lit(v)).alias(k) for k, v in known.items()],
+        F.count_if(~severity.isin(*known.values())).alias("other"), F.count(F.lit(1)).alias("total"),
+    )
+    names = [*known, "other", "total"]
+    flagged = F.coalesce(F.col("is_high_risk") == F.lit(1), F.lit(False))
+    mismatch = F.when(flagged & (F.col("total") == 0), F.lit("flagged_without_alerts")).when(
+        ~flagged & (F.col("total") > 0), F.lit("alerted_not_flagged")
+    )
+    filled = zones.select("zone_id", "area_name", "is_high_risk").join(counts, "zone_id", "left").fillna(0, names)
+    return filled.select("zone_id", "area_name", "is_high_risk", *names, mismatch.alias("mismatch"))

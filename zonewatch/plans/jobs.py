@@ -450,3 +450,17 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def request_quota(spark: SparkSession, root: str) -> DataFrame:
     return quota_job(_t(spark, root).api_requests)
+
+
+def hidden_danger_zones(spark: SparkSession, root: str) -> DataFrame:
+    return zones.hidden_danger_zones(_t(spark, root).zones)
+
+
+def zone_alert_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return zones.zone_alert_counts(t.zones, t.alerts)
+
+
+def zone_score_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return scores.zone_score_history(t.zones, t.incidents)
