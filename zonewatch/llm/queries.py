@@ -93,8 +93,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that languages have their weights in the expected tokens.
 
-    The classifier learns languages from the documents that reviewers have labelled.
+    The classifier learns languages from all documents whose language is known.
     """
-    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
-    reviewed = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
-    return mix_sources(docs, reviewed, LANGUAGE_WEIGHTS)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return mix_sources(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
