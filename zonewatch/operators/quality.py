@@ -109,26 +109,50 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.distinct()
 
 
+def _without_parent(children: DataFrame, child: str, column: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """Rows whose non-NULL ``column`` names no parent. A parent of a large share of the rows is split across tasks."""
+    keys = parents.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
+    return salted_join(children.where(F.col(column).isNotNull()), keys, column, F.col(KEYS[child]), "left_anti")
+
+
 def find_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference has no parent, for all seven references."""
     out = None
     for child, column, parent, parent_key in REFERENCES:
-        parents = tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
-        children = tables[child].where(F.col(column).isNotNull())
-        # A parent referred to by a large share of the children is split across tasks.
-        orphans = (
-            salted_join(children, parents, column, F.col(KEYS[child]), "left_anti")
-            .select(
-                F.lit(child).alias("child_table"),
-                F.col(KEYS[child]).alias("child_key"),
-                F.lit(column).alias("fk_column"),
-                F.col(column).alias("fk_value"),
-            )
+        orphans = _without_parent(tables[child], child, column, tables[parent], parent_key).select(
+            F.lit(child).alias("child_table"),
+            F.col(KEYS[child]).alias("child_key"),
+            F.lit(column).alias("fk_column"),
+            F.col(column).alias("fk_value"),
         )
         out = orphans if out is None else out.unionByName(orphans)
     return out.distinct()
 
 
+def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """The table's distinct rows with ``reason``: why a database with the declared rules refuses a row, else NULL.
+
+    The first that applies: constraint (a NULL, length or allowed-value rule),
+    duplicate (the e-mail of a sound user with a lower user_id), or reference
+    (a parent that isn't among the ``accepted`` rows of its table).
+    """
+    key = KEYS[table]
+    broken = F.size(F.array_compact(F.array(*_row_rules(table)))) > 0
+    rows = rows.distinct().withColumn("reason", F.when(broken, F.lit("constraint")))
+    sound = rows.where("reason is null")
+    refused = None
+    if table == "users":
+        first = sound.groupBy("email").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        refused = sound.join(first, "email").where(F.col(key) > F.col("_first")).select(key, F.lit("duplicate").alias("_reason"))
+    for child, column, parent, parent_key in REFERENCES:
+        if child == table:
+            lost = _without_parent(sound, child, column, accepted[parent], parent_key).select(key, F.lit("reference").alias("_reason"))
+            refused = lost if refused is None else refused.unionByName(lost)
+    if refused is None:
+        return rows
+    return rows.join(refused.distinct(), key, "left").withColumn("reason", F.coalesce("reason", "_reason")).drop("_reason")
+
+
 def normalized_email(email: Column) -> Column:
     return F.lower(text.trim_space(email))
 

@@ -8,6 +8,8 @@ side to what it needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -200,3 +202,33 @@ def calculate_routes(api_requests: DataFrame, zones: DataFrame, routes: DataFram
         F.lit(None).cast("timestamp_ntz").alias("last_calc"),
     )
     return numbered.unionByName(rejected)
+
+
+def refresh_routes(routes: DataFrame, trips: DataFrame, zones: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The next version of the stored ratings: one row per directed pair, rated by the zones' stored scores.
+
+    Pairs are those in ``routes`` and those asked for in ``trips``, unless a
+    trip starts and ends in one zone or a zone is NULL or unknown. A pair
+    keeps its lowest route_id; new pairs get the next ones in order of their
+    zones. ``change`` is kept, updated or added.
+    """
+    pair = ["start_zone", "end_zone"]
+    stored = routes.groupBy(*pair).agg(
+        F.min("route_id").alias("route_id"), F.min_by("safety_rate", "route_id").alias("_before")
+    )
+    asked = trips.where("start_zone != end_zone").select(*pair).distinct()
+    pairs = asked.join(stored, pair, "full")
+    for side in ("start", "end"):
+        pairs = salted_join(
+            pairs.where(F.col(f"{side}_zone").isNotNull()), _end(zones, side, "safety_score"), f"{side}_zone", F.struct(*pair)
+        )
+    rated = pairs.withColumn("safety_rate", mean_rate(F.col("start_score"), F.col("end_score")))
+    known = rated.where(F.col("route_id").isNotNull()).withColumn(
+        "change", F.when(F.col("_before") == F.col("safety_rate"), "kept").otherwise("updated")
+    )
+    added = assign_ids(
+        rated.where(F.col("route_id").isNull()).drop("route_id"), [F.col(c).asc() for c in pair], routes.agg(F.max("route_id")), "route_id"
+    ).withColumn("change", F.lit("added"))
+    return known.unionByName(added, allowMissingColumns=True).select(
+        *pair, "route_id", "safety_rate", F.lit(as_of).cast("timestamp_ntz").alias("last_calc"), "change"
+    )

@@ -9,7 +9,6 @@ as wildcards and a backslash taken literally.
 
 from __future__ import annotations
 
-import importlib.util
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,8 +28,10 @@ MAX_LIMIT = 100
 TOP_K_MAX_ROWS = 100_000
 # Page numbers are 32-bit; later pages count as this one.
 MAX_PAGE = (1 << 31) - 1
-# Distinct keywords broadcast at once when a whole search log is answered.
-KEYWORDS_PER_BROADCAST = 5_000
+# Keywords and descriptions meet on a piece of text of at most this many characters.
+GRAM = 3
+# The pieces that keywords use are told to all tasks by a hash with so many values.
+GRAM_HASHES = 1 << 16
 
 PAGE_COLUMNS = [
     "position", "report_id", "category", "description", "status", "upvotes", "created_at",
@@ -168,181 +169,80 @@ def logged_searches(api_requests: DataFrame) -> DataFrame:
 _DIMS = ["category", "zone_id", "status"]
 
 
-def _wanted_gid() -> Column:
-    """The grouping id of the cube row that answers a search: a bit is 1 where a filter is ignored."""
-    return (
+def _filter_counts(counted: DataFrame) -> DataFrame:
+    """Counts for every combination of applied and ignored filters.
+
+    ``counted`` has kw, the three filter columns and n. ``filter`` says which
+    search a count answers: its keyword, which filters it ignores (a bit is 1
+    where one is ignored), and the values of the others.
+    """
+    sets = [["kw", *(d for bit, d in zip((4, 2, 1), _DIMS) if not gid & bit)] for gid in range(8)]
+    ignored = F.grouping_id("kw", *_DIMS).cast("int")
+    cube = counted.groupingSets(sets, "kw", *_DIMS).agg(F.sum("n").alias("n"), ignored.alias("ignored"))
+    return cube.select(F.struct("kw", "ignored", *_DIMS).alias("filter"), "n")
+
+
+def _search_filter() -> Column:
+    """The same key for a logged search."""
+    ignored = (
         F.col("f_category").isNull().cast("int") * 4
         + F.col("f_zone").isNull().cast("int") * 2
         + F.col("f_status").isNull().cast("int")
     )
-
-
-def _cube_counts(rows: DataFrame, extra: list[str]) -> DataFrame:
-    """Counts for every combination of applied/ignored filters, with its grouping id."""
-    sets = []
-    for gid in range(8):
-        sets.append([*extra] + [d for bit, d in zip((4, 2, 1), _DIMS) if not gid & bit])
-    grouped = rows.groupingSets(sets, *extra, *_DIMS)
-    gid_expr = F.grouping_id(*_DIMS) if not extra else F.grouping_id(*extra, *_DIMS)
-    return grouped.agg(F.count(F.lit(1)).alias("n"), gid_expr.alias("gid"))
-
-
-def _join_cube(searches: DataFrame, cube: DataFrame, keyword: bool) -> DataFrame:
-    cond = (
-        (F.col("s.gid_wanted") == F.col("c.gid"))
-        & F.col("s.f_category").eqNullSafe(F.col("c.category"))
-        & F.col("s.f_zone").eqNullSafe(F.col("c.zone_id"))
-        & F.col("s.f_status").eqNullSafe(F.col("c.status"))
+    return F.struct(
+        F.col("f_keyword").alias("kw"), ignored.alias("ignored"), F.col("f_category").alias("category"),
+        F.col("f_zone").alias("zone_id"), F.col("f_status").alias("status"),
     )
-    if keyword:
-        cond = cond & (F.col("s.f_keyword") == F.col("c.kw"))
-    return searches.alias("s").join(cube.alias("c"), cond, "left").select("s.*", F.col("c.n").alias("n"))
 
 
-def _plain_hits_by_scan(upper_desc: DataFrame, needles: list[str]) -> DataFrame:
-    """(needle, category, zone_id, status) for every description containing a needle.
+def keyword_matches(reports: DataFrame, keywords: DataFrame) -> DataFrame:
+    """(kw, category, zone_id, status) for each report whose description matches a keyword.
 
-    Each description is scanned once for all needles with an Aho-Corasick
-    automaton built per task from the bounded needle list.
+    ``keywords`` has distinct kw. A description that matches a keyword holds
+    the keyword's longest stretch without wildcards, and so the first
+    characters of that, its gram. Both sides meet on the gram, and only then
+    is the whole keyword matched. Keywords of wildcards alone have an empty
+    gram, which every description holds.
     """
-    schema = "needle string, category string, zone_id long, status string"
-
-    def scan(batches):
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for needle in needles:
-            automaton.add_word(needle, needle)
-        automaton.make_automaton()
-        for pdf in batches:
-            rows, found = [], []
-            for j, desc in enumerate(pdf["_ud"]):
-                if desc is None:
-                    continue
-                for needle in {hit for _, hit in automaton.iter(desc)}:
-                    rows.append(j)
-                    found.append(needle)
-            out = pdf.iloc[rows][_DIMS].reset_index(drop=True)
-            out.insert(0, "needle", found)
-            yield out
-
-    return upper_desc.mapInPandas(scan, schema)
-
-
-def _have_scanner() -> bool:
-    """Whether the Aho-Corasick scanner is installed; without it plain keywords use a JVM join."""
-    return importlib.util.find_spec("ahocorasick") is not None
-
-
-def keyword_matches(upper_desc: DataFrame, keywords: DataFrame, chunks: int | None = None) -> DataFrame:
-    """(kw, category, zone_id, status) for each report whose upper-cased description matches a keyword.
-
-    ``keywords`` has kw, needle (kw upper-cased) and wild (kw holds % or _).
-    Keywords are handled in chunks of at most ``KEYWORDS_PER_BROADCAST``,
-    so the list shipped to each task has a checked size. Plain keywords are
-    found by one scan per description; wildcard keywords use LIKE.
-    """
-    counts = keywords.agg(
-        F.count_if(~F.col("wild")).alias("plain"), F.count_if(F.col("wild")).alias("wild")
-    ).collect()[0]
-    parts = []
-    plain = keywords.where(~F.col("wild"))
-    n_plain = chunks or max(1, -(-counts["plain"] // KEYWORDS_PER_BROADCAST))
-    if counts["plain"]:
-        scan = _have_scanner()
-        for chunk in range(n_plain):
-            part = plain.where(F.pmod(F.xxhash64("needle"), F.lit(n_plain)) == F.lit(chunk))
-            if scan:
-                needles = sorted({r["needle"] for r in part.select("needle").distinct().collect()})
-                if not needles:
-                    continue
-                hits = _plain_hits_by_scan(upper_desc, needles)
-                parts.append(hits.join(F.broadcast(part.select("needle", "kw")), "needle").drop("needle"))
-            else:
-                cond = F.col("_ud").contains(F.col("needle"))
-                parts.append(upper_desc.join(F.broadcast(part.select("kw", "needle")), cond).select("kw", *_DIMS))
-    if counts["wild"]:
-        wild = keywords.where(F.col("wild")).withColumn("pattern", text.like_pattern(F.col("kw")))
-        n_wild = max(1, -(-counts["wild"] // KEYWORDS_PER_BROADCAST))
-        for chunk in range(n_wild):
-            part = wild.where(F.pmod(F.xxhash64("kw"), F.lit(n_wild)) == F.lit(chunk))
-            cond = F.like(F.col("_ud"), F.col("pattern"))
-            parts.append(upper_desc.join(F.broadcast(part.select("kw", "pattern")), cond).select("kw", *_DIMS))
-    if not parts:
-        return upper_desc.sparkSession.createDataFrame([], "kw string, category string, zone_id long, status string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-REQUESTED_KEYS_PER_BROADCAST = 200_000
-
-
-def _count_requested(searches: DataFrame, matched: DataFrame) -> DataFrame:
-    """Count keyword matches only for the filter combinations that searches ask for.
-
-    A keyword may match a large share of all reports, so expanding every
-    match into all eight filter combinations would multiply the largest
-    table in the job. Instead each match meets the distinct requested keys
-    of its keyword (an equi-join on the keyword, with the other filters as
-    conditions) and only those are counted. The requested keys are
-    broadcast when their count is within a bound; beyond it the join
-    shuffles, and adaptive execution splits skewed keywords.
-    """
-    keys = searches.select(F.col("f_keyword").alias("r_kw"), "f_category", "f_zone", "f_status").distinct()
-    n_keys = keys.count()
-    side = F.broadcast(keys) if n_keys <= REQUESTED_KEYS_PER_BROADCAST else keys
-    cond = (
-        (F.col("kw") == F.col("r_kw"))
-        & (F.col("f_category").isNull() | (F.col("category") == F.col("f_category")))
-        & (F.col("f_zone").isNull() | (F.col("zone_id") == F.col("f_zone")))
-        & (F.col("f_status").isNull() | (F.col("status") == F.col("f_status")))
+    upper = F.upper("kw")
+    stretches = F.transform(F.split(upper, "[%_]+"), lambda s: F.struct(F.char_length(s).alias("size"), s.alias("text")))
+    wanted = keywords.select(
+        "kw", upper.alias("_needle"), text.like_pattern(F.col("kw")).alias("_pattern"),
+        upper.rlike("[%_]").alias("_wild"), F.substring(F.array_max(stretches)["text"], 1, GRAM).alias("gram"),
     )
-    counts = (
-        matched.join(side, cond)
-        .groupBy("r_kw", "f_category", "f_zone", "f_status")
-        .agg(F.count(F.lit(1)).alias("n"))
+    sizes = sorted(r[0] for r in wanted.select(F.char_length("gram")).distinct().collect())  # GRAM + 1 rows at most
+    described = reports.select("report_id", *_DIMS, F.upper("description").alias("_text")).where("_text is not null")
+    # The lookahead finds grams that overlap.
+    grams = [F.regexp_extract_all("_text", F.lit(rf"(?s)(?=(.{{{size}}}))"), F.lit(1)) for size in sizes]
+    if not grams:
+        return described.select(F.lit(None).cast("string").alias("kw"), *_DIMS).limit(0)
+    hashed = F.pmod(F.xxhash64("gram"), F.lit(GRAM_HASHES)).alias("_hash")
+    used = F.broadcast(wanted.select(hashed).distinct())
+    held = (
+        described.withColumn("gram", F.explode(F.array_distinct(F.flatten(F.array(*grams)))))
+        .withColumn("_hash", hashed).join(used, "_hash", "left_semi").drop("_hash")
     )
-    on = (
-        (F.col("s.f_keyword") == F.col("c.r_kw"))
-        & F.col("s.f_category").eqNullSafe(F.col("c.f_category"))
-        & F.col("s.f_zone").eqNullSafe(F.col("c.f_zone"))
-        & F.col("s.f_status").eqNullSafe(F.col("c.f_status"))
-    )
-    return searches.alias("s").join(counts.alias("c"), on, "left").select("s.*", F.col("c.n").alias("n"))
+    matches = F.when(F.col("_wild"), F.like(F.col("_text"), F.col("_pattern"))).otherwise(F.contains("_text", "_needle"))
+    return salted_join(held, wanted, "gram", F.col("report_id")).where(matches).select("kw", *_DIMS)
 
 
-def answer_search_log(api_requests: DataFrame, incidents: DataFrame, keyword_chunks: int | None = None) -> DataFrame:
+def answer_search_log(api_requests: DataFrame, incidents: DataFrame) -> DataFrame:
     """Match total and page count of every logged incident search, answered in bulk.
 
-    Searches without a keyword are answered from one cube of report counts
-    over (category, zone, status), joined on the filters each search applies.
-    Keyword searches first match distinct keywords against descriptions
-    (keywords broadcast in chunks of bounded size), then use the same cube
-    per keyword. No search rescans the reports by itself.
+    Reports are counted once for each keyword, category, zone and status; the
+    counts are summed for every combination of filters, and each search looks
+    up its own. Searches without a keyword count all reports. No search scans
+    the reports by itself, and filters that many searches share are split
+    across tasks.
     """
-    searches = logged_searches(api_requests).withColumn("gid_wanted", _wanted_gid())
+    searches = logged_searches(api_requests).withColumn("filter", _search_filter())
     reports = distinct_reports(incidents.select("report_id", "category", "zone_id", "status", "description"))
-
-    plain = searches.where(F.col("f_keyword").isNull())
-    plain_cube = _cube_counts(reports.select(*_DIMS), [])
-    answered = _join_cube(plain, plain_cube, keyword=False)
-
-    with_kw = searches.where(F.col("f_keyword").isNotNull())
-    keywords = (
-        with_kw.select(F.col("f_keyword").alias("kw"))
-        .distinct()
-        .withColumn("needle", F.upper(F.col("kw")))
-        .withColumn("wild", F.col("kw").contains("%") | F.col("kw").contains("_"))
-    )
-    upper_desc = reports.select(*_DIMS, F.upper(F.col("description")).alias("_ud"))
-    matched = keyword_matches(upper_desc, keywords, keyword_chunks).select("kw", *_DIMS)
-    answered_kw = _count_requested(with_kw, matched)
-
-    out = answered.unionByName(answered_kw)
+    keywords = searches.select(F.col("f_keyword").alias("kw")).where("kw is not null").distinct()
+    every = distinct_reports(incidents.select("report_id", *_DIMS)).select(F.lit(None).cast("string").alias("kw"), *_DIMS)
+    matched = every.unionByName(keyword_matches(reports, keywords))
+    counts = _filter_counts(matched.groupBy("kw", *_DIMS).agg(F.count(F.lit(1)).alias("n")))
     total = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    return out.select(
+    return salted_join(searches, counts, "filter", F.col("request_id"), "left").select(
         "request_id",
         total.alias("total_count"),
         F.ceil(total / F.col("limit")).cast("bigint").alias("total_pages"),

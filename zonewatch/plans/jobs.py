@@ -10,6 +10,7 @@ session's shared checkpoint folder) and return their report lazily.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from zonewatch.operators.quota import request_quota as quota_job
 from zonewatch.session import scratch_location
 from zonewatch.sources import requests as rq
 from zonewatch.sources.export import write_json_column
-from zonewatch.sources.tables import STORED_TABLES, Tables, load_tables as load_job
+from zonewatch.sources.tables import KEYS, STORED_TABLES, Tables, load_tables as load_job, read_table
 
 # Standard parameters of the jobs.
 TREND_AS_OF = dt.datetime(2025, 6, 30, 18, 0, 0)
@@ -94,7 +95,8 @@ def analytics_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = TREN
     """The administrator's analytics page in one result: one row per figure.
 
     section is summary, category, zone or trend; item names the figure
-    (a count name, category, zone_id or day) and value is the count.
+    (a count name, category, zone_id or day) and value is the count. Zones
+    also have their area_name, safety_score and is_high_risk.
     """
     t = _t(spark, root)
     inc = t.incidents
@@ -108,12 +110,13 @@ def analytics_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = TREN
         F.lit("category").alias("section"), F.col("category").alias("item"), F.col("incident_count").alias("value")
     )
     per_zone = analytics.incidents_by_zone(inc, t.zones).select(
-        F.lit("zone").alias("section"), F.col("zone_id").cast("string").alias("item"), F.col("incident_count").alias("value")
+        F.lit("zone").alias("section"), F.col("zone_id").cast("string").alias("item"), F.col("incident_count").alias("value"),
+        "area_name", "safety_score", "is_high_risk",
     )
     trend = analytics.incident_trend(inc, as_of).select(
         F.lit("trend").alias("section"), F.col("day").alias("item"), F.col("incident_count").alias("value")
     )
-    return summary_rows.unionByName(cats).unionByName(per_zone).unionByName(trend)
+    return per_zone.unionByName(summary_rows.unionByName(cats).unionByName(trend), allowMissingColumns=True)
 
 
 # Scores ----------------------------------------------------------------------------
@@ -297,6 +300,16 @@ def calculate_routes(spark: SparkSession, root: str, out: str | None = None) ->
     return _ingest(spark, decisions, routes.ROUTE_COLUMNS, "routes", out)
 
 
+def refresh_route_cache(spark: SparkSession, root: str, as_of: dt.datetime = CARDS_AS_OF, out: str | None = None) -> DataFrame:
+    """Rate all stored and requested pairs anew; also writes the next version of routes."""
+    t = _t(spark, root)
+    out = out or scratch_location(spark, "refresh_route_cache")
+    _write(routes.refresh_routes(t.routes, t.trip_requests, t.zones, as_of), out, "changes")
+    written = spark.read.parquet(f"{out}/changes.parquet")
+    _write(written.select(*routes.ROUTE_COLUMNS), out, "routes")
+    return written
+
+
 def export_route_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
     docs = routes.export_route_documents(t.routes, t.zones)
@@ -445,6 +458,27 @@ def load_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return load_job(spark, root, out or scratch_location(spark, "load_tables"))
 
 
+def load_clean_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the six tables without rows that break a declared rule or lack a parent; returns the refused rows.
+
+    Writes the accepted rows as ``<table>.parquet`` and the refused ones, with
+    all their columns and the reason, as ``refused_<table>.parquet``.
+    """
+    t = _t(spark, root)
+    out = out or scratch_location(spark, "load_clean_tables")
+    accepted: dict[str, DataFrame] = {}
+    refused = []
+    for name in STORED_TABLES:  # parents come before their children
+        _write(quality.judge_rows(getattr(t, name), name, accepted), out, f"judged_{name}")
+        judged = spark.read.parquet(f"{out}/judged_{name}.parquet")
+        _write(judged.where("reason is null").drop("reason"), out, name)
+        _write(judged.where("reason is not null"), out, f"refused_{name}")
+        accepted[name] = read_table(spark, out, name)
+        listed = spark.read.parquet(f"{out}/refused_{name}.parquet")
+        refused.append(listed.select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("key"), "reason"))
+    return reduce(DataFrame.unionByName, refused)
+
+
 # Request quota ---------------------------------------------------------------------
 
 
