@@ -21,18 +21,19 @@ def test_cycle_steps_are_consistent(spark, data_dir, scratch):
     decisions = read(1, "ingest", "incident_decisions")
     accepted = decisions.where(F.col("outcome") == "accepted").count()
     assert report[(1, "incidents_added")] == accepted
-    final = read(2, "changes", "incidents")
+    after = Tables(spark, f"{scratch}/tables")
+    final = after.incidents
     before = t.incidents.select("report_id").distinct().count()
     assert final.select("report_id").distinct().count() == before + accepted
 
-    users = read(2, "changes", "users")
+    users = after.users
     registered = read(1, "ingest", "users_added")
     erased = t.users.unionByName(registered).select("user_id").join(users.select("user_id"), "user_id", "left_anti")
-    for child in (read(2, "changes", "contacts"), final):
+    for child in (after.contacts, final):
         assert child.join(erased, "user_id", "left_semi").count() == 0
     tables = {
-        "users": users, "zones": read(3, "zones", "zones"), "incidents": final,
-        "contacts": read(2, "changes", "contacts"), "alerts": t.alerts, "routes": t.routes,
+        "users": users, "zones": after.zones, "incidents": final,
+        "contacts": after.contacts, "alerts": after.alerts, "routes": after.routes,
     }
     orphans = quality.find_orphans(tables).where(F.col("child_table") == "contacts")
     assert orphans.join(erased.select(F.col("user_id").alias("fk_value")), "fk_value", "left_semi").count() == 0
@@ -40,3 +41,14 @@ def test_cycle_steps_are_consistent(spark, data_dir, scratch):
     feed = read(4, "feeds", "incident_feed")
     assert feed.where((F.col("is_anon") == 1) & (F.col("reporter_name") != "Anonymous User")).count() == 0
     assert report[(4, "incident_summary")] == 1
+
+    # The next night starts from what this one left.
+    night = {
+        (r["step"], r["output"]): r["rows"]
+        for r in daily_batch_cycle(spark, f"{scratch}/tables", day, f"{scratch}/next", log_root=root).collect()
+    }
+    assert night[(1, "incidents_added")] == accepted
+    again = Tables(spark, f"{scratch}/next/tables")
+    assert again.incidents.select("report_id").distinct().count() == before + 2 * accepted
+    assert again.alerts.count() == after.alerts.count() + night[(1, "alerts_added")]
+    assert night[(1, "users_added")] <= report[(1, "users_added")]

@@ -17,8 +17,8 @@ READ_ONLY = [
     "parse_submissions", "validate_registrations", "check_constraints", "find_orphans", "duplicate_user_emails",
     "anon_reports_with_user", "request_quota",
 ]
-# Jobs whose sequential or scanning step runs in Python workers, batch-wise.
-PANDAS_ALLOWED = {"request_quota", "answer_search_log"}
+# Jobs whose sequential step runs in Python workers, batch-wise.
+PANDAS_ALLOWED = {"request_quota"}
 
 
 def _plan(spark, data_dir, name) -> str:
@@ -48,3 +48,8 @@ def test_feed_reads_the_reports_once(spark, data_dir):
     assert len([s for s in scans if "description" in s]) == 1
     # Finding busy zones reads their column alone.
     assert all(s.endswith("ReadSchema: struct<zone_id:bigint>") for s in scans if "description" not in s)
+
+
+def test_the_search_log_has_no_nested_loops(spark, data_dir):
+    # Finding busy keys crosses their counts with one row, the total.
+    assert "BroadcastNestedLoopJoin" not in _plan(spark, data_dir, "answer_search_log").replace("BroadcastNestedLoopJoin BuildRight, Cross", "")

@@ -32,6 +32,11 @@ def leading_int(text: Column) -> Column:
     return F.when(digits != F.lit(""), F.coalesce(digits.try_cast("bigint"), nearest))
 
 
+def whole_int(text: Column) -> Column:
+    """The integer that a text consists of, else NULL (``"12x"``); one beyond 64 bits becomes the nearest that fits."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), leading_int(text))
+
+
 def leading_int_py(text: str | None) -> int | None:
     """The same rule for a parameter given on the driver."""
     if text is None:

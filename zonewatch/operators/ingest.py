@@ -94,8 +94,8 @@ def validate_incident_submissions(subs: DataFrame, zones: DataFrame) -> DataFram
     known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
     joined = parsed.join(known, "zone_id", "left")
     reason = (
-        F.when(F.col("_caller").isNull(), F.lit("unauthenticated"))
-        .when(F.col("status") != F.lit("ok"), F.lit("malformed"))
+        F.when(F.col("status") != F.lit("ok"), F.lit("malformed"))
+        .when(F.col("_caller").isNull(), F.lit("unauthenticated"))
         .when(F.col("_missing"), F.lit("missing_field"))
         .when(~F.coalesce(F.col("category").isin(*text.CATEGORIES), F.lit(False)), F.lit("invalid_value"))
         .when(F.col("zone_id").isNull(), F.lit("invalid_value"))

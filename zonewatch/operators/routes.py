@@ -159,8 +159,8 @@ def calculate_routes(api_requests: DataFrame, zones: DataFrame, routes: DataFram
         "status",
         rq.is_falsy(s_raw).alias("_s_missing"),
         rq.is_falsy(e_raw).alias("_e_missing"),
-        text.leading_int(s_id).alias("start_zone"),
-        text.leading_int(e_id).alias("end_zone"),
+        text.whole_int(s_id).alias("start_zone"),
+        text.whole_int(e_id).alias("end_zone"),
     )
     z = zones.select("zone_id", "safety_score")
     joined = parsed.join(

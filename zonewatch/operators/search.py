@@ -81,7 +81,8 @@ def search_incidents(incidents: DataFrame, request: SearchRequest) -> DataFrame:
 
 
 def search_order(sort: str | None) -> list[Column]:
-    """Result order: 'upvotes', 'oldest' or anything else as latest; NULL is the largest value."""
+    """Result order: 'upvotes', 'oldest' (in any case) or anything else as latest; NULL is the largest value."""
+    sort = (sort or "").lower()
     created_desc = F.col("created_at").desc_nulls_first()
     if sort == "upvotes":
         keys = [F.col("upvotes").desc_nulls_first(), created_desc]

@@ -3,7 +3,7 @@ WITH sub AS (
   SELECT DISTINCT request_id, received_at, TRY_CAST(regexp_extract(split_part(path, '?', 1), '^/api/admin/users/([0-9]+)/role$', 1) AS BIGINT) AS target, body,
          CASE WHEN strlen(body) > 10240 THEN 'too_large'
               WHEN lower(coalesce(content_type, '')) LIKE 'application/json%'
-                   AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
+                   AND body IS NOT NULL AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
               ELSE 'ok' END AS status,
          lower(coalesce(content_type, '')) LIKE 'application/json%' AS is_json,
          lower(coalesce(content_type, '')) LIKE 'application/x-www-form-urlencoded%' AS is_form

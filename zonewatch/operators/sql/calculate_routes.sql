@@ -3,7 +3,7 @@ WITH sub AS (
   SELECT DISTINCT request_id, received_at, user_id, body,
          CASE WHEN strlen(body) > 10240 THEN 'too_large'
               WHEN lower(coalesce(content_type, '')) LIKE 'application/json%'
-                   AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
+                   AND body IS NOT NULL AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
               ELSE 'ok' END AS status,
          lower(coalesce(content_type, '')) LIKE 'application/json%' AS is_json,
          lower(coalesce(content_type, '')) LIKE 'application/x-www-form-urlencoded%' AS is_form
@@ -17,7 +17,7 @@ f AS (
 v AS (
   SELECT request_id, received_at, status,
          (raw_start_zone IS NULL OR raw_start_zone IN ('null', 'false', '""') OR (raw_start_zone NOT LIKE '"%' AND TRY_CAST(raw_start_zone AS DOUBLE) = 0)) OR (raw_end_zone IS NULL OR raw_end_zone IN ('null', 'false', '""') OR (raw_end_zone NOT LIKE '"%' AND TRY_CAST(raw_end_zone AS DOUBLE) = 0)) AS missing,
-         TRY_CAST(nullif(regexp_extract(CASE WHEN raw_start_zone LIKE '"%' THEN json_extract_string(raw_start_zone, '$') ELSE raw_start_zone END, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS sz, TRY_CAST(nullif(regexp_extract(CASE WHEN raw_end_zone LIKE '"%' THEN json_extract_string(raw_end_zone, '$') ELSE raw_end_zone END, '^\s*([+-]?[0-9]+)', 1), '') AS BIGINT) AS ez
+         TRY_CAST(nullif(regexp_extract(CASE WHEN raw_start_zone LIKE '"%' THEN json_extract_string(raw_start_zone, '$') ELSE raw_start_zone END, '\A([+-]?[0-9]+)\z', 1), '') AS BIGINT) AS sz, TRY_CAST(nullif(regexp_extract(CASE WHEN raw_end_zone LIKE '"%' THEN json_extract_string(raw_end_zone, '$') ELSE raw_end_zone END, '\A([+-]?[0-9]+)\z', 1), '') AS BIGINT) AS ez
   FROM f),
 d AS (
   SELECT v.*, s.safety_score AS ss, e.safety_score AS es,

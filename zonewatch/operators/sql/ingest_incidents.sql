@@ -3,7 +3,7 @@ WITH sub AS (
   SELECT DISTINCT request_id, received_at, user_id, body,
          CASE WHEN strlen(body) > 10240 THEN 'too_large'
               WHEN lower(coalesce(content_type, '')) LIKE 'application/json%'
-                   AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
+                   AND body IS NOT NULL AND NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'malformed'
               ELSE 'ok' END AS status,
          lower(coalesce(content_type, '')) LIKE 'application/json%' AS is_json,
          lower(coalesce(content_type, '')) LIKE 'application/x-www-form-urlencoded%' AS is_form
@@ -26,8 +26,8 @@ v AS (
   FROM f),
 d AS (
   SELECT v.*,
-         CASE WHEN caller IS NULL THEN 'unauthenticated'
-              WHEN status <> 'ok' THEN 'malformed'
+         CASE WHEN status <> 'ok' THEN 'malformed'
+              WHEN caller IS NULL THEN 'unauthenticated'
               WHEN missing THEN 'missing_field'
               WHEN NOT coalesce(category IN ('THEFT', 'HARASSMENT', 'ACCIDENT', 'ROAD_HAZARD', 'SUSPICIOUS', 'WATERLOGGING', 'OTHER'), false) THEN 'invalid_value'
               WHEN zone_id IS NULL THEN 'invalid_value'

@@ -17,8 +17,9 @@ produced:
    administrator dashboards and the report summary, from the final
    versions.
 
-Everything lands under ``out``. The result has one row per written output:
-step number, step, output name and row count.
+Everything lands under ``out``. The next versions of all six tables are in
+``out/tables``, from which the next night starts. The result has one row per
+written output: step number, step, output name and row count.
 """
 
 from __future__ import annotations
@@ -48,7 +49,13 @@ class _Outputs:
         self.written: list[tuple[int, str, str, str]] = []
 
     def save(self, step: int, name: str, output: str, df: DataFrame) -> DataFrame:
-        path = f"{self.out}/{step}_{name}/{output}"
+        return self._write(step, name, output, df, f"{self.out}/{step}_{name}/{output}")
+
+    def save_table(self, step: int, name: str, table: str, df: DataFrame) -> DataFrame:
+        """Write a table's next version."""
+        return self._write(step, name, table, df, table_path(f"{self.out}/tables", table))
+
+    def _write(self, step: int, name: str, output: str, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
         self.written.append((step, name, output, path))
         return self.spark.read.parquet(path)
@@ -72,12 +79,17 @@ def _with_appended(spark: SparkSession, root: str, table: str, added_path: str)
 
 
 def daily_batch_cycle(
-    spark: SparkSession, root: str, day: dt.date | None = None, out: str | None = None
+    spark: SparkSession, root: str, day: dt.date | None = None, out: str | None = None, log_root: str | None = None
 ) -> DataFrame:
+    """Run one night for ``day``, by default the last one in the request log.
+
+    ``log_root`` is the folder with the request log, by default ``root``.
+    """
     t = Tables(spark, root)
     out = out or scratch_location(spark, "daily_batch_cycle")
-    day = day or latest_day(t.api_requests)
-    log = t.api_requests.where(F.to_date("received_at") == F.lit(day))
+    requests = Tables(spark, log_root or root).api_requests
+    day = day or latest_day(requests)
+    log = requests.where(F.to_date("received_at") == F.lit(day))
     o = _Outputs(spark, out)
 
     # 1. Ingest. Alerts may name reports accepted moments before.
@@ -100,21 +112,23 @@ def daily_batch_cycle(
 
     decisions = o.save(1, "ingest", "route_decisions", routes.calculate_routes(log, t.zones, t.routes))
     o.save(1, "ingest", "routes_added", ingest.accepted_rows(decisions, routes.ROUTE_COLUMNS))
+    o.save_table(1, "ingest", "alerts", alerts)
+    o.save_table(1, "ingest", "routes", _with_appended(spark, root, "routes", f"{out}/1_ingest/routes_added"))
 
     # 2. Changes: one rewrite per touched table.
     _, voted, _ = changes.apply_upvotes(incidents, log)
     _, with_roles, _ = changes.apply_role_changes(users, log)
     kept_contacts = changes.delete_contacts(contacts, log)
     _, next_users, next_contacts, next_incidents = changes.erase_users(with_roles, kept_contacts, voted, log)
-    incidents = o.save(2, "changes", "incidents", next_incidents)
-    users = o.save(2, "changes", "users", next_users)
-    o.save(2, "changes", "contacts", next_contacts)
+    incidents = o.save_table(2, "changes", "incidents", next_incidents)
+    users = o.save_table(2, "changes", "users", next_users)
+    o.save_table(2, "changes", "contacts", next_contacts)
 
     # 3. Zones.
     touched = scores.refresh_touched_scores(t.zones, incidents, new_reports)
     requested = rescoring_requests(log).where(F.col("zone_id").isNotNull())
     _, next_zones = scores.recalculate_zone_scores(scores.apply_zone_values(t.zones, touched), incidents, requested)
-    zones = o.save(3, "zones", "zones", next_zones)
+    zones = o.save_table(3, "zones", "zones", next_zones)
 
     # 4. Feeds and dashboards.
     o.save(4, "feeds", "incident_feed", feeds.incident_feed(incidents, zones, users))

@@ -10,6 +10,7 @@ session's shared checkpoint folder) and return their report lazily.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,8 @@ CARDS_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 REFRESH_CUTOFF = dt.datetime(2025, 6, 1, 0, 0, 0)
 CENTRAL_ZONES = list(range(1, 21)) + [-1]
 STANDARD_SEARCH = search.SearchRequest(category="theft", zone_id=None, status="bogus", keyword=" road_closed ")
-STANDARD_PAGE = search.SearchRequest(
-    category="theft", zone_id=None, status="bogus", keyword=" road_closed ", sort="upvotes", page="2", limit="25"
-)
+STANDARD_PAGE = search.SearchRequest(category="theft", sort="upvotes", page="2", limit="25")
+STANDARD_TOTALS = replace(STANDARD_SEARCH, page="2", limit="25")
 ZONE_KEYWORD = "bazar"
 
 
@@ -267,7 +267,7 @@ def search_page(spark: SparkSession, root: str, request: search.SearchRequest =
     return search.search_page(t.incidents, t.zones, t.users, request)
 
 
-def search_totals(spark: SparkSession, root: str, request: search.SearchRequest = STANDARD_PAGE) -> DataFrame:
+def search_totals(spark: SparkSession, root: str, request: search.SearchRequest = STANDARD_TOTALS) -> DataFrame:
     return search.search_totals(_t(spark, root).incidents, request)
 
 

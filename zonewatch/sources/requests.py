@@ -117,7 +117,7 @@ def with_fields(requests: DataFrame) -> DataFrame:
     """Add ``status`` and ``fields`` to requests that carry ``body`` and ``content_type``.
 
     status is ``too_large`` above 10,240 UTF-8 bytes, ``malformed`` when a
-    JSON request's body is not one JSON object, else ``ok``. fields maps
+    JSON request has a body that is not one JSON object, else ``ok``. fields maps
     each top-level field to its value as compact JSON text (a repeated field
     keeps its last value); form-encoded values become JSON strings; a NULL
     body or another content type gives an empty map; NULL unless ok.
@@ -140,7 +140,7 @@ def with_fields(requests: DataFrame) -> DataFrame:
     staged = staged.withColumn(
         "status",
         F.when(F.octet_length(F.col("body")) > F.lit(MAX_BODY_BYTES), F.lit("too_large"))
-        .when(F.col("_is_json") & ~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
+        .when(F.col("_is_json") & F.col("body").isNotNull() & ~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
         .otherwise(F.lit("ok")),
     )
     empty = F.array().cast(_EMPTY_ENTRIES)
