@@ -4,18 +4,21 @@ Pages of a host are filled from a template. Its tags occur equally often on
 each page, so they share an occurrence vector; tags that came with a page's
 content do not. Tags with one vector form an equivalence class:
 
-1. A page is read as a sequence of text blocks, each with its place: the path
-   of open elements above it, with their class, id and role.
+1. A page is read as a sequence of elements and text blocks. An element's place
+   is the path of open elements down to it, with their class, id and role.
 2. For each host, every place is counted page by page. A hash of page and
    count, summed over pages, stands for the place's occurrence vector, so no
    vector or page list is ever gathered. Places with equal sums form a class.
    A class with enough pages and tokens, each of them once a page, is valid.
-3. The valid classes are nested by their paths into the host's template. A
-   block belongs to the innermost template element above it, its slot.
-4. A slot holds boilerplate if its element or one above it is named as such
-   (navigation, footer, advert, comments and the like), if it holds only
-   links, or if most pages of the host have the same text there. The other
-   slots hold the article. If a page marks its article, only that is taken.
+3. The valid classes are nested by their paths into the host's template. The
+   text under an element of it, down to the next such element, fills a slot.
+4. A slot holds the article if most of its text, over all pages of the host,
+   lies in elements named so, and boilerplate if it lies in navigation, adverts,
+   comments and the like, or in lists of links. An unnamed slot holds
+   boilerplate if most pages have the same text there.
+5. Each page's article slots are extracted. Within them, only what the page
+   itself names as boilerplate is left out. A host with too few pages for a
+   template, and a page whose article lies outside of it, go by names alone.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,6 +50,12 @@ BOILERPLATE_NAMES = re.compile(
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|main|articlebody|post-?(?:body|content|text)|entry-?(?:content|text)|article-?(?:body|content|text)|story-?(?:body|text)|main-?(?:content|text)|content|post|entry|story)(?:$|[^a-z])")
 #: A template token must be on so many pages of its host, and a text that repeats on so many of them is boilerplate.
 LEAST_PAGES, REPEATED = 4, 0.5
+#: Tokens of a valid class, at least.
+LEAST_TOKENS = 2
+#: Places on a smaller part of a host's pages don't count for its template, which bounds the template's size.
+LEAST_SHARE = 0.01
+#: Elements nested deeper share the place of the one above them.
+DEEPEST = 100
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>", re.S)
 _NAMES = re.compile(r"""\b(class|id|role|hidden|aria-hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
@@ -53,8 +63,11 @@ _RAW_TEXT = {n: re.compile(rf"</{n}\b[^>]*>?", re.I) for n in ("script", "style"
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def blocks(page: str) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order: place, text, and role (1 in a marked article, -1 in boilerplate, else 0)."""
+def blocks(page: str, elements: Counter[str] | None = None) -> list[tuple[str, str, int]]:
+    """The text blocks of a page in order: place, text, and role (1 in a marked article, -1 in boilerplate, else 0).
+
+    The places of all elements are counted in ``elements``.
+    """
     found: list[tuple[str, str, int]] = []
     open_: list[tuple[str, str, int]] = [("", "", 0)]  # name, path and role
     text: list[str] = []
@@ -102,8 +115,11 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             if open_[-1][0] == "p":  # a block element ends an open paragraph
                 open_.pop()
             names = " ".join(a or b or c for k, a, b, c in _NAMES.findall(tag[3]) if "hidden" not in k.lower()).lower()
-            own = name + ("." + re.sub(r"\d+", "0", names) if names else "")
-            open_.append((name, f"{open_[-1][1]}/{own}", _role(name, names, tag[3], open_[-1][2])))
+            own = name + ("." + re.sub(r"[\d/]+", "0", names) if names else "")
+            place = f"{open_[-1][1]}/{own}" if len(open_) <= DEEPEST else open_[-1][1]
+            open_.append((name, place, _role(name, names, tag[3], open_[-1][2])))
+            if elements is not None:
+                elements[place] += 1
     end_block()
     return found
 
@@ -132,43 +148,96 @@ def _filling(place: str, text: str) -> int:
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page, its places outside of marked articles and boilerplate, with their number of blocks and filling."""
+    """For each page its places, with their number, length of text, how much more of it is article than boilerplate, and filling."""
     for batch in batches:
         rows = []
         for i, page in enumerate(batch.column("html").to_pylist()):
-            texts: dict[str, list[str]] = {}
-            for place, text, role in blocks(page or ""):
-                if not role:
-                    texts.setdefault(place, []).append(text)
-            rows += [(i, place, len(own), _filling(place, own[0])) for place, own in texts.items()]
-        i, place, n, filling = zip(*rows) if rows else ((), (), (), ())
+            elements: Counter[str] = Counter({"": 1})
+            size: Counter[str] = Counter()
+            named: Counter[str] = Counter()
+            fillings: dict[str, int] = {}
+            for place, text, role in blocks(page or "", elements):
+                size[place] += len(text)
+                named[place] += role * len(text)
+                if not role and place not in fillings:
+                    fillings[place] = _filling(place, text)
+            rows += [(i, place, n, size[place], named[place], fillings.get(place)) for place, n in elements.items()]
+        i, place, *numbers = zip(*rows) if rows else [()] * 6
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c).take(pa.array(i, pa.int64())) for c in ("host", "page_id")), pa.array(place, pa.string()), pa.array(n, pa.int64()), pa.array(filling, pa.int64())],
-            ["host", "page_id", "place", "n", "filling"],
+            [
+                *(batch.column(c).take(pa.array(i, pa.int64())) for c in ("host", "page_id")), pa.array(place, pa.string()),
+                *(pa.array(x, pa.int64()) for x in numbers),
+            ],
+            ["host", "page_id", "place", "n", "size", "named", "filling"],
         )
 
 
 def find_templates(pages: DataFrame) -> DataFrame:
-    """The constant slots of each host's template: host, and repeated, the hashes of place and text that most pages share.
+    """The template of each host with enough pages, as its slots.
 
-    ``pages`` has host, page_id and html.
+    ``pages`` has host, page_id and html. Returns host, article and other (the
+    places of template elements whose slots hold the article, or do not) and
+    repeated (hashes of place and text that most pages share).
     """
     kind = pages.schema["page_id"].dataType.simpleString()
-    tokens = pages.mapInArrow(_tokens, f"host string, page_id {kind}, place string, n long, filling long").select(
-        "host", "place", F.xxhash64("page_id", "n").alias("occurs"), (F.col("n") == 1).alias("once"), "filling"
-    )
+    tokens = pages.mapInArrow(_tokens, f"host string, page_id {kind}, place string, n long, size long, named long, filling long")
     # The count of a text in a place is small next to the pages, and is summed before the shuffle.
     fillings = tokens.groupBy("host", "place", "filling").agg(
-        F.count("*").alias("n"), F.sum(F.shiftright("occurs", 34)).alias("vector"), F.min("once").alias("once")
+        F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("page_id", "n"), 34)).alias("vector"),
+        F.min(F.col("n") == 1).alias("once"), F.sum("size").alias("size"), F.sum("named").alias("named"),
     )
-    most = F.max(F.struct("n", "filling"))
+    known = F.when(F.col("filling").isNotNull(), F.struct("n", "filling"))
     places = fillings.groupBy("host", "place").agg(
-        F.sum("n").alias("pages"), F.sum("vector").alias("vector"), F.min("once").alias("once"), most.alias("most")
-    ).where(F.col("once") & (F.col("pages") >= LEAST_PAGES))
-    constant = F.when(F.col("most.n") > REPEATED * F.col("pages"), F.col("most.filling"))
+        F.sum("n").alias("pages"), F.sum("vector").alias("vector"), F.min("once").alias("once"),
+        F.sum("size").alias("size"), F.sum("named").alias("named"), F.max(known).alias("most"),
+    ).where(F.col("pages") >= LEAST_PAGES)
+    constant = F.when(F.col("once") & (F.col("most.n") > REPEATED * F.col("pages")), F.col("most.filling")).alias("repeated")
     # An equivalence class: the places of a host with one occurrence vector.
-    classes = places.groupBy("host", "vector", "pages").agg(F.collect_set(constant).alias("repeated"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("repeated")).alias("repeated")).where(F.size("repeated") > 0)
+    classes = places.groupBy("host", "vector", "pages", "once").agg(F.collect_list(F.struct("place", "size", "named", constant)).alias("tokens"))
+    valid = (F.col("once") & (F.size("tokens") >= LEAST_TOKENS)).alias("valid")
+    # Every page has its root, so that class has the host's number of pages.
+    hosts = classes.groupBy("host").agg(F.max("pages").alias("all_pages"))
+    frequent = classes.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+    return frequent.groupBy("host").agg(F.collect_list(F.struct(valid, "tokens")).alias("classes")).mapInArrow(
+        _nest, "host string, article array<string>, other array<string>, repeated array<long>"
+    )
+
+
+def _nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nest the valid classes of each host into its template and tell what the slots hold."""
+    for batch in batches:
+        found = [slots(classes) for classes in batch.column("classes").to_pylist()]
+        article, other, repeated = zip(*found) if found else ((), (), ())
+        names = pa.list_(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("host"), pa.array(article, names), pa.array(other, names), pa.array(repeated, pa.list_(pa.int64()))],
+            ["host", "article", "other", "repeated"],
+        )
+
+
+def slots(classes: list[dict]) -> tuple[list[str], list[str], list[int]]:
+    """The template elements whose slots hold the article, those of all other slots, and the texts that repeat."""
+    template = {t["place"] for c in classes if c["valid"] for t in c["tokens"]}
+    size: Counter[str] = Counter()
+    named: Counter[str] = Counter()
+    repeated = []
+    for token in (t for c in classes for t in c["tokens"]):
+        slot = innermost(token["place"], template)
+        size[slot] += token["size"]
+        named[slot] += token["named"]
+        if token["repeated"] is not None:
+            repeated.append(token["repeated"])
+    # An element without text of its own is no slot: what a rare page has there belongs to the slot around it.
+    filled = {place for place in template if size[place]}
+    article = {place for place in filled if 2 * named[place] > size[place]}
+    return sorted(article), sorted(filled - article), repeated
+
+
+def innermost(place: str, template: set[str]) -> str:
+    """The template element that a place lies in; the page itself if there is none."""
+    while place and place not in template:
+        place = place.rpartition("/")[0]
+    return place
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -183,21 +252,30 @@ def extract_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"))
     templates = stored(find_templates(rows), "templates")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(templates, "host", "left").select("page_id", "url", "html", "repeated").mapInArrow(
+    return rows.join(templates, "host", "left").select("page_id", "url", "html", "article", "other", "repeated").mapInArrow(
         _main_text, f"page_id {kind}, url string, text string, n_chars long"
     )
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, repeated in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist()):
-            own, constant = blocks(page or ""), set(repeated or ())
-            marked = any(role == 1 for _, _, role in own)
-            texts.append(" ".join(
-                text for place, text, role in own if role == 1 or not (marked or role or constant and _filling(place, text) in constant)
-            ))
+        texts = [
+            fill(page or "", set(article or ()), set(other or ()), set(repeated or ()))
+            for page, article, other, repeated in zip(*(batch.column(c).to_pylist() for c in ("html", "article", "other", "repeated")))
+        ]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(list(map(len, texts)), pa.int64())],
             ["page_id", "url", "text", "n_chars"],
         )
+
+
+def fill(page: str, article: set[str], other: set[str], repeated: set[int]) -> str:
+    """What a page has in the article slots of its template, or, if it has nothing there, in what it names its article."""
+    own = [block for block in blocks(page) if block[2] >= 0]
+    template = article | other
+    found = [text for place, text, _ in own if innermost(place, template) in article]
+    if not found:
+        found = [text for _, text, role in own if role]
+    if not found:
+        found = [text for place, text, _ in own if not repeated or _filling(place, text) not in repeated]
+    return " ".join(found)
