@@ -180,9 +180,9 @@ def find_templates(pages: DataFrame) -> DataFrame:
     repeated (hashes of place and text that most pages share).
     """
     kind = pages.schema["page_id"].dataType.simpleString()
-    tokens = pages.mapInArrow(_tokens, f"host string, page_id {kind}, place string, n long, size long, named long, filling long")
+    found = pages.mapInArrow(_tokens, f"host string, page_id {kind}, place string, n long, size long, named long, filling long")
     # The count of a text in a place is small next to the pages, and is summed before the shuffle.
-    fillings = tokens.groupBy("host", "place", "filling").agg(
+    fillings = found.groupBy("host", "place", "filling").agg(
         F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("page_id", "n"), 34)).alias("vector"),
         F.min(F.col("n") == 1).alias("once"), F.sum("size").alias("size"), F.sum("named").alias("named"),
     )
@@ -193,7 +193,8 @@ def find_templates(pages: DataFrame) -> DataFrame:
     ).where(F.col("pages") >= LEAST_PAGES)
     constant = F.when(F.col("once") & (F.col("most.n") > REPEATED * F.col("pages")), F.col("most.filling")).alias("repeated")
     # An equivalence class: the places of a host with one occurrence vector.
-    classes = places.groupBy("host", "vector", "pages", "once").agg(F.collect_list(F.struct("place", "size", "named", constant)).alias("tokens"))
+    tokens = F.collect_list(F.struct("place", "size", "named", constant)).alias("tokens")
+    classes = stored(places.groupBy("host", "vector", "pages", "once").agg(tokens), "classes")
     valid = (F.col("once") & (F.size("tokens") >= LEAST_TOKENS)).alias("valid")
     # Every page has its root, so that class has the host's number of pages.
     hosts = classes.groupBy("host").agg(F.max("pages").alias("all_pages"))
