@@ -171,3 +171,27 @@ def test_late_request_joins_the_open_window(spark, scratch):
     got = streams.stream_request_quota(spark, scratch, out=f"{scratch}/q", source=source, max_files_per_trigger=1)
     out = {r["request_id"]: (r["window_start"].minute, r["position"]) for r in got.collect()}
     assert out == {1: (0, 1), 2: (40, 1), 3: (40, 2), 4: (40, 3), 5: (10, 1)}
+
+
+def test_a_batch_of_one_address_touches_only_its_part_of_the_quota_state(spark, scratch):
+    import datetime as dt
+
+    from zonewatch.sources.tables import SCHEMAS
+
+    def req(rid, minute, ip):
+        return (rid, dt.datetime(2025, 1, 1, 10) + dt.timedelta(minutes=minute), ip, None, "POST", "/api/auth/login", None, None)
+
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    files = [
+        [*(req(k, 0, f"198.51.100.{k}") for k in range(100)), req(100, 20, "203.0.113.1")],
+        [req(101, 40, "203.0.113.1")],
+        [req(102, 41, "203.0.113.1"), req(103, 60, "203.0.113.1")],
+    ]
+    for k, rows in enumerate(files):
+        _write_one(spark, spark.createDataFrame(rows, SCHEMAS["api_requests"]), source, f"api_requests-{k:03d}", k)
+    got = streams.stream_request_quota(spark, scratch, out=f"{scratch}/q", source=source, max_files_per_trigger=1)
+    places = {r["request_id"]: r["position"] for r in got.where("ip = '203.0.113.1'").collect()}
+    assert places == {100: 1, 101: 1, 102: 2, 103: 1}
+    buckets = [len([b for b in os.listdir(f"{scratch}/q/open/batch_id={n}") if b.startswith("bucket=")]) for n in range(3)]
+    assert buckets[0] > 20 and buckets[1:] == [1, 1]

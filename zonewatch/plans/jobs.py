@@ -413,7 +413,7 @@ def delete_contacts(spark: SparkSession, root: str, out: str | None = None) -> D
     remaining = changes.delete_contacts(t.contacts, t.api_requests)
     out = out or scratch_location(spark, "delete_contacts")
     _write(remaining, out, "contacts")
-    return remaining
+    return spark.read.parquet(f"{out}/contacts.parquet")
 
 
 def erase_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ lateness bound past them; until then they wait in a pending table. A
 request that arrives more than the bound behind that latest time is decided
 on arrival and joins its address's open window.
 
-State lives in small tables written per micro-batch under
-``state/batch_id=<id>``: each address's open window (start and count), the
-pending requests, and the latest time seen. Batch N reads only batch N-1's
-state and overwrites its own folders, so a replayed batch writes the same
-rows. Open windows re-enter the placement as one leading pseudo-request at
+State lives in tables written per micro-batch in folders ``batch_id=<id>``: the
+open window of each address (start and count), the pending requests, and the
+latest time seen. Addresses are dealt into buckets by their hash. A batch reads
+and writes the open windows of only those buckets that hold an address it
+decides on; ``versions`` names the batch that wrote each bucket last. Batch N
+reads only what earlier batches wrote and overwrites its own folders, so a
+replayed batch writes the same rows. Open windows re-enter the placement as one leading pseudo-request at
 the window's start, so the chunked placement of the batch job decides the
 rest unchanged. When the stream stops, pending requests are decided by a
 flush that is recomputed on every run, so a restart that brings more
@@ -22,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonewatch.operators.quota import CHUNK, LIMIT, WINDOW, from_micros, micros_since_epoch, place
@@ -30,6 +32,9 @@ from zonewatch.operators.quota import CHUNK, LIMIT, WINDOW, from_micros, micros_
 _OPEN = "ip string, s long, n long"
 _PENDING = "request_id long, ip string, t long"
 _SEEN = "max_t long"
+_VERSIONS = "bucket int, version long"
+#: Parts of the open windows; a batch touches those of its addresses.
+BUCKETS = 64
 
 
 def auth_stream(api_requests: DataFrame) -> DataFrame:
@@ -49,6 +54,19 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("ip"), F.lit(BUCKETS)).cast("int")
+
+
+def _open_windows(spark: SparkSession, out_dir: str, batch_id: int, addresses: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The open windows after a batch in the buckets of ``addresses``, and the version of every bucket."""
+    versions = {r.bucket: r.version for r in _read(spark, f"{out_dir}/versions/batch_id={batch_id}", _VERSIONS).collect()}
+    touched = [r.bucket for r in addresses.select(_bucket().alias("bucket")).distinct().collect()]
+    paths = [f"{out_dir}/open/batch_id={versions[b]}/bucket={b}" for b in sorted(touched) if b in versions]
+    found = spark.read.schema(_OPEN).parquet(*paths) if paths else spark.createDataFrame([], _OPEN)
+    return found, versions
+
+
 def decide(
     candidates: DataFrame, open_windows: DataFrame, window: dt.timedelta, chunk: dt.timedelta
 ) -> tuple[DataFrame, DataFrame]:
@@ -93,13 +111,10 @@ def start(
     chunk: dt.timedelta = CHUNK,
 ):
     lateness_us = int(lateness / dt.timedelta(microseconds=1))
-    state = f"{out_dir}/state"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = f"{state}/batch_id={batch_id - 1}"
-        open_windows = _read(spark, f"{before}/open", _OPEN)
-        pending = _read(spark, f"{before}/pending", _PENDING)
-        seen = _read(spark, f"{before}/seen", _SEEN).agg(F.max("max_t").alias("max_t"))
+        pending = _read(spark, f"{out_dir}/pending/batch_id={batch_id - 1}", _PENDING)
+        seen = _read(spark, f"{out_dir}/seen/batch_id={batch_id - 1}", _SEEN).agg(F.max("max_t").alias("max_t"))
         batch = batch.persist()
         try:
             tagged = batch.crossJoin(F.broadcast(seen)).withColumn(
@@ -112,6 +127,7 @@ def start(
             threshold = latest.select((F.col("max_t") - F.lit(lateness_us)).alias("_cut"))
             ripe = waiting.crossJoin(F.broadcast(threshold)).where(F.col("t") < F.col("_cut")).drop("_cut")
             still = waiting.join(ripe.select("request_id"), "request_id", "left_anti")
+            open_windows, versions = _open_windows(spark, out_dir, batch_id - 1, ripe.select("ip").union(late.select("ip")))
             decided, next_open = decide(ripe, open_windows, window, chunk)
             # Late requests join the open window after this batch's decisions.
             rank = F.row_number().over(Window.partitionBy("ip").orderBy("t", "request_id"))
@@ -132,11 +148,15 @@ def start(
                 F.coalesce(F.col("s"), F.col("_late_s")).alias("s"),
                 F.greatest(F.coalesce(F.col("n"), F.lit(0)), F.coalesce(F.col("_late_n"), F.lit(0))).alias("n"),
             )
-            target = f"{state}/batch_id={batch_id}"
             decided.unionByName(late_placed).write.mode("overwrite").parquet(f"{out_dir}/decisions/batch_id={batch_id}")
-            open_after.write.mode("overwrite").parquet(f"{target}/open")
-            still.write.mode("overwrite").parquet(f"{target}/pending")
-            latest.write.mode("overwrite").parquet(f"{target}/seen")
+            dealt = open_after.withColumn("bucket", _bucket()).repartition("bucket")
+            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/open/batch_id={batch_id}")
+            written = _read(spark, f"{out_dir}/open/batch_id={batch_id}", f"{_OPEN}, bucket int").select("bucket").distinct()
+            versions |= {r.bucket: batch_id for r in written.collect()}
+            newest = spark.createDataFrame(list(versions.items()), _VERSIONS).coalesce(1)
+            newest.write.mode("overwrite").parquet(f"{out_dir}/versions/batch_id={batch_id}")
+            still.write.mode("overwrite").parquet(f"{out_dir}/pending/batch_id={batch_id}")
+            latest.write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
         finally:
             batch.unpersist()
 
@@ -149,15 +169,9 @@ def start(
     )
 
 
-def latest_state(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the newest written state, if any."""
-    try:
-        ids = spark.read.parquet(f"{out_dir}/state").select("batch_id").distinct().collect()
-    except AnalysisException:
-        return None
-    if not ids:
-        return None
-    return f"{out_dir}/state/batch_id={max(r['batch_id'] for r in ids)}"
+def latest_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """The newest micro-batch with written state, if any."""
+    return _read(spark, f"{out_dir}/seen", f"{_SEEN}, batch_id long").agg(F.max("batch_id")).first()[0]
 
 
 def result(
@@ -169,11 +183,10 @@ def result(
 ) -> DataFrame:
     """Decisions so far plus a flush of the still-pending requests."""
     decided = _read(spark, f"{out_dir}/decisions", "request_id long, ip string, start_us long, position long")
-    folder = latest_state(spark, out_dir)
-    if folder is not None:
-        flushed, _ = decide(
-            _read(spark, f"{folder}/pending", _PENDING), _read(spark, f"{folder}/open", _OPEN), window, chunk
-        )
+    batch_id = latest_batch(spark, out_dir)
+    if batch_id is not None:
+        pending = _read(spark, f"{out_dir}/pending/batch_id={batch_id}", _PENDING)
+        flushed, _ = decide(pending, _open_windows(spark, out_dir, batch_id, pending)[0], window, chunk)
         flushed.write.mode("overwrite").parquet(f"{out_dir}/flush")
         decided = decided.select("request_id", "ip", "start_us", "position").unionByName(
             spark.read.parquet(f"{out_dir}/flush")
