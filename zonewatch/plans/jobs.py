@@ -312,10 +312,11 @@ def refresh_route_cache(spark: SparkSession, root: str, as_of: dt.datetime = CAR
 
 def export_route_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     t = _t(spark, root)
-    docs = routes.export_route_documents(t.routes, t.zones)
     out = out or scratch_location(spark, "export_route_json")
-    write_json_column(docs, "json", f"{out}/routes_json")
-    return docs
+    _write(routes.export_route_documents(t.routes, t.zones), out, "documents")
+    written = spark.read.parquet(f"{out}/documents.parquet")
+    write_json_column(written, "json", f"{out}/routes_json")
+    return written
 
 
 # Users, ingest and changes ------------------------------------------------------------
