@@ -16,9 +16,10 @@ content do not. Tags with one vector form an equivalence class:
    lies in elements named so, and boilerplate if it lies in navigation, adverts,
    comments and the like, or in lists of links. An unnamed slot holds
    boilerplate if most pages have the same text there.
-5. Each page's article slots are extracted. Within them, only what the page
-   itself names as boilerplate is left out. A host with too few pages for a
-   template, and a page whose article lies outside of it, go by names alone.
+5. Each page's article slots are extracted, and all that the page itself names
+   as its article, however rare on the host. Within them, only what the page
+   names as boilerplate is left out. A host with too few pages for a template
+   goes by names alone.
 """
 
 from __future__ import annotations
@@ -228,10 +229,22 @@ def slots(classes: list[dict]) -> tuple[list[str], list[str], list[int]]:
         named[slot] += token["named"]
         if token["repeated"] is not None:
             repeated.append(token["repeated"])
-    # An element without text of its own is no slot: what a rare page has there belongs to the slot around it.
     filled = {place for place in template if size[place]}
     article = {place for place in filled if 2 * named[place] > size[place]}
-    return sorted(article), sorted(filled - article), repeated
+    other = filled - article
+    # An element without text of its own is no slot. What a rare page has there is part of the article
+    # if all slots in the element are, and else belongs to the slot around it.
+    article |= (around(article) - around(other)) & template - filled
+    return sorted(article), sorted(other), repeated
+
+
+def around(places: set[str]) -> set[str]:
+    """All elements that some of the places lie in."""
+    found: set[str] = set()
+    for place in places:
+        while place and (place := place.rpartition("/")[0]) not in found:
+            found.add(place)
+    return found
 
 
 def innermost(place: str, template: set[str]) -> str:
@@ -271,12 +284,10 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fill(page: str, article: set[str], other: set[str], repeated: set[int]) -> str:
-    """What a page has in the article slots of its template, or, if it has nothing there, in what it names its article."""
+    """What a page has in the article slots of its template and in what it names its article, or, if that is nothing, all that doesn't repeat."""
     own = [block for block in blocks(page) if block[2] >= 0]
     template = article | other
-    found = [text for place, text, _ in own if innermost(place, template) in article]
-    if not found:
-        found = [text for _, text, role in own if role]
+    found = [text for place, text, role in own if role or innermost(place, template) in article]
     if not found:
         found = [text for place, text, _ in own if not repeated or _filling(place, text) not in repeated]
     return " ".join(found)
