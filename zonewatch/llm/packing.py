@@ -196,12 +196,12 @@ class Encoder:
             places = self.used + np.cumsum(sizes) - sizes
             self.ids[self.used : self.used + sizes.sum()] = np.fromiter((i for e in ids for i in e), "<u4", int(sizes.sum()))
             self.used += int(sizes.sum())
-            fresh = places << 20 | sizes
+            fresh = places << 32 | sizes  # a column's texts have less than 2**31 bytes, so both fit
             at[missing] = fresh[back]
             self.table.put(new, fresh)
-        sizes = at & 0xFFFFF
+        sizes = at & 0xFFFFFFFF
         total = np.concatenate([[0], np.cumsum(sizes)])
-        everything = self.ids[gather_ranges(at >> 20, sizes)]
+        everything = self.ids[gather_ranges(at >> 32, sizes)]
         end = np.array([end_id], "<u4").tobytes()
         edges = total[firsts].tolist()
         return [(whole[d] if d in whole else everything[a:b]).tobytes() + end for d, (a, b) in enumerate(zip(edges[:-1], edges[1:]))]
