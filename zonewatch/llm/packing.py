@@ -6,17 +6,19 @@ sequence's length, and what a queue is owed in fractions of a token is carried
 to the next sequence. As the shares are those of the whole corpus, all queues
 end together, and only the last sequence is not full.
 
-The round-robin's state after any number of sequences has a closed form
-(``served``). So no task has to run through earlier sequences: a document's
-pieces follow from its place in its queue. The places come from the token
-totals of each task's part of a queue.
+The queues are the leaves of a balanced tree, and each of its nodes splits the
+tokens it is given between its two halves. So the round-robin's state after any
+number of sequences follows from the splits on the way to a queue (``served``),
+whose number is the logarithm of that of the sources. No task has to run
+through earlier sequences: a document's pieces follow from its place in its
+queue. The places come from the token totals of each task's part of a queue.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +30,10 @@ from pyspark.sql import functions as F
 from zonewatch.llm.arrays import LOWER, RangeTable, Text, find_words, gather_ranges, hash_ranges, slices
 from zonewatch.llm.storage import stored
 
-#: Sources with a queue of their own, those with most rows first; all others share one more queue.
-MOST_QUEUES = 255
+#: Queues, on average, whose part of the tree is built at once.
+QUEUES_AT_ONCE = 1 << 14
+#: Pieces that are returned at once.
+PIECES_AT_ONCE = 1 << 16
 #: Token ids that a worker's cache holds before it begins anew.
 CACHED_IDS = 1 << 23
 
@@ -57,92 +61,141 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
     model = Path(tokenizer_path).read_text()
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
-    largest = columns.groupBy("source").count().orderBy(F.desc("count"), "source").limit(MOST_QUEUES).collect()
-    queue = F.lit(len(largest))
-    if largest:
-        numbers = F.create_map(*[F.lit(x) for i, r in enumerate(largest) for x in (r.source, i)])
-        queue = F.coalesce(F.element_at(numbers, F.col("source")), queue)
-    columns = columns.withColumn("queue", queue)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before, part = Encoder.of(model), {}, TaskContext.get().partitionId()
         for batch, text in slices(batches):
             ids = encoder.encode(text, end_id)
             places = []
-            for own, n in zip(batch.column("queue").to_pylist(), map(len, ids)):
+            for own, n in zip(batch.column("source").to_pylist(), map(len, ids)):
                 places.append(before.get(own, 0))
                 before[own] = places[-1] + n // 4
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "source", "queue")), pa.array([part] * len(ids), pa.int64()), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "source", "queue", "part", "before", "ids"],
+                [*(batch.column(c) for c in ("doc_id", "source")), pa.array([part] * len(ids), pa.int64()), pa.array(places, pa.int64()), pa.array(ids, pa.binary())],
+                ["doc_id", "source", "part", "before", "ids"],
             )
 
-    encoded = stored(columns.mapInArrow(encode, f"doc_id {kind}, source string, queue int, part long, before long, ids binary"), "tokens")
+    encoded = stored(columns.mapInArrow(encode, f"doc_id {kind}, source string, part long, before long, ids binary"), "tokens")
     return _cut(encoded, length, kind)
 
 
 def _cut(encoded: DataFrame, length: int, kind: str) -> DataFrame:
-    # One row for each queue and task that encoded: a table bounded by the number of tasks.
-    order = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = stored(encoded.groupBy("queue", "part").agg(F.sum(F.length("ids") / 4).cast("long").alias("n")), "queue-sizes")
-    totals = {r.queue: r.n for r in sizes.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    ends = np.cumsum([totals.get(q, 0) for q in range(max(totals, default=0) + 1)]).tolist()
-    begins = sizes.select("queue", "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"))
-    placed = encoded.join(F.broadcast(begins), ["queue", "part"]).select(
-        "doc_id", "source", "queue", (F.col("first") + F.col("before")).alias("at"), "ids"
+    # One row for each source and task that encoded.
+    order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stored(encoded.groupBy("source", "part").agg(F.sum(F.length("ids") / 4).cast("long").alias("n")), "queue-sizes")
+    queues, total = _queues(sizes.groupBy("source").agg(F.sum("n").alias("n")))
+    begins = sizes.select("source", "part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"))
+    # Stored, so that its size is known: with few sources it is broadcast, and the tokens stay where they are.
+    begins = stored(begins.join(queues, "source"), "queue-places")
+    placed = encoded.join(begins, ["source", "part"]).select(
+        "doc_id", "source", "splits", (F.col("first") + F.col("before")).alias("at"), "ids"
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             names = batch.column("source").to_pylist()
-            for i, (queue, at, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("queue", "at", "ids")))):
+
+            def returned() -> pa.RecordBatch:
+                i, *rest = zip(*rows)
+                rows.clear()
+                return pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(i)), *(pa.array(x, pa.int64()) for x in rest), pa.array([names[k] for k in i], pa.string())],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"],
+                )
+
+            for i, (splits, at, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("splits", "at", "ids")))):
                 n = len(ids) // 4
-                for start, size, sequence, offset in pieces(ends, queue, at, n, length):
+                for start, size, sequence, offset in pieces(splits, at, n, length, total):
                     rows.append((i, start, size, zlib.crc32(ids[4 * start : 4 * (start + size)]), n, sequence, offset))
-            i, *rest = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(i)), *(pa.array(x, pa.int64()) for x in rest), pa.array([names[k] for k in i], pa.string())],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source"],
-            )
+                    if len(rows) == PIECES_AT_ONCE:
+                        yield returned()
+            if rows:
+                yield returned()
 
     return placed.mapInArrow(
         cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, source string"
     )
 
 
-def served(ends: list[int], queue: int, total: int) -> tuple[int, int]:
-    """Of the first ``total`` tokens of the output, those of earlier queues and those of earlier queues and this one.
+def _queues(sources: DataFrame) -> tuple[DataFrame, int]:
+    """The splits on the way to each source's queue, and the tokens of all queues.
 
-    ``ends`` are the running totals of the queues' sizes. The tokens are split
-    between the last queue and all before it, then those between the last but
-    one and all before, and so on, each time to the nearest token below. Both
-    parts of a split never shrink as ``total`` grows, so a queue is served in
-    order, and is never off its share by more than the number of queues.
+    Sources are grouped by hash. The tree's top, over the groups, is built
+    from their totals, and what is below it in each group on its own.
     """
-    upper = total
-    for k in range(len(ends) - 1, queue, -1):
-        upper = upper * ends[k - 1] // ends[k]
-    return (upper * ends[queue - 1] // ends[queue] if queue else 0), upper
+    groups = max(1, -(-sources.count() // QUEUES_AT_ONCE))
+    grouped = stored(
+        sources.groupBy(F.pmod(F.xxhash64("source"), F.lit(groups)).alias("group"))
+        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("queues")), "queues",
+    )
+    totals = {r["group"]: r["n"] for r in grouped.select("group", "n").collect()}
+    numbers, ends = {group: i for i, group in enumerate(totals)}, [0, *accumulate(totals.values())]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, queues in zip(batch.column("group").to_pylist(), batch.column("queues").to_pylist()):
+                top, own = splits_to(numbers[group], ends), [0, *accumulate(q["n"] for q in queues)]
+                found = [top + splits_to(i, own) for i in range(len(queues))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([q["source"] for q in queues], pa.string()), pa.array(found, pa.list_(pa.list_(pa.int64())))], ["source", "splits"]
+                )
 
+    return grouped.select("group", "queues").mapInArrow(split, "source string, splits array<array<long>>"), ends[-1]
 
-def pieces(ends: list[int], queue: int, at: int, n: int, length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Cut ``n`` tokens from place ``at`` of a queue: yields (start, size, sequence, offset in the sequence)."""
-    total, done = ends[-1], 0
 
-    def until(sequence: int) -> tuple[int, int]:
-        low, high = served(ends, queue, min(sequence * length, total))
-        return low, high - low
+def splits_to(queue: int, ends: list[int]) -> list[list[int]]:
+    """The splits on the way from all queues to one, by halves of their number.
 
-    last = -(-total // length)
-    sequence = bisect_right(range(last), at, key=lambda s: until(s)[1]) - 1
-    low, first = until(sequence)
+    ``ends`` are 0 and the running totals of the queues' sizes. A split is the
+    part, from and to, that the way follows, and the size of the whole.
+    """
+    low, high, found = 0, len(ends) - 1, []
+    while high - low > 1:
+        middle = (low + high) // 2
+        first, whole = ends[middle] - ends[low], ends[high] - ends[low]
+        if queue < middle:
+            high = middle
+            found.append([0, first, whole])
+        else:
+            low = middle
+            found.append([first, whole, whole])
+    return found
+
+
+def served(splits: list[list[int]], total: int) -> tuple[int, int]:
+    """Of the first ``total`` tokens of the output, those of earlier queues and those of this one.
+
+    Each split gives its first half the nearest number of tokens below its
+    share, and the second half the rest. Neither ever shrinks as ``total``
+    grows, so a queue is served in order, and is never off its share by more
+    than the number of splits.
+    """
+    before = 0
+    for begin, end, whole in splits:
+        low = total * begin // whole
+        before += low
+        total = total * end // whole - low
+    return before, total
+
+
+def needed(splits: list[list[int]], n: int) -> int:
+    """The least number of tokens of the output for which ``n`` of this queue are served; ``n`` is 1 at least."""
+    for begin, end, whole in reversed(splits):
+        n = (n - 1) * whole // (whole - begin) + 1 if begin else -(-n * whole // end)
+    return n
+
+
+def pieces(splits: list[list[int]], at: int, n: int, length: int, total: int) -> Iterator[tuple[int, int, int, int]]:
+    """Cut ``n`` tokens from place ``at`` of a queue: yields (start, size, sequence, offset in the sequence)."""
+    done = 0
     while done < n:
-        next_low, end = until(sequence + 1)
-        if (size := min(n - done, end - at - done)) > 0:
-            yield done, size, sequence, next_low - low + at + done - first
-            done += size
-        sequence, low, first = sequence + 1, next_low, end
+        sequence = (needed(splits, at + done + 1) - 1) // length
+        low, first = served(splits, sequence * length)
+        next_low, end = served(splits, min((sequence + 1) * length, total))
+        size = min(n - done, end - at - done)
+        yield done, size, sequence, next_low - low + at + done - first
+        done += size
 
 
 class Encoder:
