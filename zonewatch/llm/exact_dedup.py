@@ -76,32 +76,50 @@ def find_duplicates(docs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     """Group the rows whose texts are equal up to the kind and amount of white space.
 
     Returns one row per input row: doc_id, keep_id (the smallest doc_id of its
-    group), group_size, kept (doc_id = keep_id) and text_sha256 (of the
-    normalised text). NULL counts as the empty text; all empty texts are one
-    group. Rows that repeat a doc_id with the same text are all kept or all
-    dropped; a NULL doc_id never stays if another row has the text.
+    group), group_size, kept and text_sha256 (of the normalised text). NULL
+    counts as the empty text; all empty texts are one group. Exactly one row of
+    each group is kept, one with keep_id. A row without doc_id is kept only if
+    no row of its group has one.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text")
-    marks = stored(texts.mapInArrow(_marks, f"doc_id {kind}, mark long, size long, text_sha256 string"), "marks")
+    return _group(_numbered(docs.select("doc_id", "text")), rows_per_task).drop("row")
+
+
+def drop_duplicates(docs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The rows that ``find_duplicates`` keeps, with all their columns."""
+    rows = _numbered(docs)
+    dropped = _group(rows, rows_per_task).where("not kept").select("row")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows, each with a number that stays the same, as doc_id may be missing or repeated."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered")
+
+
+def _group(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    texts = rows.select("row", "document.doc_id", "document.text")
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    marks = stored(texts.mapInArrow(_marks, f"row long, doc_id {kind}, mark long, size long, text_sha256 string"), "marks")
     again = (
         marks.groupBy("mark", "size").agg(F.count("*").alias("n")).where("n > 1")
         .withColumn("parts", F.ceil(F.col("n") / rows_per_task))
     )
-    ids = marks.join(again, ["mark", "size"]).select("doc_id", "mark", "size", "parts").dropDuplicates(["doc_id", "mark", "size"])
-    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("doc_id"), "parts")).otherwise(0)
-    candidates = stored(texts.join(ids, "doc_id").withColumn("part", part), "candidates")
-    first = _compare(candidates, kind, "mark", "size", "part")
-    large = candidates.where("parts > 1").join(first.where("doc_id <=> first_id").select("doc_id"), "doc_id", "left_semi")
-    second = _compare(large, kind, "mark", "size").select(F.col("doc_id").alias("first_id"), F.col("first_id").alias("keep_id"))
-    keeps = first.join(second.dropDuplicates(["first_id"]), "first_id", "left").select(
-        "doc_id", "text_sha256", F.coalesce("keep_id", "first_id").alias("keep_id")
-    ).dropDuplicates(["doc_id", "text_sha256"])
-    rows = marks.join(keeps, ["doc_id", "text_sha256"], "left").withColumn("keep_id", F.coalesce("keep_id", "doc_id"))
-    sizes = rows.groupBy("keep_id", "text_sha256").agg(F.count("*").alias("group_size"))
-    return rows.join(sizes, ["keep_id", "text_sha256"], "left").select(
-        "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("row"), "parts")).otherwise(0).alias("part")
+    candidates = marks.join(again, ["mark", "size"]).select("row", "mark", "size", "parts", part)
+    first = stored(_compare(texts.join(candidates, "row"), kind, "mark", "size", "part"), "firsts")
+    large = candidates.where("parts > 1").join(first.where("row = first_row").select("row"), "row", "left_semi")
+    second = _compare(texts.join(large, "row"), kind, "mark", "size").select(
+        F.col("row").alias("first_row"), F.struct(F.col("first_row").alias("row"), F.col("first_id").alias("doc_id")).alias("keep")
+    )
+    keeps = first.join(second, "first_row", "left").select(
+        "row", F.coalesce("keep", F.struct(F.col("first_row").alias("row"), F.col("first_id").alias("doc_id"))).alias("keep")
+    )
+    found = marks.join(keeps, "row", "left").select(
+        "row", "doc_id", "text_sha256", F.coalesce("keep", F.struct("row", "doc_id")).alias("keep")
+    ).select("row", "doc_id", "text_sha256", F.col("keep.row").alias("keep_row"), F.col("keep.doc_id").alias("keep_id"))
+    sizes = found.groupBy("keep_row").agg(F.count("*").alias("group_size"))
+    return found.join(sizes, "keep_row").select(
+        "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
     )
 
 
@@ -112,42 +130,42 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = [fingerprint(x) for x in each]
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column("row"),
                 batch.column("doc_id"),
                 pa.array([a << 32 | b for a, b in prints], pa.int64()),
                 pa.array(np.diff(bounds)),
                 pa.array([hashlib.sha256(x).hexdigest() for x in each], pa.string()),
             ],
-            ["doc_id", "mark", "size", "text_sha256"],
+            ["row", "doc_id", "mark", "size", "text_sha256"],
         )
 
 
 def _compare(rows: DataFrame, kind: str, *keys: str) -> DataFrame:
-    """Compare the texts of each group as they stream by in order of doc_id; returns the first equal one's id for each."""
+    """Compare the texts of each group as they stream by in order of doc_id; returns the first equal row and its id for each."""
     order: list[Column] = [F.col(k) for k in keys]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, firsts = None, []
         for batch, text in slices(batches):
             data, bounds = normalise(text)
-            ids, found, hashes = batch.column("doc_id").to_pylist(), [], []
+            names, found = zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id"))), []
             own = zip(*(batch.column(k).to_pylist() for k in keys))
-            for doc_id, key, a, b in zip(ids, own, bounds[:-1].tolist(), bounds[1:].tolist()):
+            for name, key, a, b in zip(names, own, bounds[:-1].tolist(), bounds[1:].tolist()):
                 if key != group:
                     group, firsts = key, []
                 this = data[a:b]
                 same = next((x for x in firsts if _equal(x[1], this)), None)
                 if same is None:  # a copy, as the slice's memory is not kept
-                    firsts.append(same := (doc_id, this.copy(), hashlib.sha256(this).hexdigest()))
+                    firsts.append(same := (name, this.copy()))
                 found.append(same[0])
-                hashes.append(same[2])
-            id_type = batch.schema.field("doc_id").type
+            first_rows, first_ids = zip(*found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(found, id_type), pa.array(hashes, pa.string())],
-                ["doc_id", "first_id", "text_sha256"],
+                [batch.column("row"), pa.array(first_rows, pa.int64()), pa.array(first_ids, batch.schema.field("doc_id").type)],
+                ["row", "first_row", "first_id"],
             )
 
-    dealt = rows.select("doc_id", "text", *keys).repartition(*order).sortWithinPartitions(*order, "doc_id")
-    return dealt.mapInArrow(compare, f"doc_id {kind}, first_id {kind}, text_sha256 string")
+    dealt = rows.select("row", "doc_id", "text", *keys).repartition(*order).sortWithinPartitions(*order, F.asc_nulls_last("doc_id"), "row")
+    return dealt.mapInArrow(compare, f"row long, first_row long, first_id {kind}")
 
 
 def _equal(a: np.ndarray, b: np.ndarray) -> bool:
