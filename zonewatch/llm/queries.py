@@ -21,6 +21,7 @@ from zonewatch.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from zonewatch.llm.source_mixing import mix_sources
 from zonewatch.llm.substring_dedup import remove_repeats
 from zonewatch.llm.token_counts import count_tokens
+from zonewatch.llm.toxicity import score_toxicity
 
 
 #: Shares of the languages in a training mix: smaller languages count for more than they have.
@@ -97,3 +98,11 @@ def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return mix_sources(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document. A fifth of the labels, by doc_id, is held out to measure it."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = score_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
