@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -54,6 +55,8 @@ def test_zone_scores_over_batches_and_restart(spark, data_dir, scratch):
     batch = scores.refresh_touched_scores(t.zones, t.incidents, t.incidents)
     assert _sorted(final) == _sorted(batch)
     assert spark.read.parquet(f"{out}/counts").select("batch_id").distinct().count() == 4
+    # The ids seen so far came back from the changes that RocksDB had checkpointed.
+    assert any(name.endswith(".changelog") for _, _, names in os.walk(f"{out}/checkpoint/state") for name in names)
 
 
 def test_replayed_batch_changes_nothing(spark, data_dir, scratch):
@@ -101,14 +104,15 @@ def test_streamed_ingest_numbers_without_gaps(spark, data_dir, scratch):
     assert ids == list(range(base + 1, base + 1 + len(ids)))
 
 
-def test_request_quota_stream_over_batches_and_restart(spark, data_dir, scratch):
+@pytest.mark.parametrize("parts", [2, 5])
+def test_request_quota_stream_over_batches_and_restart(spark, data_dir, scratch, parts):
     from zonewatch.operators.quota import request_quota
 
     root = f"{data_dir}/sf0.001"
     t = Tables(spark, root)
     source = f"{scratch}/source"
     os.makedirs(source)
-    files = split_into_files(t.api_requests, source, "api_requests", 4)
+    files = split_into_files(t.api_requests, source, "api_requests", parts)
     hidden = f"{scratch}/later"
     os.makedirs(hidden)
     os.rename(files[-1], f"{hidden}/last.parquet")
@@ -117,6 +121,9 @@ def test_request_quota_stream_over_batches_and_restart(spark, data_dir, scratch)
     os.rename(f"{hidden}/last.parquet", files[-1])
     final = streams.stream_request_quota(spark, root, out=out, source=source, max_files_per_trigger=1)
     assert _sorted(final) == _sorted(request_quota(t.api_requests))
+    # Every decision was appended once; only the last minutes' requests still wait.
+    decided = spark.read.parquet(f"{out}/places").where("decided")
+    assert 0.9 * final.count() < decided.count() == decided.select("request_id").distinct().count()
 
 
 def _write_one(spark, df, folder, name, arrival: int):
@@ -166,32 +173,9 @@ def test_late_request_joins_the_open_window(spark, scratch):
     source = f"{scratch}/source"
     os.makedirs(source)
     _write_one(spark, spark.createDataFrame([req(1, 0), req(2, 40), req(3, 41)], SCHEMAS["api_requests"]), source, "api_requests-000", 1)
-    # Request 4 is 30 minutes behind the latest time seen: decided on arrival, in the open window.
+    # Request 4 is 30 minutes behind the latest time seen, 10:41: decided on arrival. The requests of 10:40 and
+    # 10:41 still wait then, so the open window is that of 10:00.
     _write_one(spark, spark.createDataFrame([req(4, 11), req(5, 70)], SCHEMAS["api_requests"]), source, "api_requests-001", 2)
     got = streams.stream_request_quota(spark, scratch, out=f"{scratch}/q", source=source, max_files_per_trigger=1)
     out = {r["request_id"]: (r["window_start"].minute, r["position"]) for r in got.collect()}
-    assert out == {1: (0, 1), 2: (40, 1), 3: (40, 2), 4: (40, 3), 5: (10, 1)}
-
-
-def test_a_batch_of_one_address_touches_only_its_part_of_the_quota_state(spark, scratch):
-    import datetime as dt
-
-    from zonewatch.sources.tables import SCHEMAS
-
-    def req(rid, minute, ip):
-        return (rid, dt.datetime(2025, 1, 1, 10) + dt.timedelta(minutes=minute), ip, None, "POST", "/api/auth/login", None, None)
-
-    source = f"{scratch}/source"
-    os.makedirs(source)
-    files = [
-        [*(req(k, 0, f"198.51.100.{k}") for k in range(100)), req(100, 20, "203.0.113.1")],
-        [req(101, 40, "203.0.113.1")],
-        [req(102, 41, "203.0.113.1"), req(103, 60, "203.0.113.1")],
-    ]
-    for k, rows in enumerate(files):
-        _write_one(spark, spark.createDataFrame(rows, SCHEMAS["api_requests"]), source, f"api_requests-{k:03d}", k)
-    got = streams.stream_request_quota(spark, scratch, out=f"{scratch}/q", source=source, max_files_per_trigger=1)
-    places = {r["request_id"]: r["position"] for r in got.where("ip = '203.0.113.1'").collect()}
-    assert places == {100: 1, 101: 1, 102: 2, 103: 1}
-    buckets = [len([b for b in os.listdir(f"{scratch}/q/open/batch_id={n}") if b.startswith("bucket=")]) for n in range(3)]
-    assert buckets[0] > 20 and buckets[1:] == [1, 1]
+    assert out == {1: (0, 1), 2: (40, 1), 3: (40, 2), 4: (0, 2), 5: (10, 1)}

@@ -18,6 +18,7 @@ from zonewatch.functions import text
 from zonewatch.functions.joins import salted_join
 from zonewatch.functions.ordering import with_position
 from zonewatch.operators.feeds import INCIDENT_COLUMNS, with_reporter_name
+from zonewatch.operators.pieces import held_pieces
 from zonewatch.sources.requests import path_only, query_param
 from zonewatch.sources.tables import distinct_reports, distinct_requests
 
@@ -29,9 +30,7 @@ TOP_K_MAX_ROWS = 100_000
 # Page numbers are 32-bit; later pages count as this one.
 MAX_PAGE = (1 << 31) - 1
 # Keywords and descriptions meet on a piece of text of at most this many characters.
-GRAM = 3
-# The pieces that keywords use are told to all tasks by a hash with so many values.
-GRAM_HASHES = 1 << 16
+PIECE = 16
 
 PAGE_COLUMNS = [
     "position", "report_id", "category", "description", "status", "upvotes", "created_at",
@@ -168,6 +167,8 @@ def logged_searches(api_requests: DataFrame) -> DataFrame:
 
 
 _DIMS = ["category", "zone_id", "status"]
+#: Bits that say, in ``ignored``, that a search doesn't filter by these.
+_BITS = (4, 2, 1)
 
 
 def _filter_counts(counted: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def _filter_counts(counted: DataFrame) -> DataFrame:
     search a count answers: its keyword, which filters it ignores (a bit is 1
     where one is ignored), and the values of the others.
     """
-    sets = [["kw", *(d for bit, d in zip((4, 2, 1), _DIMS) if not gid & bit)] for gid in range(8)]
+    sets = [["kw", *(d for bit, d in zip(_BITS, _DIMS) if not gid & bit)] for gid in range(8)]
     ignored = F.grouping_id("kw", *_DIMS).cast("int")
     cube = counted.groupingSets(sets, "kw", *_DIMS).agg(F.sum("n").alias("n"), ignored.alias("ignored"))
     return cube.select(F.struct("kw", "ignored", *_DIMS).alias("filter"), "n")
@@ -196,52 +197,48 @@ def _search_filter() -> Column:
     )
 
 
-def keyword_matches(reports: DataFrame, keywords: DataFrame) -> DataFrame:
-    """(kw, category, zone_id, status) for each report whose description matches a keyword.
+def keyword_counts(reports: DataFrame, keywords: DataFrame) -> DataFrame:
+    """(filter, n): how many reports' descriptions match each keyword, counted as its searches filter them.
 
-    ``keywords`` has distinct kw. A description that matches a keyword holds
-    the keyword's longest stretch without wildcards, and so the first
-    characters of that, its gram. Both sides meet on the gram, and only then
-    is the whole keyword matched. Keywords of wildcards alone have an empty
-    gram, which every description holds.
+    ``keywords`` has kw and ignored (which filters a search ignores), each pair
+    once. A description that matches a keyword holds the first signs of the
+    keyword's longest stretch without wildcards. For most keywords that is all
+    of it, and the descriptions that hold it are counted at once. Long keywords
+    and those with wildcards are then matched in full.
     """
     upper = F.upper("kw")
     stretches = F.transform(F.split(upper, "[%_]+"), lambda s: F.struct(F.char_length(s).alias("size"), s.alias("text")))
-    wanted = keywords.select(
-        "kw", upper.alias("_needle"), text.like_pattern(F.col("kw")).alias("_pattern"),
-        upper.rlike("[%_]").alias("_wild"), F.substring(F.array_max(stretches)["text"], 1, GRAM).alias("gram"),
-    )
-    sizes = sorted(r[0] for r in wanted.select(F.char_length("gram")).distinct().collect())  # GRAM + 1 rows at most
-    described = reports.select("report_id", *_DIMS, F.upper("description").alias("_text")).where("_text is not null")
-    # The lookahead finds grams that overlap.
-    grams = [F.regexp_extract_all("_text", F.lit(rf"(?s)(?=(.{{{size}}}))"), F.lit(1)) for size in sizes]
-    if not grams:
-        return described.select(F.lit(None).cast("string").alias("kw"), *_DIMS).limit(0)
-    hashed = F.pmod(F.xxhash64("gram"), F.lit(GRAM_HASHES)).alias("_hash")
-    used = F.broadcast(wanted.select(hashed).distinct())
-    held = (
-        described.withColumn("gram", F.explode(F.array_distinct(F.flatten(F.array(*grams)))))
-        .withColumn("_hash", hashed).join(used, "_hash", "left_semi").drop("_hash")
-    )
-    matches = F.when(F.col("_wild"), F.like(F.col("_text"), F.col("_pattern"))).otherwise(F.contains("_text", "_needle"))
-    return salted_join(held, wanted, "gram", F.col("report_id")).where(matches).select("kw", *_DIMS)
+    piece = F.substring(F.array_max(stretches)["text"], 1, PIECE)
+    wanted = keywords.select("kw", "ignored", text.like_pattern(F.col("kw")).alias("_pattern"), piece.alias("piece"), (piece == upper).alias("_whole"))
+    kinds = wanted.select("_whole", F.char_length("piece").alias("size")).distinct().collect()  # 2 * PIECE + 2 rows at most
+    described = reports.select("report_id", *_DIMS, F.upper("description").alias("_text"))
+    values = [F.when(F.col("ignored").bitwiseAND(F.lit(bit)) == 0, F.col(d)).alias(d) for bit, d in zip(_BITS, _DIMS)]
+    counts = _filter_counts(described.select(F.lit(None).cast("string").alias("kw"), *_DIMS, F.lit(0).cast("long").alias("n")).limit(0))
+    for whole in sorted({k["_whole"] for k in kinds}):
+        own = wanted.where(F.col("_whole") == whole)
+        held = held_pieces(described, "_text", own, [k["size"] for k in kinds if k["_whole"] == whole], keep_text=not whole)
+        if whole:
+            found = held.groupBy("piece", *_DIMS).agg(F.count(F.lit(1)).alias("n")).join(own, "piece")
+        else:
+            matched = salted_join(held, own, "piece", F.col("report_id")).where(F.like(F.col("_text"), F.col("_pattern")))
+            found = matched.withColumn("n", F.lit(1))
+        counts = counts.union(found.groupBy(F.struct("kw", "ignored", *values).alias("filter")).agg(F.sum("n").alias("n")))
+    return counts
 
 
 def answer_search_log(api_requests: DataFrame, incidents: DataFrame) -> DataFrame:
     """Match total and page count of every logged incident search, answered in bulk.
 
-    Reports are counted once for each keyword, category, zone and status; the
-    counts are summed for every combination of filters, and each search looks
-    up its own. Searches without a keyword count all reports. No search scans
-    the reports by itself, and filters that many searches share are split
-    across tasks.
+    Reports are counted once for each combination of keyword and filters that
+    searches use, and each search looks up its own count. Searches without a
+    keyword count all reports. No search scans the reports by itself, and
+    filters that many searches share are split across tasks.
     """
     searches = logged_searches(api_requests).withColumn("filter", _search_filter())
     reports = distinct_reports(incidents.select("report_id", "category", "zone_id", "status", "description"))
-    keywords = searches.select(F.col("f_keyword").alias("kw")).where("kw is not null").distinct()
-    every = distinct_reports(incidents.select("report_id", *_DIMS)).select(F.lit(None).cast("string").alias("kw"), *_DIMS)
-    matched = every.unionByName(keyword_matches(reports, keywords))
-    counts = _filter_counts(matched.groupBy("kw", *_DIMS).agg(F.count(F.lit(1)).alias("n")))
+    keywords = searches.select("filter.kw", "filter.ignored").where("kw is not null").distinct()
+    every = distinct_reports(incidents.select("report_id", *_DIMS)).groupBy(*_DIMS).agg(F.count(F.lit(1)).alias("n"))
+    counts = _filter_counts(every.select(F.lit(None).cast("string").alias("kw"), *_DIMS, "n")).union(keyword_counts(reports, keywords))
     total = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return salted_join(searches, counts, "filter", F.col("request_id"), "left").select(
         "request_id",

@@ -65,12 +65,14 @@ def start(
         )
         write(last, "ledger")
 
-    return (
-        decided.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Every request id seen is kept, so that a request logged twice is decided once.
+    with rocksdb_state(spark):
+        return (
+            decided.writeStream.option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def decisions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,104 +1,129 @@
 """The sign-in and sign-up quota kept over the request log read as a stream.
 
-Requests of an address are decided in (received_at, request_id) order once
-the latest received_at seen in earlier micro-batches is more than the
-lateness bound past them; until then they wait in a pending table. A
-request that arrives more than the bound behind that latest time is decided
-on arrival and joins its address's open window.
-
-State lives in tables written per micro-batch in folders ``batch_id=<id>``: the
-open window of each address (start and count), the pending requests, and the
-latest time seen. Addresses are dealt into buckets by their hash. A batch reads
-and writes the open windows of only those buckets that hold an address it
-decides on; ``versions`` names the batch that wrote each bucket last. Batch N
-reads only what earlier batches wrote and overwrites its own folders, so a
-replayed batch writes the same rows. Open windows re-enter the placement as one leading pseudo-request at
-the window's start, so the chunked placement of the batch job decides the
-rest unchanged. When the stream stops, pending requests are decided by a
-flush that is recomputed on every run, so a restart that brings more
-requests replaces it.
+Each address has its open window and its waiting requests in Spark's own
+keyed state. The watermark is the latest received_at seen, over all addresses,
+less the lateness. A request waits until the watermark has passed it, and is
+then decided in (received_at, request_id) order; a timer does that for
+addresses that send nothing more. A request that is already behind the
+watermark when it arrives is decided on arrival and joins the open window,
+whatever its own time. The watermark moves between micro-batches, since the
+rows of one have no order of arrival.
+
+Decisions are appended, one for each request. For the requests that still
+wait when the stream stops, each batch also notes the place they would get if
+nothing else came; the result has those for requests not yet decided.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import sys
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from zonewatch.operators.quota import CHUNK, LIMIT, WINDOW, from_micros, micros_since_epoch, place
+from zonewatch.operators.quota import LIMIT, WINDOW, from_micros, micros_since_epoch
+from zonewatch.streaming.sources import rocksdb_state
 
-_OPEN = "ip string, s long, n long"
-_PENDING = "request_id long, ip string, t long"
-_SEEN = "max_t long"
-_VERSIONS = "bucket int, version long"
-#: Parts of the open windows; a batch touches those of its addresses.
-BUCKETS = 64
+# The processor runs in Python workers; shipping it by value means executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PLACED = "request_id long, ip string, start_us long, position long, decided boolean"
 
-def auth_stream(api_requests: DataFrame) -> DataFrame:
+
+def auth_stream(api_requests: DataFrame, lateness: dt.timedelta) -> DataFrame:
     """Streaming sign-in and sign-up requests, each request_id once, with t in microseconds."""
-    return (
-        api_requests.where(F.col("path").startswith("/api/auth/"))
-        .select("request_id", "ip", micros_since_epoch(F.col("received_at")).alias("t"))
+    once = (
+        api_requests.where(F.col("path").startswith("/api/auth/")).select("request_id", "ip", "received_at")
         .dropDuplicates(["request_id"])
     )
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A state table, or an empty one before the first micro-batch has written it."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("ip"), F.lit(BUCKETS)).cast("int")
-
-
-def _open_windows(spark: SparkSession, out_dir: str, batch_id: int, addresses: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The open windows after a batch in the buckets of ``addresses``, and the version of every bucket."""
-    versions = {r.bucket: r.version for r in _read(spark, f"{out_dir}/versions/batch_id={batch_id}", _VERSIONS).collect()}
-    touched = [r.bucket for r in addresses.select(_bucket().alias("bucket")).distinct().collect()]
-    paths = [f"{out_dir}/open/batch_id={versions[b]}/bucket={b}" for b in sorted(touched) if b in versions]
-    found = spark.read.schema(_OPEN).parquet(*paths) if paths else spark.createDataFrame([], _OPEN)
-    return found, versions
-
-
-def decide(
-    candidates: DataFrame, open_windows: DataFrame, window: dt.timedelta, chunk: dt.timedelta
-) -> tuple[DataFrame, DataFrame]:
-    """Place candidate requests after each address's open window.
-
-    Returns (decisions, next_open): decisions has request_id, ip, start_us and
-    position; next_open the window each address ends in.
-    """
-    pseudo = open_windows.select(F.lit(-1).cast("long").alias("request_id"), "ip", F.col("s").alias("t"))
-    placed = place(candidates.unionByName(pseudo), window, chunk)
-    # Requests in a re-entered window continue its count.
-    carried = open_windows.select("ip", F.col("s").alias("_s"), F.col("n").alias("_n"))
-    adjusted = (
-        placed.join(carried, "ip", "left")
-        .withColumn(
-            "position",
-            F.when(F.col("start_us") == F.col("_s"), F.col("position") + F.col("_n") - 1).otherwise(F.col("position")),
-        )
-        .drop("_s", "_n")
-    )
-    last = adjusted.groupBy("ip").agg(
-        F.max_by(F.struct("start_us", "position"), F.struct(F.col("start_us"), F.col("position"))).alias("_last")
-    )
-    next_open = (
-        open_windows.join(last, "ip", "full")
-        .select(
-            "ip",
-            F.coalesce(F.col("_last.start_us"), F.col("s")).alias("s"),
-            F.coalesce(F.col("_last.position"), F.col("n")).alias("n"),
-        )
+    # The watermark stands after the deduplication and on a column that is then dropped, for Spark discards
+    # late rows wherever it sees that column, and here they count.
+    marked = once.withColumn("seen", F.col("received_at").cast("timestamp")).withWatermark(
+        "seen", f"{int(lateness / dt.timedelta(milliseconds=1))} milliseconds"
     )
-    return adjusted.where(F.col("request_id") != F.lit(-1)), next_open
+    return marked.select("request_id", "ip", micros_since_epoch(F.col("received_at")).alias("t"))
+
+
+def place(times: np.ndarray, start: int, count: int, window_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Window start and position of requests at sorted ``times``, after an open window (start -1: none) with ``count`` requests."""
+    starts, positions, at = np.empty(len(times), np.int64), np.empty(len(times), np.int64), 0
+    while at < len(times):
+        if start == -1 or times[at] >= start + window_us:
+            start, count = int(times[at]), 0
+        to = int(np.searchsorted(times, start + window_us))
+        starts[at:to] = start
+        positions[at:to] = count + np.arange(1, to - at + 1)
+        count, at = count + to - at, to
+    return starts, positions
+
+
+class QuotaProcessor(StatefulProcessor):
+    """Places one address's requests; see the module for the rules."""
+
+    def __init__(self, window_us: int) -> None:
+        self.window_us = window_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        # The open window (start -1: none yet), how many requests it has, and when the timer for waiting ones is due (or -1).
+        self.open = handle.getValueState("open", "start_us long, n long, timer_ms long")
+        self.waiting = handle.getListState("waiting", "t long, request_id long")
+
+    def _rows(self, ip: str, ids: np.ndarray, starts: np.ndarray, positions: np.ndarray, decided: bool) -> pd.DataFrame:
+        return pd.DataFrame({"request_id": ids, "ip": ip, "start_us": starts, "position": positions, "decided": decided})
+
+    def _advance(self, ip: str, arrived: pd.DataFrame | None, watermark_ms: int) -> Iterator[pd.DataFrame]:
+        watermark = watermark_ms * 1000
+        start, count, timer = before = self.open.get() or (-1, 0, -1)
+        held = list(self.waiting.get()) if timer >= 0 else []
+        waiting = pd.DataFrame(held, columns=["t", "request_id"]).astype("int64")
+        late = None
+        if arrived is not None:
+            behind = arrived["t"] < watermark
+            late = arrived[behind].sort_values(["t", "request_id"])
+            waiting = pd.concat([waiting, arrived.loc[~behind, ["t", "request_id"]]])
+        waiting = waiting.sort_values(["t", "request_id"])
+        times, ids = waiting["t"].to_numpy(), waiting["request_id"].to_numpy()
+        ripe = int(np.searchsorted(times, watermark))
+        if ripe:
+            starts, positions = place(times[:ripe], start, count, self.window_us)
+            start, count = int(starts[-1]), int(positions[-1])
+            yield self._rows(ip, ids[:ripe], starts, positions, True)
+        if late is not None and len(late):
+            start = int(late["t"].iloc[0]) if start == -1 else start
+            places = count + np.arange(1, len(late) + 1)
+            count = int(places[-1])
+            yield self._rows(ip, late["request_id"].to_numpy(), np.full(len(late), start), places, True)
+        times, ids = times[ripe:], ids[ripe:]
+        due = int(times[0]) // 1000 + 1 if len(times) else -1
+        if due != timer:
+            if timer >= 0 and arrived is not None:
+                self.handle.deleteTimer(timer)
+            if due >= 0:
+                self.handle.registerTimer(due)
+        if len(times) and (ripe or arrived is not None):
+            self.waiting.put(list(zip(times.tolist(), ids.tolist())))
+        elif held and not len(times):
+            self.waiting.clear()
+        if (start, count, due) != tuple(before):
+            self.open.update((start, count, due))
+        if len(times) and arrived is not None:
+            yield self._rows(ip, ids, *place(times, start, count, self.window_us), False)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key[0], pd.concat(list(rows)), timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key[0], None, timerValues.getCurrentWatermarkInMs())
+
+    def close(self) -> None:
+        pass
 
 
 def start(
@@ -108,93 +133,30 @@ def start(
     checkpoint_dir: str,
     lateness: dt.timedelta = dt.timedelta(minutes=5),
     window: dt.timedelta = WINDOW,
-    chunk: dt.timedelta = CHUNK,
 ):
-    lateness_us = int(lateness / dt.timedelta(microseconds=1))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        pending = _read(spark, f"{out_dir}/pending/batch_id={batch_id - 1}", _PENDING)
-        seen = _read(spark, f"{out_dir}/seen/batch_id={batch_id - 1}", _SEEN).agg(F.max("max_t").alias("max_t"))
-        batch = batch.persist()
-        try:
-            tagged = batch.crossJoin(F.broadcast(seen)).withColumn(
-                "_late", F.coalesce(F.col("t") < F.col("max_t") - F.lit(lateness_us), F.lit(False))
-            )
-            late = tagged.where(F.col("_late")).select("request_id", "ip", "t")
-            fresh = tagged.where(~F.col("_late")).select("request_id", "ip", "t")
-            latest = seen.unionByName(batch.agg(F.max("t").alias("max_t"))).agg(F.max("max_t").alias("max_t"))
-            waiting = pending.unionByName(fresh)
-            threshold = latest.select((F.col("max_t") - F.lit(lateness_us)).alias("_cut"))
-            ripe = waiting.crossJoin(F.broadcast(threshold)).where(F.col("t") < F.col("_cut")).drop("_cut")
-            still = waiting.join(ripe.select("request_id"), "request_id", "left_anti")
-            open_windows, versions = _open_windows(spark, out_dir, batch_id - 1, ripe.select("ip").union(late.select("ip")))
-            decided, next_open = decide(ripe, open_windows, window, chunk)
-            # Late requests join the open window after this batch's decisions.
-            rank = F.row_number().over(Window.partitionBy("ip").orderBy("t", "request_id"))
-            late_placed = (
-                late.join(next_open, "ip", "left")
-                .withColumn("_k", rank)
-                .withColumn("_first", F.min("t").over(Window.partitionBy("ip")))
-                .select(
-                    "request_id",
-                    "ip",
-                    F.coalesce(F.col("s"), F.col("_first")).alias("start_us"),
-                    (F.coalesce(F.col("n"), F.lit(0)) + F.col("_k")).alias("position"),
-                )
-            )
-            late_counts = late_placed.groupBy("ip").agg(F.max("position").alias("_late_n"), F.min("start_us").alias("_late_s"))
-            open_after = next_open.join(late_counts, "ip", "full").select(
-                "ip",
-                F.coalesce(F.col("s"), F.col("_late_s")).alias("s"),
-                F.greatest(F.coalesce(F.col("n"), F.lit(0)), F.coalesce(F.col("_late_n"), F.lit(0))).alias("n"),
-            )
-            decided.unionByName(late_placed).write.mode("overwrite").parquet(f"{out_dir}/decisions/batch_id={batch_id}")
-            dealt = open_after.withColumn("bucket", _bucket()).repartition("bucket")
-            dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/open/batch_id={batch_id}")
-            written = _read(spark, f"{out_dir}/open/batch_id={batch_id}", f"{_OPEN}, bucket int").select("bucket").distinct()
-            versions |= {r.bucket: batch_id for r in written.collect()}
-            newest = spark.createDataFrame(list(versions.items()), _VERSIONS).coalesce(1)
-            newest.write.mode("overwrite").parquet(f"{out_dir}/versions/batch_id={batch_id}")
-            still.write.mode("overwrite").parquet(f"{out_dir}/pending/batch_id={batch_id}")
-            latest.write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return (
-        auth_stream(api_requests)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(step)
-        .trigger(availableNow=True)
-        .start()
+    """Start the query; a replayed batch replaces what it wrote under ``places``."""
+    placed = auth_stream(api_requests, lateness).groupBy("ip").transformWithStateInPandas(
+        QuotaProcessor(int(window / dt.timedelta(microseconds=1))), outputStructType=_PLACED, outputMode="Append", timeMode="EventTime"
     )
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/places/batch_id={batch_id}")
 
-def latest_batch(spark: SparkSession, out_dir: str) -> int | None:
-    """The newest micro-batch with written state, if any."""
-    return _read(spark, f"{out_dir}/seen", f"{_SEEN}, batch_id long").agg(F.max("batch_id")).first()[0]
+    with rocksdb_state(spark):
+        return (
+            placed.writeStream.option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(write_batch).trigger(availableNow=True).start()
+        )
 
 
-def result(
-    spark: SparkSession,
-    out_dir: str,
-    window: dt.timedelta = WINDOW,
-    limit: int = LIMIT,
-    chunk: dt.timedelta = CHUNK,
-) -> DataFrame:
-    """Decisions so far plus a flush of the still-pending requests."""
-    decided = _read(spark, f"{out_dir}/decisions", "request_id long, ip string, start_us long, position long")
-    batch_id = latest_batch(spark, out_dir)
-    if batch_id is not None:
-        pending = _read(spark, f"{out_dir}/pending/batch_id={batch_id}", _PENDING)
-        flushed, _ = decide(pending, _open_windows(spark, out_dir, batch_id, pending)[0], window, chunk)
-        flushed.write.mode("overwrite").parquet(f"{out_dir}/flush")
-        decided = decided.select("request_id", "ip", "start_us", "position").unionByName(
-            spark.read.parquet(f"{out_dir}/flush")
-        )
-    return decided.select(
+def result(spark: SparkSession, out_dir: str, limit: int = LIMIT) -> DataFrame:
+    """A row for each request: its decision, or else its latest place among the waiting."""
+    places = spark.read.schema(f"{_PLACED}, batch_id long").parquet(f"{out_dir}/places")
+    latest = F.max_by(F.struct("ip", "start_us", "position"), F.struct("decided", "batch_id")).alias("place")
+    return places.groupBy("request_id").agg(latest).select(
         "request_id",
-        "ip",
-        from_micros(F.col("start_us")).alias("window_start"),
-        F.col("position").cast("bigint").alias("position"),
-        (F.col("position") > F.lit(limit)).alias("limited"),
+        "place.ip",
+        from_micros(F.col("place.start_us")).alias("window_start"),
+        F.col("place.position").alias("position"),
+        (F.col("place.position") > F.lit(limit)).alias("limited"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonewatch.functions import scoring
 from zonewatch.operators.scores import scores_from_counts
+from zonewatch.streaming.sources import rocksdb_state
 
 
 def zone_count_updates(incidents: DataFrame) -> DataFrame:
@@ -36,14 +37,16 @@ def start(incidents: DataFrame, counts_dir: str, checkpoint_dir: str):
             "zone_id", "n", score.alias("safety_score"), scoring.high_risk_from_score(score).alias("is_high_risk")
         ).write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
 
-    return (
-        zone_count_updates(incidents)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # Every report id seen is kept, so that a repeated report never counts again.
+    with rocksdb_state(incidents.sparkSession):
+        return (
+            zone_count_updates(incidents)
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def current_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
