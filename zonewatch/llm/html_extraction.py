@@ -49,6 +49,8 @@ BOILERPLATE_NAMES = re.compile(
     r"social|sponsored|sponsor|subscribe|subscription|toolbar|widget|alert|login|search|copyright|contentinfo|complementary)(?:$|[^a-z])"
 )
 MAIN_NAMES = re.compile(r"(?:^|[^a-z])(?:article|main|articlebody|post-?(?:body|content|text)|entry-?(?:content|text)|article-?(?:body|content|text)|story-?(?:body|text)|main-?(?:content|text)|content|post|entry|story)(?:$|[^a-z])")
+# Words that may follow those of boilerplate without changing what they mean.
+PARTS = frozenset("area bar block body bottom box button buttons container content group icon icons inner item items left link links list main outer panel right row section text top wrap wrapper".split())
 #: A template token must be on so many pages of its host, and a text that repeats on so many of them is boilerplate.
 LEAST_PAGES, REPEATED = 4, 0.5
 #: Tokens of a valid class, at least.
@@ -67,10 +69,31 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 def blocks(page: str, elements: Counter[str] | None = None) -> list[tuple[str, str, int]]:
     """The text blocks of a page in order: place, text, and role (1 in a marked article, -1 in boilerplate, else 0).
 
-    The places of all elements are counted in ``elements``.
+    The places of all elements are counted in ``elements``. An element that is
+    named as boilerplate, or is a form, and yet holds most of the page's text
+    and a heading or article is a frame around the page. It is read as if it
+    had no name.
     """
+    frames: set[str] = set()
+    while True:
+        own: Counter[str] = Counter()
+        found, dropped, holds = _read(page, own, frames)
+        total = sum(len(text) for _, text, _ in found)
+        more = {place for place, size in dropped.items() if 2 * size > total and place in holds} - frames
+        if not more:
+            if elements is not None:
+                elements.update(own)
+            return found
+        frames |= more
+
+
+def _read(page: str, elements: Counter[str], frames: set[str]) -> tuple[list[tuple[str, str, int]], Counter[str], set[str]]:
+    """The blocks; how much text the outermost elements named as boilerplate hold; and which of these hold a heading or article."""
     found: list[tuple[str, str, int]] = []
-    open_: list[tuple[str, str, int]] = [("", "", 0)]  # name, path and role
+    dropped: Counter[str] = Counter()
+    holds: set[str] = set()
+    open_: list[tuple[str, str, int, str]] = [("", "", 0, "")]  # name, path, role and the element above that is named as boilerplate
+    last = page.rfind(">")
     text: list[str] = []
     at, links, plain = 0, 0, False  # open links, and whether the block has text outside of them
 
@@ -85,14 +108,16 @@ def blocks(page: str, elements: Counter[str] | None = None) -> list[tuple[str, s
         if joined:
             role = open_[-1][2]
             found.append((open_[-1][1], joined, role if plain or role else -1))
+            if open_[-1][3]:
+                dropped[open_[-1][3]] += len(joined)
         text.clear()
         plain = False
 
     while at < len(page):
-        tag = _TAG.search(page, at)
+        tag = _TAG.search(page, at) if at <= last else None
         if tag is None:
-            cut = re.search(r"<(?:[/!a-zA-Z][^<]*)?$", page[at:])  # a tag cut off at the end of the page
-            add(page[at : at + cut.start() if cut else None])
+            cut = re.compile(r"<(?:[/!?a-zA-Z]|$)").search(page, at)  # a tag that never ends takes the rest of the page
+            add(page[at : cut.start() if cut else None])
             break
         if tag.start() > at:
             add(page[at : tag.start()])
@@ -118,11 +143,16 @@ def blocks(page: str, elements: Counter[str] | None = None) -> list[tuple[str, s
             names = " ".join(a or b or c for k, a, b, c in _NAMES.findall(tag[3]) if "hidden" not in k.lower()).lower()
             own = name + ("." + re.sub(r"[\d/]+", "0", names) if names else "")
             place = f"{open_[-1][1]}/{own}" if len(open_) <= DEEPEST else open_[-1][1]
-            open_.append((name, place, _role(name, names, tag[3], open_[-1][2])))
-            if elements is not None:
-                elements[place] += 1
+            above, cause = open_[-1][2:]
+            role = above if place in frames else _role(name, names, tag[3], above)
+            if above != -1 and role == -1 and name not in HIDDEN and (name == "form" or name not in BOILERPLATE) and not _hidden(tag[3]):
+                cause = place
+            if cause and (name in MAIN or name == "h1"):
+                holds.add(cause)
+            open_.append((name, place, role, cause))
+            elements[place] += 1
     end_block()
-    return found
+    return found, dropped, holds
 
 
 def _role(name: str, names: str, attributes: str, above: int) -> int:
@@ -135,10 +165,19 @@ def _role(name: str, names: str, attributes: str, above: int) -> int:
     # A page laid out with a sidebar isn't one.
     own = [n for n in names.split() if not n.startswith(("has-", "with-", "no-", "without-"))]
     if name not in MAIN and any(map(BOILERPLATE_NAMES.search, own)):
-        return -1
+        # In an article a name must end as boilerplate does, for "share-prices" may be what it is about; and it has a header.
+        if above != 1 or any(_ends_as_boilerplate(n) for n in own):
+            return -1
     return 1 if name in MAIN or any(map(MAIN_NAMES.search, own)) else above
 
 
+def _ends_as_boilerplate(name: str) -> bool:
+    if not BOILERPLATE_NAMES.search(name):
+        return False
+    words = [w for w in re.split("[^a-z]+", name) if w and w not in PARTS]
+    return bool(words) and words[-1] != "header" and bool(BOILERPLATE_NAMES.search(words[-1]))
+
+
 def _hidden(attributes: str) -> bool:
     return "hidden" in attributes.lower() and bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display:\s*none", attributes, re.I))
 
