@@ -46,8 +46,9 @@ def test_feed_reads_the_reports_once(spark, data_dir):
     plan = _plan(spark, data_dir, "incident_feed")
     scans = [line for line in plan.splitlines() if "FileScan" in line and "incidents.parquet" in line]
     assert len([s for s in scans if "description" in s]) == 1
-    # Finding busy zones reads their column alone.
-    assert all(s.endswith("ReadSchema: struct<zone_id:bigint>") for s in scans if "description" not in s)
+    # Finding busy zones and users reads their column alone.
+    alone = ("ReadSchema: struct<zone_id:bigint>", "ReadSchema: struct<user_id:bigint>")
+    assert all(s.endswith(alone) for s in scans if "description" not in s)
 
 
 def test_the_search_log_has_no_nested_loops(spark, data_dir):

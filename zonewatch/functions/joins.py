@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 
 def left_join_where(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, when: Column, spread: Column
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, when: Column, spread: Column,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Left join ``left[left_key] = right[right_key]`` only for rows where ``when`` holds.
+    """Left join ``left[left_key] = right[right_key]`` only for rows where ``when`` holds, splitting the heaviest keys.
 
-    Other rows, for example reports without a user, must not match. Their
-    NULL or common keys would all hash to one partition, so they join on
-    ``(spread, 0)`` instead: ``spread`` (a unique column such as the row's
-    own key) scatters them, and flag 0 never equals the right side's flag 1.
+    Other rows, for example reports without a user, match nothing and are
+    dealt evenly by ``spread``, a unique column such as the row's own key.
+    ``probe`` is a cheap read of ``left_key`` to count heavy keys on.
     """
-    keyed = left.withColumn("_jflag", F.when(when, F.lit(1)).otherwise(F.lit(0))).withColumn(
-        "_jkey", F.when(when, F.col(left_key)).otherwise(spread.cast("bigint"))
-    )
-    flagged = right.withColumn("_rflag", F.lit(1))
-    cond = (keyed["_jkey"] == flagged[right_key]) & (keyed["_jflag"] == flagged["_rflag"])
-    return keyed.join(flagged, cond, "left").drop("_jflag", "_jkey", "_rflag")
+    keyed = left.withColumn("_jkey", F.when(when, F.col(left_key)))
+    named = None if probe is None else probe.select(F.col(left_key).alias("_jkey"))
+    return salted_join(keyed, right.withColumn("_jkey", F.col(right_key)), "_jkey", spread, "left", named).drop("_jkey")
+
+
+def _scattered(key: Column, spread: Column) -> Column:
+    """A part for rows without a key, which match nothing and would else share a task; no other row has a negative one."""
+    return F.when(key.isNull(), (-1 - F.pmod(F.xxhash64(spread), F.lit(1 << 20))).cast("int"))
+
+
+def left_join_known(left: DataFrame, right: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left join on ``key`` with rows that lack it dealt evenly by ``spread``; for keys of which none is heavy."""
+    dealt = left.withColumn("_part", F.coalesce(_scattered(F.col(key), spread), F.lit(0)))
+    return dealt.join(right.withColumn("_part", F.lit(0)), [key, "_part"], "left").drop("_part")
 
 
 def hot_keys(probe: DataFrame, key: str) -> DataFrame:
@@ -54,6 +62,7 @@ def salted_join(
     """
     hot = F.broadcast(hot_keys(probe if probe is not None else fact, key))
     parts = F.coalesce(F.col("_parts"), F.lit(1))
-    dealt = fact.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread), parts).cast("int")).drop("_parts")
+    part = F.coalesce(_scattered(F.col(key), spread), F.pmod(F.xxhash64(spread), parts).cast("int"))
+    dealt = fact.join(hot, key, "left").withColumn("_part", part).drop("_parts")
     repeated = dim.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return dealt.join(repeated, [key, "_part"], how).drop("_part")

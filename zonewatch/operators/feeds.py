@@ -31,17 +31,20 @@ def newest_first(ts: str, key: str) -> list[Column]:
     return [F.col(ts).desc_nulls_first(), F.col(key).asc()]
 
 
-def with_reporter_name(reports: DataFrame, users: DataFrame, out: str = "reporter_name") -> DataFrame:
+def with_reporter_name(
+    reports: DataFrame, users: DataFrame, out: str = "reporter_name", probe: DataFrame | None = None
+) -> DataFrame:
     """Add the masked reporter name and drop user_id.
 
     'Anonymous User' when is_anon = 1; otherwise the user's full_name; else
     'Unknown'. Only rows that can carry a name match a user; the others,
     mostly anonymous reports with a NULL user_id, are scattered by report_id
-    in the same single join.
+    in the same single join. The busiest users are split across tasks; they
+    are counted on ``probe``, a cheap read of the stored user_id.
     """
     needs_name = F.col("user_id").isNotNull() & ~F.col("is_anon").eqNullSafe(F.lit(1))
     names = users.select(F.col("user_id").alias("_uid"), F.col("full_name").alias("_name"))
-    joined = left_join_where(reports, names, "user_id", "_uid", needs_name, F.col("report_id"))
+    joined = left_join_where(reports, names, "user_id", "_uid", needs_name, F.col("report_id"), probe)
     name = (
         F.when(F.col("is_anon") == F.lit(1), F.lit(ANONYMOUS))
         .otherwise(F.coalesce(F.col("_name"), F.lit(UNKNOWN)))
@@ -64,7 +67,7 @@ def incident_feed(incidents: DataFrame, zones: DataFrame, users: DataFrame) -> D
         distinct_reports(incidents.select(*INCIDENT_COLUMNS)), zones, "area_name", "safety_score",
         probe=incidents.select("zone_id"),
     )
-    return with_reporter_name(reports, users).select(
+    return with_reporter_name(reports, users, probe=incidents.select("user_id")).select(
         "report_id", "zone_id", "area_name", "safety_score", "category", "description",
         "is_anon", "upvotes", "status", "created_at", "reporter_name",
     ).orderBy(*newest_first("created_at", "report_id"))
@@ -76,7 +79,7 @@ def user_incidents(incidents: DataFrame, zones: DataFrame, users: DataFrame) ->
     reporter_name is a fixed placeholder, as on the user's own page.
     """
     reports = distinct_reports(incidents.select(*INCIDENT_COLUMNS).where(F.col("user_id").isNotNull()))
-    owned = reports.join(users.select("user_id"), "user_id", "left_semi")
+    owned = salted_join(reports, users.select("user_id"), "user_id", F.col("report_id"), "left_semi", incidents.select("user_id"))
     return (
         _with_zone(owned, zones, "area_name", probe=incidents.select("zone_id"))
         .select(

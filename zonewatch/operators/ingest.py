@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
+from zonewatch.functions.joins import left_join_known
 from zonewatch.functions.ordering import assign_ids
 from zonewatch.session import materialize
 from zonewatch.sources import requests as rq
-from zonewatch.sources.tables import distinct_reports
 
+#: Values of the hash by which alerts tell which reports they refer to.
+REPORT_HASHES = 1 << 16
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
@@ -136,8 +138,12 @@ def ingest_alerts(api_requests: DataFrame, zones: DataFrame, incidents: DataFram
         rq.value_text(rq.raw("severity")).alias("severity"),
     )
     zones_known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
-    reports_known = _exists_marker(distinct_reports(incidents.select("report_id")), "report_id", "report_id", "_report_known")
-    joined = parsed.join(zones_known, "zone_id", "left").join(reports_known, "report_id", "left")
+    # Only reports that share a hash with one asked for are shuffled. The hashes are few enough to be broadcast at any size.
+    hashed = F.pmod(F.xxhash64("report_id"), F.lit(REPORT_HASHES)).alias("_hash")
+    asked = F.broadcast(parsed.where(F.col("report_id").isNotNull()).select(hashed).distinct())
+    candidates = incidents.select("report_id", hashed).join(asked, "_hash", "left_semi")
+    reports_known = _exists_marker(candidates, "report_id", "report_id", "_report_known")
+    joined = left_join_known(parsed.join(zones_known, "zone_id", "left"), reports_known, "report_id", F.col("request_id"))
     reason = (
         F.when(F.col("status") != F.lit("ok"), F.lit("malformed"))
         .when(F.col("_missing"), F.lit("missing_field"))
@@ -244,25 +250,20 @@ def validate_registrations(api_requests: DataFrame) -> DataFrame:
 def register_users(api_requests: DataFrame, users: DataFrame) -> DataFrame:
     """Create accounts from valid sign-ups; an e-mail already stored or taken earlier in the batch is a duplicate."""
     forms = validate_registrations(api_requests)
-    # The earliest valid request per e-mail, joined back on request_id (a
-    # unique key, so a popular e-mail does not skew the join). Validity is
-    # folded into the aggregate rather than filtered first, so the parsed
-    # form is not re-derived inside a pushed-down filter.
+    # The earliest valid request of each e-mail that is still free, joined
+    # back on request_id. Stored e-mails meet one row per e-mail, so a popular
+    # one does not skew a join. Validity is folded into the aggregate rather
+    # than filtered first, so the parsed form is not re-derived inside a
+    # pushed-down filter.
     first = (
         forms.groupBy("email")
         .agg(F.min(F.when(F.col("valid"), F.col("request_id"))).alias("request_id"))
         .where(F.col("request_id").isNotNull())
-        .withColumn("_first", F.lit(True))
     )
-    taken = users.select("email").where(F.col("email").isNotNull()).distinct().withColumn("_taken", F.lit(True))
+    free = first.join(users.select("email"), "email", "left_anti").select("request_id", F.lit(True).alias("_free"))
     decided = (
-        forms.join(first.select("request_id", "_first"), "request_id", "left")
-        .join(taken, "email", "left")
-        .withColumn(
-            "reason",
-            F.when(~F.col("valid"), F.lit("invalid"))
-            .when(F.col("_taken").isNotNull() | F.col("_first").isNull(), F.lit("duplicate")),
-        )
+        forms.join(free, "request_id", "left")
+        .withColumn("reason", F.when(~F.col("valid"), F.lit("invalid")).when(F.col("_free").isNull(), F.lit("duplicate")))
         .withColumnRenamed("received_at", "created_at")
     )
     types = {

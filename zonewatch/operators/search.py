@@ -98,7 +98,7 @@ def search_results(incidents: DataFrame, zones: DataFrame, users: DataFrame, req
         search_incidents(incidents, request), zones.select("zone_id", "area_name"), "zone_id", F.col("report_id"),
         probe=incidents.select("zone_id"),
     )
-    return with_reporter_name(matches, users, out="reporter")
+    return with_reporter_name(matches, users, out="reporter", probe=incidents.select("user_id"))
 
 
 def search_page(incidents: DataFrame, zones: DataFrame, users: DataFrame, request: SearchRequest) -> DataFrame:

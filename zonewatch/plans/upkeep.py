@@ -93,7 +93,7 @@ def apply_day(spark: SparkSession, store: str, log: DataFrame, zones: DataFrame,
     fresh = new.withColumns({"added_on": F.lit(day), "voted_on": F.lit(None).cast("date")})
     rows = old.where(F.col("part").isin(parts)).drop("part").unionByName(fresh).join(votes, "report_id", "left")
     gone = erased.select(F.col("user_id").alias("_gone"), F.lit(True).alias("_erased"))
-    judged = left_join_where(rows, gone, "user_id", "_gone", F.col("user_id").isNotNull(), F.col("report_id"))
+    judged = left_join_where(rows, gone, "user_id", "_gone", F.col("user_id").isNotNull(), F.col("report_id"), old.select("user_id"))
     # Votes of a day that was applied before are in the counter already.
     votes_due = F.col("votes").isNotNull() & (F.col("voted_on").isNull() | (F.col("voted_on") < F.lit(day)))
     changed = judged.withColumns({
