@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.llm.arrays import find_words, hash_ranges, shingles, slices, text_of
@@ -70,6 +70,19 @@ def edit(text: str, following: str) -> str:
     return text[: len(text) - third] + following[:third]
 
 
+def _reached(bounds: list[float], value: Column) -> Column:
+    """How many of the sorted bounds a value has reached, found by a look at every step-th bound and then at one step."""
+    if not bounds:
+        return F.lit(0)
+    step = max(1, int(len(bounds) ** 0.5))
+
+    def count(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda n, b: n + (b <= value).cast("int"))
+
+    steps = count(F.lit(bounds[::step]))
+    return F.when(value.isNull(), None).when(steps > 0, (steps - 1) * step + count(F.slice(F.lit(bounds), (steps - 1) * step + 1, step))).otherwise(0)
+
+
 def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """Fingerprint each text and an edited copy of it, which ends as the next document begins.
 
@@ -89,17 +102,18 @@ def compare_with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     rows = docs.select("doc_id", "text")
     bounds = sorted(set(rows.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.25 / parts))) if parts > 1 else []
     # Ranges are numbered in descending order of doc_id.
-    part = len(bounds) - F.aggregate(
-        F.array(*[F.lit(b) for b in bounds]).cast("array<double>"), F.lit(0), lambda n, b: n + (b <= F.col("doc_id")).cast("int")
-    ) if bounds else F.lit(0)
-    part = F.coalesce(part, F.lit(len(bounds))).cast("int")
-    # One row for each range: its number and its first doc_id.
-    heads = rows.groupBy(part.alias("part")).agg(F.max("doc_id").alias("head")).orderBy("part").collect()
-    halo = F.lit(None).cast("int")
-    for before, own in zip([heads[-1], *heads[:-1]] if heads else [], heads):
-        halo = F.when((part == own.part) & F.col("doc_id").eqNullSafe(F.lit(own.head)), before.part).otherwise(halo)
+    part = F.coalesce(len(bounds) - _reached(bounds, F.col("doc_id")), F.lit(len(bounds))).cast("int")
+    numbered = rows.withColumn("part", part)
+    # One row for each range: its number and its first doc_id, which the range before needs as well.
+    heads = numbered.groupBy("part").agg(F.max("doc_id").alias("head")).orderBy("part").collect()
+    needed = [(own.part, own.head, before.part) for before, own in zip([*heads[-1:], *heads[:-1]], heads)]
+    also = F.broadcast(spark.createDataFrame(needed, f"own int, head {kind}, before int"))
+    both = F.array_compact(F.array(
+        F.struct("part", F.lit(0).alias("halo")), F.when(F.col("before").isNotNull(), F.struct(F.col("before").alias("part"), F.lit(1).alias("halo"))),
+    ))
     dealt = (
-        rows.withColumn("at", F.explode(F.array_compact(F.array(F.struct(part.alias("part"), F.lit(0).alias("halo")), F.when(halo.isNotNull(), F.struct(halo.alias("part"), F.lit(1).alias("halo")))))))
+        numbered.join(also, (F.col("part") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head")), "left")
+        .select("doc_id", "text", F.explode(both).alias("at"))
         .select("doc_id", "text", "at.*")
         .repartition("part")
         .sortWithinPartitions("part", "halo", F.col("doc_id").desc_nulls_last())
