@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.operators import analytics, changes, feeds, ingest, quality, routes, scores, search, users, zones
+from zonewatch.operators import access, accounts, analytics, changes, events, feeds, ingest, quality, routes, scores, search, users, zones
 from zonewatch.operators.quota import request_quota as quota_job
 from zonewatch.session import scratch_location
 from zonewatch.sources import requests as rq
@@ -451,6 +451,25 @@ def duplicate_user_emails(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_user_emails(_t(spark, root).users)
 
 
+def merge_duplicate_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    result, next_users, next_incidents, next_contacts = accounts.merge_duplicate_accounts(t.users, t.incidents, t.contacts)
+    out = out or scratch_location(spark, "merge_duplicate_accounts")
+    _write(next_users, out, "users")
+    _write(next_incidents, out, "incidents")
+    _write(next_contacts, out, "contacts")
+    return result
+
+
+def refused_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return access.refused_requests(t.api_requests, t.users)
+
+
+def incident_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.incident_events(_t(spark, root).incidents)
+
+
 def anon_reports_with_user(spark: SparkSession, root: str) -> DataFrame:
     return quality.anon_reports_with_user(_t(spark, root).incidents)
 
