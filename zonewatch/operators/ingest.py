@@ -138,6 +138,8 @@ def ingest_alerts(api_requests: DataFrame, zones: DataFrame, incidents: DataFram
         rq.value_text(rq.raw("severity")).alias("severity"),
     )
     zones_known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
+    # Read twice below; bodies are parsed once.
+    parsed = materialize(parsed, "alert submissions")
     # Only reports that share a hash with one asked for are shuffled. The hashes are few enough to be broadcast at any size.
     hashed = F.pmod(F.xxhash64("report_id"), F.lit(REPORT_HASHES)).alias("_hash")
     asked = F.broadcast(parsed.where(F.col("report_id").isNotNull()).select(hashed).distinct())
