@@ -66,10 +66,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{rule.name}")
-        for kind, rule in enumerate(RULES)
-    ]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{rule.name}") for kind, rule in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
