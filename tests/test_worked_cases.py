@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from zonewatch.functions import ordering
 from zonewatch.operators import analytics, changes, feeds, ingest, quality, routes, scores, search, zones
 from zonewatch.sources.requests import parse_submissions
 from zonewatch.sources.tables import SCHEMAS
@@ -237,15 +238,22 @@ def test_pages_are_disjoint_and_cover(spark):
     assert len({rid for _, rid in seen}) == 20
 
 
-def test_deep_pages_match_top_k(spark, monkeypatch):
-    zs = table(spark, "zones", [zone(1)])
+@pytest.mark.parametrize("sort", ["upvotes", "oldest", "latest"])
+def test_deep_pages_equal_slices_of_all_results(spark, monkeypatch, sort):
     us = table(spark, "users", [])
-    inc = table(spark, "incidents", [report(i, 1, up=i % 3, at=T0 + dt.timedelta(seconds=i % 7)) for i in range(1, 60)])
-    req = search.SearchRequest(sort="upvotes", page="3", limit="7")
-    top = [tuple(r) for r in search.search_page(inc, zs, us, req).collect()]
-    monkeypatch.setattr(search, "TOP_K_MAX_ROWS", 0)
-    ranged = [tuple(r) for r in search.search_page(inc, zs, us, req).collect()]
-    assert top == ranged and len(top) == 7
+    votes, times = (None, -(2**63), 2**63 - 1, 0, 5), (None, T0, T0 + dt.timedelta(microseconds=1), T0 + dt.timedelta(days=900))
+    rows = [report(i, 1, up=votes[i % 5], at=times[i % 4]) for i in range(1, 60)]
+    inc = table(spark, "incidents", rows)
+    top = search.search_page(inc, table(spark, "zones", [zone(1)]), us, search.SearchRequest(sort=sort, limit="100")).collect()
+    time = "created_at desc nulls first"
+    order = {"upvotes": f"upvotes desc nulls first, {time}", "oldest": "created_at asc nulls last"}.get(sort, time)
+    want = [r[0] for r in inc.selectExpr("report_id", f"row_number() over (order by {order}, report_id) n").orderBy("n").collect()]
+    assert [r["report_id"] for r in top] == want and [r["position"] for r in top] == list(range(1, 60))
+    monkeypatch.setattr(ordering, "SKIPPED_IN_SORT", 2)
+    monkeypatch.setattr(ordering, "COUNT_BITS", 4)
+    for page in (2, 5, 9, 40):
+        req = search.SearchRequest(sort=sort, page=str(page), limit="7")
+        assert search.search_page(inc, table(spark, "zones", [zone(1)]), us, req).collect() == top[7 * page - 7 : 7 * page]
 
 
 def test_answer_search_log_matches_single_searches(spark):

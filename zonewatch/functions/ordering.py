@@ -18,6 +18,10 @@ from zonewatch.session import materialize
 _PART = "_range_part"
 _LOCAL = "_range_local"
 _OFFSET = "_range_offset"
+#: Rows before a slice that its top-k also sorts; further ones are counted and skipped.
+SKIPPED_IN_SORT = 10_000
+#: Groups of key values that one count of rows tells apart, as a power of two.
+COUNT_BITS = 12
 
 
 def _ranges(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
@@ -78,6 +82,63 @@ def with_position(
     ).drop("_before")
 
 
+def descending(value: Column) -> list[Column]:
+    """Whole-number sort keys that put a column's largest value first, and NULL before it."""
+    return [value.isNotNull().cast("int"), F.coalesce(F.bitwise_not(value), F.lit(0))]
+
+
+def ascending(value: Column) -> list[Column]:
+    """Whole-number sort keys that put a column's smallest value first, and NULL last."""
+    return [value.isNull().cast("int"), F.coalesce(value, F.lit(0))]
+
+
+def slice_of_order(df: DataFrame, order: list[Column], first: int, count: int, out: str = "position") -> DataFrame:
+    """Rows ``first`` + 1 to ``first`` + ``count`` of an order, with their 1-based position.
+
+    ``order`` holds whole numbers, ascending and never NULL, that together
+    differ for every row. ``count`` is small. Rows are counted by groups of key
+    values to find one that lies at most ``SKIPPED_IN_SORT`` rows before the
+    slice. Only rows from there on take part in the top-k, so no task sorts or
+    holds the rows before it, and none sorts the table.
+    """
+    keys = [f"_order_{i}" for i in range(len(order))]
+    keyed = df.withColumns({k: c.cast("long") for k, c in zip(keys, order)})
+    start, before = _slice_start(keyed, keys, first)
+    if start is None:
+        count = 0
+    elif start:
+        own = F.struct(*keys[: len(start)])
+        keyed = keyed.where((F.col(keys[0]) >= start[0]) & (own >= F.struct(*[F.lit(v).cast("long").alias(k) for k, v in zip(keys, start)])))
+    rows = keyed.orderBy(*keys).offset(first - before).limit(count)
+    return rows.withColumn(out, (F.row_number().over(Window.orderBy(*keys)) + F.lit(first)).cast("bigint")).drop(*keys)
+
+
+def _slice_start(keyed: DataFrame, keys: list[str], first: int) -> tuple[list[int] | None, int]:
+    """Least values of the leading keys from which to sort (None: no row is left), and how many rows lie before them."""
+    start: list[int] = []
+    before = 0
+    if first <= SKIPPED_IN_SORT:
+        return start, before
+    rows = materialize(keyed.select(*keys), "sort keys")
+    if first >= rows.count():
+        return None, first
+    for key in keys:
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        while low < high and first - before > SKIPPED_IN_SORT:
+            bits = max(0, (high - low).bit_length() - COUNT_BITS)
+            groups = rows.where(F.col(key).between(low, high)).groupBy(F.shiftright(key, bits).alias("group")).count()
+            for group, n in sorted(groups.collect()):  # at most 2 ** COUNT_BITS + 1
+                if before + n > first:
+                    break
+                before += n
+            low, high = max(low, group << bits), min(high, ((group + 1) << bits) - 1)
+        start.append(low)
+        if first - before <= SKIPPED_IN_SORT:
+            break
+        rows = rows.where(F.col(key) == low)
+    return start, before
+
+
 def assign_ids(
     batch: DataFrame,
     order: list[Column],

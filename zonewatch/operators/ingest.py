@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
-from zonewatch.functions.joins import left_join_known
+from zonewatch.functions.joins import left_join_known, salted_join
 from zonewatch.functions.ordering import assign_ids
 from zonewatch.session import materialize
 from zonewatch.sources import requests as rq
@@ -64,7 +64,7 @@ def is_anonymous(json_text: Column) -> Column:
 def ingest_incidents(api_requests: DataFrame, zones: DataFrame, incidents: DataFrame) -> DataFrame:
     """Decide every logged incident submission; accepted rows get report ids after the largest existing."""
     decided = validate_incident_submissions(
-        rq.submissions(api_requests, "POST", "/api/incidents"), zones
+        rq.submissions(api_requests, "POST", "/api/incidents"), zones, incidents
     )
     base = incidents.agg(F.max("report_id"))
     return number_decisions(decided, "report_id", base, INCIDENT_OUT, INCIDENT_TYPES)
@@ -77,8 +77,11 @@ INCIDENT_TYPES = {
 }
 
 
-def validate_incident_submissions(subs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Reasons and typed values for incident submissions (as returned by ``rq.submissions``)."""
+def validate_incident_submissions(subs: DataFrame, zones: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Reasons and typed values for incident submissions (as returned by ``rq.submissions``), also of a stream.
+
+    Submissions for zones that are busy in the stored ``incidents`` are split across tasks.
+    """
     staged = rq.with_raw_fields(subs, ["zone_id", "category", "description", "is_anon"])
     parsed = staged.select(
         "request_id",
@@ -94,7 +97,7 @@ def validate_incident_submissions(subs: DataFrame, zones: DataFrame) -> DataFram
         F.coalesce(is_anonymous(rq.raw("is_anon")), F.lit(False)).alias("_anon"),
     )
     known = _exists_marker(zones, "zone_id", "zone_id", "_zone_known")
-    joined = parsed.join(known, "zone_id", "left")
+    joined = salted_join(parsed, known, "zone_id", F.col("request_id"), "left", probe=incidents.select("zone_id"))
     reason = (
         F.when(F.col("status") != F.lit("ok"), F.lit("malformed"))
         .when(F.col("_caller").isNull(), F.lit("unauthenticated"))

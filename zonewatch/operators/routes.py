@@ -162,16 +162,11 @@ def calculate_routes(api_requests: DataFrame, zones: DataFrame, routes: DataFram
         text.whole_int(s_id).alias("start_zone"),
         text.whole_int(e_id).alias("end_zone"),
     )
-    z = zones.select("zone_id", "safety_score")
-    joined = parsed.join(
-        z.select(F.col("zone_id").alias("start_zone"), F.col("safety_score").alias("_ss"), F.lit(True).alias("_sk")),
-        "start_zone",
-        "left",
-    ).join(
-        z.select(F.col("zone_id").alias("end_zone"), F.col("safety_score").alias("_es"), F.lit(True).alias("_ek")),
-        "end_zone",
-        "left",
-    )
+    joined = parsed
+    for key, score, known in (("start_zone", "_ss", "_sk"), ("end_zone", "_es", "_ek")):
+        ends = zones.select(F.col("zone_id").alias(key), F.col("safety_score").alias(score), F.lit(True).alias(known))
+        # Zones that are busy in the stored routes are split across tasks.
+        joined = salted_join(joined, ends, key, F.col("request_id"), "left", probe=routes.select(key))
     reason = (
         F.when(F.col("status") != F.lit("ok"), F.lit("malformed"))
         .when(F.col("_s_missing") | F.col("_e_missing"), F.lit("missing_field"))

@@ -11,22 +11,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
 from zonewatch.functions.joins import salted_join
-from zonewatch.functions.ordering import with_position
+from zonewatch.functions.ordering import ascending, descending, slice_of_order
 from zonewatch.operators.feeds import INCIDENT_COLUMNS, with_reporter_name
 from zonewatch.operators.pieces import held_pieces
+from zonewatch.operators.quota import micros_since_epoch
+from zonewatch.session import materialize
 from zonewatch.sources.requests import path_only, query_param
 from zonewatch.sources.tables import distinct_reports, distinct_requests
 
 DEFAULT_LIMIT = 10
 MAX_LIMIT = 100
-# Pages ending beyond this position are numbered by range partitioning
-# instead of a single top-k heap.
-TOP_K_MAX_ROWS = 100_000
 # Page numbers are 32-bit; later pages count as this one.
 MAX_PAGE = (1 << 31) - 1
 # Keywords and descriptions meet on a piece of text of at most this many characters.
@@ -80,48 +79,45 @@ def search_incidents(incidents: DataFrame, request: SearchRequest) -> DataFrame:
 
 
 def search_order(sort: str | None) -> list[Column]:
-    """Result order: 'upvotes', 'oldest' (in any case) or anything else as latest; NULL is the largest value."""
+    """Result order, as ascending whole numbers: 'upvotes', 'oldest' (in any case) or anything else as latest.
+
+    NULL is the largest value.
+    """
     sort = (sort or "").lower()
-    created_desc = F.col("created_at").desc_nulls_first()
+    created = micros_since_epoch(F.col("created_at"))
     if sort == "upvotes":
-        keys = [F.col("upvotes").desc_nulls_first(), created_desc]
+        keys = descending(F.col("upvotes")) + descending(created)
     elif sort == "oldest":
-        keys = [F.col("created_at").asc_nulls_last()]
+        keys = ascending(created)
     else:
-        keys = [created_desc]
-    return keys + [F.col("report_id").asc()]
+        keys = descending(created)
+    return [*keys, F.col("report_id")]
 
 
-def search_results(incidents: DataFrame, zones: DataFrame, users: DataFrame, request: SearchRequest) -> DataFrame:
-    """All matches in known zones, joined to the zone name, reporter masked as ``reporter``."""
-    matches = salted_join(
+def _in_known_zones(incidents: DataFrame, zones: DataFrame, request: SearchRequest) -> DataFrame:
+    return salted_join(
         search_incidents(incidents, request), zones.select("zone_id", "area_name"), "zone_id", F.col("report_id"),
         probe=incidents.select("zone_id"),
     )
-    return with_reporter_name(matches, users, out="reporter", probe=incidents.select("user_id"))
+
+
+def search_results(incidents: DataFrame, zones: DataFrame, users: DataFrame, request: SearchRequest) -> DataFrame:
+    """All matches in known zones, joined to the zone name, reporter masked as ``reporter``."""
+    return with_reporter_name(
+        _in_known_zones(incidents, zones, request), users, out="reporter", probe=incidents.select("user_id")
+    )
 
 
 def search_page(incidents: DataFrame, zones: DataFrame, users: DataFrame, request: SearchRequest) -> DataFrame:
     """Positions (page-1)*limit+1 .. page*limit of the results in the requested order.
 
-    Shallow pages use a top-k (offset plus limit rows per task); deeper
-    pages number the whole result by range partitioning and keep the slice.
+    Reporters are looked up for the page's own rows, at most ``MAX_LIMIT``.
     """
     page, limit = request.page_and_limit()
-    order = search_order(request.sort)
-    results = search_results(incidents, zones, users, request)
-    first = (page - 1) * limit
-    if first + limit <= TOP_K_MAX_ROWS:
-        top = results.orderBy(*order).offset(first).limit(limit)
-        # At most ``limit`` rows remain, so this window is small.
-        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(first))
-    else:
-        numbered = with_position(results, order, "position").where(
-            (F.col("position") > F.lit(first)) & (F.col("position") <= F.lit(first + limit))
-        )
-    return numbered.select(F.col("position").cast("bigint").alias("position"), *PAGE_COLUMNS[1:]).orderBy(
-        "position"
-    )
+    matches = _in_known_zones(incidents, zones, request)
+    rows = materialize(slice_of_order(matches, search_order(request.sort), (page - 1) * limit, limit), "search page")
+    reporters = users.join(F.broadcast(rows.select("user_id").distinct()), "user_id", "left_semi")
+    return with_reporter_name(rows, reporters, out="reporter").select(*PAGE_COLUMNS).orderBy("position")
 
 
 def search_totals(incidents: DataFrame, request: SearchRequest) -> DataFrame:

@@ -45,7 +45,7 @@ def start(
     incidents.agg(F.coalesce(F.max("report_id"), F.lit(0)).cast("bigint").alias("last_id")).write.mode(
         "overwrite"
     ).parquet(f"{ledger}/batch_id=-1")
-    decided = ingest.validate_incident_submissions(incident_submissions(api_requests), zones)
+    decided = ingest.validate_incident_submissions(incident_submissions(api_requests), zones, incidents)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Each output is a folder of its own for the batch, so a replayed batch replaces what it wrote.
