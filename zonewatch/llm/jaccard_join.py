@@ -20,7 +20,9 @@ space into regions until each fits in memory:
    intersected, and a document that was reached is not compared again.
 
 So no list of pairs is made, however large a group of copies is, and no link
-between different texts is lost.
+between different texts is lost. If links are counted, a document's are counted
+where it is at home: in the region of its nearest pivot, which holds all that it
+can be linked to.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from zonewatch.llm.arrays import LOWER, Text, find_words, gather_ranges, hash_ranges, mix, shingles, slices
 from zonewatch.llm.components import components
+from zonewatch.llm.link_counts import count_links
 from zonewatch.llm.storage import stored
 
 #: Shingles in a region that one task joins; 8 bytes each.
@@ -46,7 +49,13 @@ KEYS_AT_ONCE = 1 << 20
 _SEED = np.uint64(0xA24BAED4963EE407)
 
 
-def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, region_shingles: int = REGION_SHINGLES) -> DataFrame:
+#: A document in a region: whether its links are counted there, and its block, if blocks are joined in pairs.
+_ROW = "region long, doc_id long, copies long, home boolean, block long, shingles binary"
+
+
+def link_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, region_shingles: int = REGION_SHINGLES, count: bool = False
+) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
     Words are lower-cased (A-Z) runs without ASCII white space. A document's
@@ -57,6 +66,10 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, region_sh
     empty texts have no shingles and are linked with nothing. Repeated rows
     get equal results; a row without doc_id can be linked only by an equal
     set. doc_id is an integer; ``percent`` is from 50 to 100.
+
+    With ``count``, n_links is the number of other rows that a row is itself
+    linked to, equal ones included. In a very large group this takes longer
+    than finding the group.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(texts.mapInArrow(lambda b: _set_ids(b, words), "doc_id long, n_shingles long, a long, b long"), "sets")
@@ -66,19 +79,24 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, region_sh
         .repartition("bucket").mapInArrow(_meetings, "a long, b long")
     )
     regions = components(meetings)
-    first = sets.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
+    first = sets.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     members = first.join(regions.withColumnRenamed("node", "a"), "a").select(
-        F.col("first_id").alias("doc_id"), F.col("component").alias("region")
+        F.col("first_id").alias("doc_id"), F.col("component").alias("region"), "copies"
     )
-    rows = texts.join(members, "doc_id").mapInArrow(lambda b: _sets(b, words), "region long, doc_id long, shingles binary")
+    rows = texts.join(members, "doc_id").mapInArrow(lambda b: _sets(b, words), _ROW)
     rows = stored(rows, "regions")
-    links, split = _join_regions(rows, percent, region_shingles)
+    links, split = _join_regions(rows, percent, region_shingles, count)
     if split:
+        links = stored(links, "links")
         found = components(links.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
         least = found.groupBy("component").agg(F.min("node").alias("root"))
-        links = found.join(least, "component").select(F.col("node").alias("doc_id"), "root")
+        linked = found.join(least, "component").select(F.col("node").alias("doc_id"), "root")
+        links = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")).join(linked, "doc_id", "left")
     roots = first.join(links.distinct().withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-    return sets.join(roots, ["a", "b"], "left").select("doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id"))
+    n_links = [(F.coalesce("n_links", "copies", F.lit(1)) - 1).alias("n_links")] if count else []
+    return sets.join(roots, ["a", "b"], "left").select(
+        "doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id"), *n_links
+    )
 
 
 def _document_sets(text: Text, words: int) -> Iterator[np.ndarray]:
@@ -101,7 +119,11 @@ def _set_ids(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch, text in slices(batches):
         own = pa.array([s.tobytes() for s in _document_sets(text, words)], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("region"), batch.column("doc_id"), own], ["region", "doc_id", "shingles"])
+        home, block = pa.array(np.ones(len(own), bool)), pa.array(np.zeros(len(own), np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("region", "doc_id", "copies")), home, block, own],
+            ["region", "doc_id", "copies", "home", "block", "shingles"],
+        )
 
 
 def size_class(size: int) -> int:
@@ -183,37 +205,40 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
 
 
-def _join_regions(rows: DataFrame, percent: int, most: int) -> tuple[DataFrame, bool]:
-    """Links (doc_id, root) found in all regions, and whether regions were split, so that links must be put together."""
+def _join_regions(rows: DataFrame, percent: int, most: int, count: bool) -> tuple[DataFrame, bool]:
+    """Links (doc_id, root, n_links) found in all regions, and whether regions were split, so that links must be put together."""
     links, level = [], 0
     while True:
         sizes = stored(rows.groupBy("region").agg(F.sum(F.length("shingles") / 8).alias("size")).where(F.col("size") > most), "large-regions")
         if sizes.isEmpty():
             break
-        links.append(_search(rows.join(sizes, "region", "left_anti"), percent))
+        links.append(_search(rows.join(sizes, "region", "left_anti"), percent, count))
         # A few documents of each region, the least by as many hashes, are its pivots.
         large, member = rows.join(sizes, "region"), F.struct("doc_id", "shingles")
         pivots = large.groupBy("region").agg(
             F.array(*[F.min_by(member, F.xxhash64("doc_id", F.lit(f"{level} {k}"))) for k in range(PIVOTS)]).alias("pivots")
         )
-        shape = "region long, size double, doc_id long, shingles binary, targets array<long>, root long"
+        shape = f"{_ROW}, size double, targets array<long>, root long"
         near = stored(large.join(pivots, "region").mapInArrow(lambda b: _divide(b, percent), shape), "divided")
-        links.append(near.where("root is not null").select("doc_id", "root"))
+        links.append(near.where("root is not null").select("doc_id", "root", F.lit(0).cast("long").alias("n_links")))
         weight = F.length("shingles")
         found = near.groupBy("region").agg(
             (F.lit(level >= SPLITS) | (F.sum(F.size("targets") * weight) > 2 * F.sum(weight))).alias("dense"),
             ((F.count("root") == F.count("*")) & (F.min("root") == F.max("root"))).alias("done"),
-        ).where("not done")
-        near = near.join(found, "region")
-        divided = near.where("not dense").select(F.explode("targets").alias("region"), "doc_id", "shingles")
+        )
+        # In a region that is done only links are left to count.
+        near = near.join(found if count else found.where("not done"), "region")
+        divided = near.where("not dense").select("*", F.posexplode("targets").alias("place", "target")).select(
+            F.col("target").alias("region"), "doc_id", "copies", (F.col("home") & (F.col("place") == 0)).alias("home"), "block", "shingles"
+        )
         blocks = F.ceil(F.col("size") * 3 / most)
         paired = near.where("dense").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn(
             "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
         )
         name = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
-        links.append(_search(paired.select(name.alias("region"), "doc_id", "shingles"), percent))
+        links.append(_search(paired.select(name.alias("region"), "doc_id", "copies", "home", F.col("own").alias("block"), "shingles"), percent, count))
         rows, level = stored(divided, "regions"), level + 1
-    links.append(_search(rows, percent))
+    links.append(_search(rows, percent, count))
     found = links[0]
     for more in links[1:]:
         found = found.union(more)
@@ -229,8 +254,9 @@ def _intersections(own: np.ndarray, flat: np.ndarray, sizes: np.ndarray) -> np.n
 
 
 def _divide(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Name the region of each document's nearest pivot and those where it may have a link, and a pivot linked to it."""
+    """Name the region of each document's nearest pivot, then those where it may have a link, and a pivot linked to it."""
     reach = 2 * (100 - percent) / 100 + 1e-9
+    kept = ["region", "doc_id", "copies", "home", "block", "shingles", "size"]
     for batch in batches:
         targets, roots = [], []
         for region, data, pivots in zip(*(batch.column(c).to_pylist() for c in ("region", "shingles", "pivots"))):
@@ -241,33 +267,52 @@ def _divide(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
             distance = 1 - shared / union
             linked = names[100 * shared >= percent * union]
             roots.append(int(linked[0]) if len(linked) else None)
-            close = names[distance <= distance.min() + reach].view(np.uint64)
+            order = np.argsort(distance, kind="stable")
+            close = names[order[distance[order] <= distance.min() + reach]].view(np.uint64)
             targets.append(mix(close ^ mix(np.array([region]).view(np.uint64))).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("region", "size", "doc_id", "shingles")), pa.array(targets, pa.list_(pa.int64())), pa.array(roots, pa.int64())],
-            ["region", "size", "doc_id", "shingles", "targets", "root"],
+            [*(batch.column(c) for c in kept), pa.array(targets, pa.list_(pa.int64())), pa.array(roots, pa.int64())],
+            [*kept, "targets", "root"],
         )
 
 
-def _search(rows: DataFrame, percent: int) -> DataFrame:
-    """The smallest doc_id that each document is linked to within its region."""
+def _search(rows: DataFrame, percent: int, count: bool) -> DataFrame:
+    """The smallest doc_id that each document is linked to within its region, and, to ``count``, its links found there."""
+    shape = "doc_id long, root long, n_links long"
+
+    def joined(region: list[tuple]) -> pa.RecordBatch:
+        ids, copies, home, blocks, data = zip(*region) if region else [()] * 5
+        sets = [np.frombuffer(d, np.uint64) for d in data]
+        roots = follow_links(list(ids), sets, percent)
+        n_links = _region_links(sets, np.array(roots), np.array(copies, np.int64), np.array(blocks), percent) * np.array(home, bool) if count else [0] * len(ids)
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, roots, n_links)], ["doc_id", "root", "n_links"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, ids, sets = None, [], []
+        region, members = None, []
         for batch in batches:
-            docs, roots = [], []
-            for own, doc_id, data in zip(*(batch.column(c).to_pylist() for c in ("region", "doc_id", "shingles"))):
+            found = []
+            for own, *member in zip(*(batch.column(c).to_pylist() for c in ("region", "doc_id", "copies", "home", "block", "shingles"))):
                 if own != region:
-                    docs += ids
-                    roots += follow_links(ids, sets, percent)
-                    region, ids, sets = own, [], []
-                ids.append(doc_id)
-                sets.append(np.frombuffer(data, np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(roots, pa.int64())], ["doc_id", "root"])
-        roots = follow_links(ids, sets, percent)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(roots, pa.int64())], ["doc_id", "root"])
-
-    return rows.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(search, "doc_id long, root long")
+                    found.append(joined(members))
+                    region, members = own, []
+                members.append(member)
+            yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else ()
+        yield joined(members)
+
+    return rows.repartition("region").sortWithinPartitions("region", "doc_id").mapInArrow(search, shape)
+
+
+def _region_links(sets: list[np.ndarray], roots: np.ndarray, copies: np.ndarray, blocks: np.ndarray, percent: int) -> np.ndarray:
+    """Links of each document in a region. Where two blocks meet, those within a block are left out, as it also meets itself."""
+    links = np.zeros(len(sets), np.int64)
+    order = np.argsort(roots, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(roots[order])) + 1) if len(sets) else ():
+        links[group] = count_links([sets[i] for i in group], copies[group], percent)
+    if len(sets) and blocks.min() < blocks.max():
+        for block in np.unique(blocks):
+            own = np.flatnonzero(blocks == block)
+            links[own] -= _region_links([sets[i] for i in own], roots[own], copies[own], blocks[own], percent)
+    return links
 
 
 def follow_links(ids: list[int], sets: list[np.ndarray], percent: int) -> list[int]:

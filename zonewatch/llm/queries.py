@@ -74,8 +74,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents linked by sharing 85 hundredths of their four-word shingles."""
-    return link_documents(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85)
+    """Groups of documents linked by sharing 85 hundredths of their four-word shingles, and each document's links."""
+    return link_documents(spark.read.parquet(f"{folder}/documents.parquet"), words=4, percent=85, count=True)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
