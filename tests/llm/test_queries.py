@@ -8,7 +8,7 @@ import zlib
 
 import pytest
 
-from zonewatch.llm import queries
+from zonewatch.llm import queries, secret_scan
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,18 @@ def test_every_third_label_is_held_out(spark, folder, texts):
     rows = queries.document_quality(spark, folder).collect()
     assert {r["doc_id"]: r["held_out"] for r in rows} == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in texts}
     assert all(0 <= r["score"] <= 1 and r["predicted"] == (r["score"] >= 0.5) for r in rows)
+
+
+def test_a_second_secret_scan_reads_only_what_is_new(spark, data_dir, scratch):
+    ledger, folder = f"{scratch}/ledger", f"{data_dir}/odd"
+    want = queries.document_secrets(spark, folder)
+    for _ in range(2):
+        found = queries.document_secrets(spark, folder, ledger)
+        assert found.exceptAll(want).isEmpty() and found.count() == want.count()
+        entries = spark.read.parquet(ledger)
+        texts = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("count(distinct coalesce(text, ''))").first()[0]
+        assert entries.count() == texts * len(secret_scan.RULES)
+    # A text made up for the test.
+    more = spark.createDataFrame([(1, "password = abcdefgh1"), (2, None)], "doc_id long, text string")
+    assert [len(r["secrets"]) for r in secret_scan.find_new_secrets(more, ledger).orderBy("doc_id").collect()] == [1, 0]
+    assert spark.read.parquet(ledger).count() - texts * len(secret_scan.RULES) in (4, 8)  # an empty text may be known

@@ -17,7 +17,7 @@ from zonewatch.llm.html_extraction import extract_text
 from zonewatch.llm.jaccard_join import link_documents
 from zonewatch.llm.packing import pack
 from zonewatch.llm.quality_classifier import score_quality
-from zonewatch.llm.secret_scan import BASE_RULES, RULES, find_secrets
+from zonewatch.llm.secret_scan import BASE_RULES, RULES, find_new_secrets, find_secrets
 from zonewatch.llm.source_mixing import mix_sources
 from zonewatch.llm.substring_dedup import remove_repeats
 from zonewatch.llm.token_counts import count_tokens
@@ -58,9 +58,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("word_bpe_49k.json")).drop("source")
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Places of passwords, access keys, hexadecimal keys and private keys in each document."""
-    found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Places of passwords, access keys, hexadecimal keys and private keys in each document.
+
+    With a table ``ledger`` of earlier scans, only texts and rule versions that are new to it are scanned.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = find_new_secrets(docs, ledger) if ledger else find_secrets(docs)
     base = F.filter("secrets", lambda s: s["kind"] < len(BASE_RULES))
 
     def joined(secrets: Column) -> Column:

@@ -94,6 +94,25 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     entries = scan(docs, ledger, rules)
     if ledger is not None:
         entries = entries.unionByName(ledger.select(entries.columns))
+    return _at_documents(docs, entries, rules)
+
+
+def find_new_secrets(docs: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """All secrets of every row, as ``find_secrets`` gives them, with a ledger kept as a table at ``path``.
+
+    Only pairs of text and rule version that the table lacks are scanned; they
+    are appended to it. The table is made if it doesn't exist. One run at a
+    time may append. A run that failed can be repeated: what it had not yet
+    appended is scanned again.
+    """
+    spark, shape = docs.sparkSession, scan(docs, rules=rules).schema
+    spark.createDataFrame([], shape).write.mode("ignore").parquet(path)
+    scan(docs, spark.read.schema(shape).parquet(path), rules).write.mode("append").parquet(path)
+    return _at_documents(docs, spark.read.schema(shape).parquet(path), rules)
+
+
+def _at_documents(docs: DataFrame, entries: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Join the ledger's entries back to every row that holds their text."""
     kinds = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (f"{r.name}@{r.version}", i)])
     kind = F.element_at(kinds, F.concat_ws("@", "rule", "version"))
     placed = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.col("kind"), s["end"].alias("end"), F.col("rule")))
