@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.operators import access, accounts, analytics, changes, events, feeds, ingest, quality, routes, scores, search, users, zones
+from zonewatch.operators import access, accounts, analytics, areas, changes, events, feeds, ingest, quality, routes, scores, search, users, zones
 from zonewatch.operators.quota import request_quota as quota_job
 from zonewatch.session import scratch_location
 from zonewatch.sources import requests as rq
@@ -510,6 +510,10 @@ def hidden_danger_zones(spark: SparkSession, root: str) -> DataFrame:
     return zones.hidden_danger_zones(_t(spark, root).zones)
 
 
+def danger_areas(spark: SparkSession, root: str) -> DataFrame:
+    return areas.danger_areas(_t(spark, root).zones)
+
+
 def zone_alert_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return zones.zone_alert_counts(t.zones, t.alerts)
