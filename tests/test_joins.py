@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from zonewatch.functions.joins import left_join_known, left_join_where, salted_join
+from zonewatch.functions.joins import join_few, left_join_known, left_join_where, salted_join
 
 
 @pytest.fixture()
@@ -42,3 +42,23 @@ def test_no_task_gets_a_heavy_or_missing_key_alone(spark, skewed):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(sizes) == 8 and max(sizes) < 6000 / 4
+
+
+def test_rows_without_a_match_are_not_shuffled(spark, scratch):
+    wide = spark.range(6000).select(
+        F.when(F.col("id") % 50 != 0, F.col("id") % 2000).alias("key"), F.sha2(F.col("id").cast("string"), 512).alias("text")
+    )
+    few = spark.range(1990, 2040).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    few = few.union(few.where("key = 1995")).union(spark.sql("select cast(null as bigint), 1L"))
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        assert rows(join_few(wide, few, "key", how)) == rows(wide.join(few, "key", how))
+    assert rows(join_few(wide, few.limit(0), "key", "left_anti")) == rows(wide)
+
+    spark.range(0, 6000, 1, 4).select(F.col("id").alias("key"), F.spark_partition_id().alias("home")).write.parquet(f"{scratch}/wide")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = join_few(spark.read.parquet(f"{scratch}/wide"), few, "key", "left").where("value is null")
+        places = kept.groupBy("home").agg(F.count_distinct(F.spark_partition_id()).alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r.n for r in places] == [1] * 4

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonewatch.functions.joins import join_few
 from zonewatch.llm.arrays import IS_WORD, Text, slices
 from zonewatch.llm.storage import stored
 
@@ -87,8 +88,8 @@ def find_duplicates(docs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
 def drop_duplicates(docs: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The rows that ``find_duplicates`` keeps, with all their columns."""
     rows = _numbered(docs)
-    dropped = _group(rows, rows_per_task).where("not kept").select("row")
-    return rows.join(dropped, "row", "left_anti").select("document.*")
+    dropped = stored(_group(rows, rows_per_task).where("not kept").select("row"), "dropped")
+    return join_few(rows, dropped, "row", "left_anti").select("document.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonewatch.functions.joins import join_few
 from zonewatch.llm.arrays import LOWER, Text, find_words, gather_ranges, hash_ranges, mix, shingles, slices
 from zonewatch.llm.components import components
 from zonewatch.llm.link_counts import count_links
@@ -46,6 +47,10 @@ PIVOTS = 8
 SPLITS = 4
 #: Part keys that a task holds before it sends them.
 KEYS_AT_ONCE = 1 << 20
+#: Part keys are most of what is shuffled, so a key travels as its upper 5 bytes and a set's name as its lower 6.
+#: Where two keys become equal by that, sets share a region for nothing.
+KEY_BYTES, NAME_BYTES = 5, 6
+_NAME = (1 << (8 * NAME_BYTES)) - 1
 _SEED = np.uint64(0xA24BAED4963EE407)
 
 
@@ -80,10 +85,12 @@ def link_documents(
     )
     regions = components(meetings)
     first = sets.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    members = first.join(regions.withColumnRenamed("node", "a"), "a").select(
+    members = first.join(regions, F.col("a").bitwiseAND(F.lit(_NAME)) == F.col("node")).select(
         F.col("first_id").alias("doc_id"), F.col("component").alias("region"), "copies"
     )
-    rows = texts.join(members, "doc_id").mapInArrow(lambda b: _sets(b, words), _ROW)
+    # Most texts meet no other, and stay where they are.
+    rows = join_few(texts, stored(members, "members"), "doc_id", "inner").select("doc_id", "text", "region", "copies")
+    rows = rows.mapInArrow(lambda b: _sets(b, words), _ROW)
     rows = stored(rows, "regions")
     links, split = _join_regions(rows, percent, region_shingles, count)
     if split:
@@ -161,6 +168,22 @@ def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _packed(pairs: np.ndarray) -> np.ndarray:
+    """Rows of key and name as rows of bytes."""
+    each = np.ascontiguousarray(pairs, "<u8").view(np.uint8)
+    return np.hstack([each[:, 8 - KEY_BYTES : 8], each[:, 8 : 8 + NAME_BYTES]])
+
+
+def _unpacked(data: bytes, bucket: int) -> np.ndarray:
+    """Keys and names again; the bucket, which also comes from the key, takes the place of its lower bytes."""
+    each = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES + NAME_BYTES)
+    pairs = np.zeros((len(each), 16), np.uint8)
+    pairs[:, 8 - KEY_BYTES : 8], pairs[:, 8 : 8 + NAME_BYTES] = each[:, :KEY_BYTES], each[:, KEY_BYTES:]
+    pairs = pairs.view("<u8")
+    pairs[:, 0] += np.uint64(bucket)
+    return pairs
+
+
 def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pairs of part key and set, dealt into buckets; a set that comes again in this task is sent once."""
     seen: set[int] = set()
@@ -174,7 +197,7 @@ def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, buck
             order = np.argsort(bucket, kind="stable")
             pairs, bucket = pairs[order], bucket[order]
             own, begins = np.unique(bucket, return_index=True)
-            data = [p.tobytes() for p in np.split(pairs, begins[1:])]
+            data = [p.tobytes() for p in np.split(_packed(pairs), begins[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(own.astype(np.int32)), pa.array(data, pa.binary())], ["bucket", "keys"])
             keys.clear()
             owners.clear()
@@ -195,9 +218,12 @@ def _part_keys(batches: Iterator[pa.RecordBatch], words: int, percent: int, buck
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets that chain together all sets with an equal part."""
-    data = [x for batch in batches for x in batch.column("keys").to_pylist()]
-    pairs = np.frombuffer(b"".join(data), np.uint64).reshape(-1, 2)
-    del data
+    found = [
+        _unpacked(data, bucket) for batch in batches
+        for bucket, data in zip(batch.column("bucket").to_pylist(), batch.column("keys").to_pylist())
+    ]
+    pairs = np.concatenate([np.zeros((0, 2), np.uint64), *found])
+    del found
     order = np.lexsort((pairs[:, 1], pairs[:, 0]))
     key, owner = pairs[order, 0], pairs[order, 1]
     meet = np.flatnonzero((key[1:] == key[:-1]) & (owner[1:] != owner[:-1]))
