@@ -18,7 +18,7 @@ from zonewatch.functions import text
 from zonewatch.functions.joins import salted_join
 from zonewatch.functions.ordering import ascending, descending, slice_of_order
 from zonewatch.operators.feeds import INCIDENT_COLUMNS, with_reporter_name
-from zonewatch.operators.pieces import held_pieces
+from zonewatch.operators.pieces import count_pieces, held_pieces
 from zonewatch.operators.quota import micros_since_epoch
 from zonewatch.session import materialize
 from zonewatch.sources.requests import path_only, query_param
@@ -199,23 +199,29 @@ def keyword_counts(reports: DataFrame, keywords: DataFrame) -> DataFrame:
     ``keywords`` has kw and ignored (which filters a search ignores), each pair
     once. A description that matches a keyword holds the first signs of the
     keyword's longest stretch without wildcards. For most keywords that is all
-    of it, and the descriptions that hold it are counted at once. Long keywords
-    and those with wildcards are then matched in full.
+    of it, and the descriptions that hold it are counted at once, by zone only
+    where a search for the keyword filters by zone. Long keywords and those with
+    wildcards are then matched in full.
     """
     upper = F.upper("kw")
     stretches = F.transform(F.split(upper, "[%_]+"), lambda s: F.struct(F.char_length(s).alias("size"), s.alias("text")))
     piece = F.substring(F.array_max(stretches)["text"], 1, PIECE)
-    wanted = keywords.select("kw", "ignored", text.like_pattern(F.col("kw")).alias("_pattern"), piece.alias("piece"), (piece == upper).alias("_whole"))
-    kinds = wanted.select("_whole", F.char_length("piece").alias("size")).distinct().collect()  # 2 * PIECE + 2 rows at most
+    wanted = keywords.select(
+        "kw", "ignored", text.like_pattern(F.col("kw")).alias("_pattern"), piece.alias("piece"), (piece == upper).alias("_whole"),
+        (F.col("ignored").bitwiseAND(F.lit(2)) == 0).alias("_zoned"),
+    )
+    kinds = wanted.select("_whole", "_zoned", F.char_length("piece").alias("size")).distinct().collect()  # 4 * PIECE + 4 rows at most
     described = reports.select("report_id", *_DIMS, F.upper("description").alias("_text"))
     values = [F.when(F.col("ignored").bitwiseAND(F.lit(bit)) == 0, F.col(d)).alias(d) for bit, d in zip(_BITS, _DIMS)]
     counts = _filter_counts(described.select(F.lit(None).cast("string").alias("kw"), *_DIMS, F.lit(0).cast("long").alias("n")).limit(0))
-    for whole in sorted({k["_whole"] for k in kinds}):
-        own = wanted.where(F.col("_whole") == whole)
-        held = held_pieces(described, "_text", own, [k["size"] for k in kinds if k["_whole"] == whole], keep_text=not whole)
+    for whole, zoned in sorted({(k["_whole"], k["_whole"] and k["_zoned"]) for k in kinds}):
+        own = wanted.where((F.col("_whole") == whole) & (F.lit(not whole) | (F.col("_zoned") == zoned)))
+        sizes = sorted({k["size"] for k in kinds if k["_whole"] == whole and (not whole or k["_zoned"] == zoned)})
         if whole:
-            found = held.groupBy("piece", *_DIMS).agg(F.count(F.lit(1)).alias("n")).join(own, "piece")
+            held = count_pieces(described, "_text", own, sizes, _DIMS if zoned else ["category", "status"])
+            found = (held if zoned else held.withColumn("zone_id", F.lit(None).cast("long"))).join(own, "piece")
         else:
+            held = held_pieces(described, "_text", own, sizes, keep_text=True)
             matched = salted_join(held, own, "piece", F.col("report_id")).where(F.like(F.col("_text"), F.col("_pattern")))
             found = matched.withColumn("n", F.lit(1))
         counts = counts.union(found.groupBy(F.struct("kw", "ignored", *values).alias("filter")).agg(F.sum("n").alias("n")))
