@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from zonewatch.functions.joins import join_few, left_join_known, left_join_where, salted_join
+from zonewatch.functions.joins import distinct_few, join_few, left_join_known, left_join_where, salted_join
 
 
 @pytest.fixture()
@@ -58,7 +58,13 @@ def test_rows_without_a_match_are_not_shuffled(spark, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
         kept = join_few(spark.read.parquet(f"{scratch}/wide"), few, "key", "left").where("value is null")
-        places = kept.groupBy("home").agg(F.count_distinct(F.spark_partition_id()).alias("n")).collect()
+        places = kept.select("home", F.spark_partition_id()).distinct().groupBy("home").count().collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert [r.n for r in places] == [1] * 4
+    assert [r[1] for r in places] == [1] * 4
+
+
+def test_only_rows_with_repeated_keys_are_compared(spark):
+    table = spark.range(100).select(F.when(F.col("id") > 3, F.col("id") % 90).alias("key"), (F.col("id") % 90 % 7).alias("value"))
+    table = table.union(spark.createDataFrame([(50, -1), (None, 1)], table.schema))  # a key with another value, and a copy without key
+    assert rows(distinct_few(table, "key")) == rows(table.distinct())

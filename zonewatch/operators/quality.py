@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonewatch.functions import text
-from zonewatch.functions.joins import salted_join
+from zonewatch.functions.joins import distinct_few, join_few, salted_join
+from zonewatch.session import materialize
 from zonewatch.sources.tables import KEYS, distinct_reports
 
 # Columns that may not be NULL, per table.
@@ -138,19 +139,23 @@ def judge_rows(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> D
     """
     key = KEYS[table]
     broken = F.size(F.array_compact(F.array(*_row_rules(table)))) > 0
-    rows = rows.distinct().withColumn("reason", F.when(broken, F.lit("constraint")))
-    sound = rows.where("reason is null")
+    judged = rows.withColumn("reason", F.when(broken, F.lit("constraint")))
+    sound = judged.where("reason is null")
     refused = None
     if table == "users":
         first = sound.groupBy("email").agg(F.min(key).alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
         refused = sound.join(first, "email").where(F.col(key) > F.col("_first")).select(key, F.lit("duplicate").alias("_reason"))
     for child, column, parent, parent_key in REFERENCES:
         if child == table:
-            lost = _without_parent(sound, child, column, accepted[parent], parent_key).select(key, F.lit("reference").alias("_reason"))
+            lost = _without_parent(sound.select(key, column), child, column, accepted[parent], parent_key)
+            lost = lost.select(key, F.lit("reference").alias("_reason"))
             refused = lost if refused is None else refused.unionByName(lost)
+    judged = distinct_few(judged, key)
     if refused is None:
-        return rows
-    return rows.join(refused.distinct(), key, "left").withColumn("reason", F.coalesce("reason", "_reason")).drop("_reason")
+        return judged
+    # Keys alone are checked; the rows themselves stay where they are unless they are refused or repeated.
+    refused = materialize(refused.distinct(), f"refused {table}")
+    return join_few(judged, refused, key).withColumn("reason", F.coalesce("reason", "_reason")).drop("_reason")
 
 
 def normalized_email(email: Column) -> Column:
