@@ -21,10 +21,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonewatch.functions.joins import left_join_where
+from zonewatch.functions.joins import distinct_few, join_few
 from zonewatch.operators import changes, ingest, scores
 from zonewatch.session import materialize, scratch_location
-from zonewatch.sources.tables import SCHEMAS, Tables, distinct_reports
+from zonewatch.sources.tables import SCHEMAS, Tables
 
 #: Report ids in one partition of the stored reports.
 RANGE = 1 << 20
@@ -47,7 +47,7 @@ def _write_reports(rows: DataFrame, store: str, key_range: int) -> None:
 def create_store(spark: SparkSession, incidents: DataFrame, store: str, before: dt.date, key_range: int = RANGE) -> None:
     """Start a store from all reports so far; ``before`` is the first day that will be applied."""
     eve = before - dt.timedelta(days=1)
-    reports = distinct_reports(incidents).withColumns({"added_on": F.lit(eve), "voted_on": F.lit(None).cast("date")})
+    reports = distinct_few(incidents, "report_id").withColumns({"added_on": F.lit(eve), "voted_on": F.lit(None).cast("date")})
     _write_reports(reports, store, key_range)
     for name, (key, columns) in _COUNTS.items():
         _totals(stored_reports(spark, store), key).select(key, *columns).write.mode("overwrite").parquet(f"{store}/{name}/day={eve}")
@@ -91,18 +91,20 @@ def apply_day(spark: SparkSession, store: str, log: DataFrame, zones: DataFrame,
     parts = [r.part for r in touched.collect()]  # at most one for each range of the store
 
     fresh = new.withColumns({"added_on": F.lit(day), "voted_on": F.lit(None).cast("date")})
-    rows = old.where(F.col("part").isin(parts)).drop("part").unionByName(fresh).join(votes, "report_id", "left")
-    gone = erased.select(F.col("user_id").alias("_gone"), F.lit(True).alias("_erased"))
-    judged = left_join_where(rows, gone, "user_id", "_gone", F.col("user_id").isNotNull(), F.col("report_id"), old.select("user_id"))
+    rows = old.where(F.col("part").isin(parts)).drop("part").unionByName(fresh)
+    rows = join_few(rows, votes, "report_id")
+    judged = join_few(rows, erased.withColumn("_erased", F.lit(True)), "user_id", spread=F.col("report_id"))
     # Votes of a day that was applied before are in the counter already.
     votes_due = F.col("votes").isNotNull() & (F.col("voted_on").isNull() | (F.col("voted_on") < F.lit(day)))
     changed = judged.withColumns({
         "upvotes": F.when(votes_due, F.col("upvotes") + F.col("votes")).otherwise(F.col("upvotes")),
         "voted_on": F.when(votes_due, F.lit(day)).otherwise(F.col("voted_on")),
         "user_id": F.when(F.col("_erased").isNull(), F.col("user_id")),
-    }).drop("votes", "_gone", "_erased")
+    }).drop("votes", "_erased")
     # The new rows are complete in the shared folder before any range is replaced.
-    changed = materialize(changed, "changed ranges")
+    complete = scratch_location(spark, "changed_ranges")
+    changed.write.parquet(complete)
+    changed = spark.read.schema(changed.schema).parquet(complete)
     _write_reports(changed, store, key_range)
     return changed.groupBy(part).agg(F.count(F.lit(1)).alias("rows"))
 
