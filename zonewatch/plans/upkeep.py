@@ -83,8 +83,8 @@ def apply_day(spark: SparkSession, store: str, log: DataFrame, zones: DataFrame,
         sums = [(F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in columns]
         added.join(before, key, "left").select(key, *sums).write.mode("overwrite").parquet(f"{store}/{name}/day={day}")
 
-    votes = changes.votes_per_report(log)
-    erased = changes.erasure_requests(log).join(users.select("user_id"), "user_id", "left_semi").distinct()
+    votes = materialize(changes.votes_per_report(log), "votes")
+    erased = materialize(changes.erasure_requests(log).join(users.select("user_id"), "user_id", "left_semi").distinct(), "erased users")
     part = F.floor(F.col("report_id") / key_range).alias("part")
     authored = old.select("part", "user_id").where(F.col("user_id").isNotNull()).join(erased, "user_id", "left_semi")
     touched = new.select(part).union(votes.select(part)).union(authored.select("part")).distinct()
